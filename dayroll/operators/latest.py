@@ -19,6 +19,7 @@ falling back to sort-based aggregation on a struct.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ _ID_OFFSET = 2**63
 def recency(ts: str = "fetched_at", tiebreak: str = "request_id") -> Column:
     """One exact number that orders rows by ``ts``, then by ``tiebreak``."""
     micros = F.unix_micros(F.col(ts)).cast(_ORDER_TYPE)
-    ident = F.col(tiebreak).cast(_ORDER_TYPE) + F.lit(_ID_OFFSET).cast(_ORDER_TYPE)
-    return (micros * F.lit(_ID_SHIFT).cast(_ORDER_TYPE) + ident).cast(_ORDER_TYPE)
+    ident = F.col(tiebreak).cast(_ORDER_TYPE) + F.lit(Decimal(_ID_OFFSET)).cast(_ORDER_TYPE)
+    return (micros * F.lit(Decimal(_ID_SHIFT)).cast(_ORDER_TYPE) + ident).cast(_ORDER_TYPE)
 
 
 def trimmed_code(column: str = "movieCd") -> Column:
