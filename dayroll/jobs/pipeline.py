@@ -1,0 +1,173 @@
+"""The publishing pipeline: staging, the daily job, backfills, catch-up, reloads and upserts.
+
+Each job publishes into a fresh root inside the session's shared checkpoint
+folder.  Jobs that change an existing published table first lay the given
+``published_merged`` table out there, by day and both labels, and then
+change that copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dayroll.jobs.common import feed, fresh_layout, table
+from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
+from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql
+from dayroll.operators import changes
+from dayroll.operators.latest import latest_list_snapshot as snapshot_of
+from dayroll.operators.merge import merge_feeds
+from dayroll.plans import daily
+from dayroll.sources.tables import scan_partitioned
+from dayroll.spec import FEED_SCHEMA, MERGED_COLUMNS
+
+# Parameters the scheduled runs use.
+RUN_DAY = 20240318
+RANGE_START, RANGE_END = 20240304, 20240414
+RELOAD_DAYS = (20240311, 20240312, 20240313, 20240314, 20240315, 20240316, 20240317, 20240401)
+APPEND_DAY, APPEND_RUNS = 20240401, 2
+
+
+def stage_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Re-stage one day's raw feed rows, replacing any earlier staged copy of that day."""
+    layout = fresh_layout(spark, "stage_day")
+    return daily.stage_day(spark, feed(spark, sf_dir), layout, RUN_DAY)
+
+
+def run_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily job for one day: stage, merge, publish merged rows and both summaries."""
+    layout = fresh_layout(spark, "run_day")
+    return daily.run_day(spark, feed(spark, sf_dir), layout, RUN_DAY)
+
+
+def backfill_range(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily job for every day of a range in one go; the per-nation summaries of the range."""
+    layout = fresh_layout(spark, "backfill")
+    return daily.backfill(spark, feed(spark, sf_dir), layout, RANGE_START, RANGE_END)
+
+
+def _published_copy(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
+    root = fresh_layout(spark, name).root
+    target = f"{root}/published"
+    daily.seed_published(spark, table(spark, sf_dir, "published_merged"), target)
+    return root, target
+
+
+def catch_up_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statuses of every area and day of the range; processed area-days are merged and published."""
+    root, target = _published_copy(spark, sf_dir, "catch_up")
+    return daily.catch_up(
+        spark, feed(spark, sf_dir), table(spark, sf_dir, "areas"), target, f"{root}/status",
+        RANGE_START, RANGE_END,
+    )
+
+
+def replace_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reload chosen days of the published merged table from the feed."""
+    _, target = _published_copy(spark, sf_dir, "replace_days")
+    return daily.replace_merged_days(spark, feed(spark, sf_dir), target, RELOAD_DAYS)
+
+
+def append_day_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append one day's merged rows at the table root twice, as repeated append runs do."""
+    _, target = _published_copy(spark, sf_dir, "append_day")
+    return daily.append_day(spark, feed(spark, sf_dir), target, APPEND_DAY, APPEND_RUNS)
+
+
+def latest_list_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each ranked list's latest delivery, written as a table that replaces earlier snapshots."""
+    path = f"{fresh_layout(spark, 'snapshot').root}/latest_lists"
+    snap = snapshot_of(feed(spark, sf_dir))
+    snap.hint("rebalance", "load_dt").write.mode("overwrite").partitionBy("load_dt").parquet(path)
+    return scan_partitioned(spark, path, FEED_SCHEMA)
+
+
+def merge_latest_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The merge over each list's latest delivery only."""
+    return merge_feeds(snapshot_of(feed(spark, sf_dir)))
+
+
+def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
+    root, target = _published_copy(spark, sf_dir, "upsert")
+    source = merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    return daily.upsert_by_key(spark, source, target, f"{root}/upsert_staging")
+
+
+def _published(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return table(spark, sf_dir, "published_merged").select(*MERGED_COLUMNS)
+
+
+def changed_rows_since_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per movie key of the published days: inserted, deleted, updated or same."""
+    new = merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    return changes.classify_changes(_published(spark, sf_dir), new, MERGED_COLUMNS)
+
+
+def stale_label_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Published rows filed under a label pair that fresh data no longer gives their key."""
+    new = merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    return changes.stale_label_rows(table(spark, sf_dir, "published_merged"), new)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+_COLS = ", ".join(MERGED_COLUMNS)
+_DAYS = ", ".join(str(d) for d in RELOAD_DAYS)
+_LATEST_MERGED = f"WITH snap AS ({LATEST_LIST_SNAPSHOT_SQL}) {merged_rows_sql('snap')}"
+
+STAGE_DAY_SQL = f"SELECT * FROM boxoffice_feed WHERE load_dt = {RUN_DAY}"
+RUN_DAY_SQL = f"SELECT * FROM ({MERGED_ROWS_SQL}) WHERE load_dt = {RUN_DAY}"
+BACKFILL_RANGE_SQL = (
+    f"SELECT load_dt, repNationCd, {SUM_LIST_SQL} FROM ({MERGED_ROWS_SQL}) "
+    f"WHERE load_dt BETWEEN {RANGE_START} AND {RANGE_END} GROUP BY load_dt, repNationCd"
+)
+CATCH_UP_DAYS_SQL = (
+    "WITH cal AS (SELECT a.areaCd, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS load_dt FROM areas a, "
+    "generate_series(DATE '2024-03-04', DATE '2024-04-14', INTERVAL 1 DAY) t(d)), "
+    "f AS (SELECT cal.areaCd, cal.load_dt, "
+    "EXISTS (SELECT 1 FROM published_merged p WHERE p.areaCd = cal.areaCd AND p.load_dt = cal.load_dt) AS done, "
+    "EXISTS (SELECT 1 FROM boxoffice_feed b WHERE b.areaCd = cal.areaCd AND b.load_dt = cal.load_dt) AS fed FROM cal), "
+    "g AS (SELECT *, NOT done AND NOT fed AS missing FROM f) "
+    "SELECT areaCd, load_dt, CASE WHEN done THEN 'done' WHEN missing THEN 'missing' "
+    "WHEN COALESCE(MAX(CAST(missing AS INTEGER)) OVER (PARTITION BY areaCd ORDER BY load_dt "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 1 THEN 'blocked' ELSE 'processed' END AS status FROM g"
+)
+REPLACE_DAYS_SQL = (
+    f"SELECT {_COLS} FROM published_merged WHERE load_dt NOT IN ({_DAYS}) "
+    f"UNION ALL SELECT {_COLS} FROM ({MERGED_ROWS_SQL}) WHERE load_dt IN ({_DAYS})"
+)
+APPEND_DAY_RERUN_SQL = (
+    f"SELECT {_COLS} FROM published_merged "
+    + "".join(f"UNION ALL SELECT {_COLS} FROM ({MERGED_ROWS_SQL}) WHERE load_dt = {APPEND_DAY} " for _ in range(APPEND_RUNS))
+)
+MERGE_LATEST_FEEDS_SQL = _LATEST_MERGED
+UPSERT_MERGED_BY_KEY_SQL = (
+    f"WITH snap AS ({LATEST_LIST_SNAPSHOT_SQL}), src AS (SELECT * FROM ({merged_rows_sql('snap')}) "
+    "WHERE movieCd IS NOT NULL) "
+    f"SELECT {_COLS} FROM src UNION ALL SELECT {_COLS} FROM published_merged t WHERE NOT EXISTS ("
+    "SELECT 1 FROM src WHERE src.load_dt = t.load_dt AND src.areaCd = t.areaCd AND src.movieCd = t.movieCd)"
+)
+CHANGED_ROWS_SINCE_PUBLISH_SQL = (
+    f"WITH snap AS ({LATEST_LIST_SNAPSHOT_SQL}), "
+    f"n AS (SELECT DISTINCT * FROM ({merged_rows_sql('snap')}) WHERE movieCd IS NOT NULL), "
+    f"o AS (SELECT DISTINCT {_COLS} FROM published_merged WHERE movieCd IS NOT NULL), "
+    "k AS (SELECT load_dt, areaCd, movieCd FROM o UNION SELECT load_dt, areaCd, movieCd FROM n), "
+    "only_o AS (SELECT * FROM o EXCEPT SELECT * FROM n), only_n AS (SELECT * FROM n EXCEPT SELECT * FROM o) "
+    "SELECT k.load_dt, k.areaCd, k.movieCd, CASE "
+    "WHEN NOT EXISTS (SELECT 1 FROM o WHERE o.load_dt = k.load_dt AND o.areaCd = k.areaCd AND o.movieCd = k.movieCd) THEN 'inserted' "
+    "WHEN NOT EXISTS (SELECT 1 FROM n WHERE n.load_dt = k.load_dt AND n.areaCd = k.areaCd AND n.movieCd = k.movieCd) THEN 'deleted' "
+    "WHEN EXISTS (SELECT 1 FROM only_o x WHERE x.load_dt = k.load_dt AND x.areaCd = k.areaCd AND x.movieCd = k.movieCd) "
+    "OR EXISTS (SELECT 1 FROM only_n x WHERE x.load_dt = k.load_dt AND x.areaCd = k.areaCd AND x.movieCd = k.movieCd) "
+    "THEN 'updated' ELSE 'same' END AS change FROM k "
+    "WHERE k.load_dt IN (SELECT load_dt FROM published_merged)"
+)
+STALE_LABEL_ROWS_SQL = (
+    f"WITH snap AS ({LATEST_LIST_SNAPSHOT_SQL}), n AS (SELECT * FROM ({merged_rows_sql('snap')}) WHERE movieCd IS NOT NULL) "
+    "SELECT o.load_dt, o.areaCd, o.movieCd, o.multiMovieYn AS old_multi, o.repNationCd AS old_nation, "
+    "(SELECT COUNT(*) FROM n WHERE n.load_dt = o.load_dt AND n.areaCd = o.areaCd AND n.movieCd = o.movieCd) AS n_new "
+    "FROM published_merged o WHERE o.movieCd IS NOT NULL "
+    "AND EXISTS (SELECT 1 FROM n WHERE n.load_dt = o.load_dt AND n.areaCd = o.areaCd AND n.movieCd = o.movieCd) "
+    "AND NOT EXISTS (SELECT 1 FROM n WHERE n.load_dt = o.load_dt AND n.areaCd = o.areaCd AND n.movieCd = o.movieCd "
+    "AND n.multiMovieYn IS NOT DISTINCT FROM o.multiMovieYn AND n.repNationCd IS NOT DISTINCT FROM o.repNationCd)"
+)

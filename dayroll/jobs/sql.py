@@ -16,15 +16,19 @@ def parsed(column: str, dtype: str = "DECIMAL(28,6)") -> str:
     )
 
 
-# Merged rows of the whole feed: full outer join of the two label feeds on
-# (load_dt, areaCd, movieCd), column-wise left-else-right.
-MERGED_ROWS_SQL = (
-    "SELECT "
-    + ", ".join(f"COALESCE(l.{c}, r.{c}) AS {c}" for c in MERGED_COLUMNS)
-    + " FROM (SELECT * FROM boxoffice_feed WHERE repNationCd IS NULL) l"
-    + " FULL JOIN (SELECT * FROM boxoffice_feed WHERE multiMovieYn IS NULL) r"
-    + " ON l.load_dt = r.load_dt AND l.areaCd = r.areaCd AND l.movieCd = r.movieCd"
-)
+def merged_rows_sql(source: str = "boxoffice_feed") -> str:
+    """Merged rows of ``source``: full outer join of its two label feeds on
+    (load_dt, areaCd, movieCd), column-wise left-else-right."""
+    return (
+        "SELECT "
+        + ", ".join(f"COALESCE(l.{c}, r.{c}) AS {c}" for c in MERGED_COLUMNS)
+        + f" FROM (SELECT * FROM {source} WHERE repNationCd IS NULL) l"
+        + f" FULL JOIN (SELECT * FROM {source} WHERE multiMovieYn IS NULL) r"
+        + " ON l.load_dt = r.load_dt AND l.areaCd = r.areaCd AND l.movieCd = r.movieCd"
+    )
+
+
+MERGED_ROWS_SQL = merged_rows_sql()
 
 SUM_LIST_SQL = ", ".join(f"CAST(SUM({parsed(m)}) AS DOUBLE) AS sum_{m}" for m in MEASURES)
 

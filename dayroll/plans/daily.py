@@ -38,7 +38,7 @@ from dayroll.plans.layout import (
     with_day,
     without,
 )
-from dayroll.sources.sinks import append_partitioned, clear_days, write_day
+from dayroll.sources.sinks import append_partitioned, clear_days, overwrite_days, write_day
 from dayroll.spec import DEFAULT_SPEC, FEED_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA, BoxOfficeSpec
 
 
@@ -153,14 +153,15 @@ def backfill(
     in_range = feed.where(F.col("load_dt").between(days[0], days[-1]))
     for dim in LABELS:
         clear_days(spark, layout.summary(dim), days, without(summary_schema(dim), "load_dt"))
-    replace_days_of(spark, in_range, layout.staged, days, schema=FEED_SCHEMA)
+    # Every day has feed rows, so one dynamic overwrite replaces each staged day.
+    overwrite_days(in_range, layout.staged)
     staged = read_staged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
     merged = merge_feeds(staged, spec)
     replace_days_of(spark, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
     stored = read_merged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
     for dim in LABELS:
-        replace_days_of(spark, summarize_by(stored, dim, spec), layout.summary(dim), days,
-                        schema=summary_schema(dim))
+        # The summary days were emptied above; written last, so a finished day is complete.
+        append_partitioned(summarize_by(stored, dim, spec), layout.summary(dim), ("load_dt",))
     return read_summary(spark, layout, LABELS[1]).where(F.col("load_dt").between(days[0], days[-1]))
 
 
@@ -204,3 +205,92 @@ def append_day(
 def publish_merged(df: DataFrame, target: str) -> None:
     """Write merged rows (with ``load_dt``) as a new table laid out by day and both labels."""
     append_partitioned(df.select(*MERGED_COLUMNS), target, ("load_dt", *LABELS))
+
+
+# ---------------------------------------------------------------- published tables
+
+
+def seed_published(spark: SparkSession, published: DataFrame, target: str) -> str:
+    """Lay an existing published merged table out under ``target`` by day and both labels."""
+    publish_merged(published.select(*MERGED_COLUMNS), target)
+    return target
+
+
+def catch_up(
+    spark: SparkSession,
+    feed: DataFrame,
+    areas: DataFrame,
+    target: str,
+    status_path: str,
+    start: int | str,
+    end: int | str,
+    spec: BoxOfficeSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Per area and day of ``start..end``: 'done', 'processed', 'missing' or 'blocked'.
+
+    An area-day is done when the target table has a row for it; missing when
+    the feed has none; blocked when an earlier day of the same area is
+    missing; otherwise it is processed now: its merged rows are appended to
+    the target, so a rerun reports it done.  The statuses are written to
+    ``status_path`` before the target changes, and read back from there.
+    """
+    from pyspark.sql import Window
+
+    days = day_range(start, end)
+    lo, hi = days[0], days[-1]
+    calendar = areas.select(
+        "areaCd",
+        F.explode(F.sequence(F.to_date(F.lit(str(lo)), "yyyyMMdd"), F.to_date(F.lit(str(hi)), "yyyyMMdd"))).alias("_d"),
+    ).select("areaCd", F.date_format("_d", "yyyyMMdd").cast("int").alias("load_dt"))
+    published = read_merged_table(spark, target).where(F.col("load_dt").between(lo, hi))
+    done = published.select("areaCd", "load_dt").distinct().withColumn("_done", F.lit(True))
+    fed = (
+        feed.where(F.col("load_dt").between(lo, hi)).select("areaCd", "load_dt").distinct()
+        .withColumn("_fed", F.lit(True))
+    )
+    flags = calendar.join(done, ["areaCd", "load_dt"], "left").join(fed, ["areaCd", "load_dt"], "left")
+    is_done = F.coalesce(F.col("_done"), F.lit(False))
+    is_missing = ~is_done & ~F.coalesce(F.col("_fed"), F.lit(False))
+    earlier = Window.partitionBy("areaCd").orderBy("load_dt").rowsBetween(Window.unboundedPreceding, -1)
+    blocked = F.coalesce(F.max(is_missing.cast("int")).over(earlier), F.lit(0)) == 1
+    status = (
+        F.when(is_done, "done").when(is_missing, "missing").when(blocked, "blocked").otherwise("processed")
+    )
+    flags.select("areaCd", "load_dt", status.alias("status")).write.mode("overwrite").parquet(status_path)
+    statuses = spark.read.parquet(status_path)
+    todo = statuses.where(F.col("status") == "processed").select("areaCd", "load_dt")
+    rows = feed.where(F.col("load_dt").between(lo, hi)).join(todo, ["areaCd", "load_dt"], "left_semi")
+    publish_merged(merge_feeds(rows, spec), target)
+    return statuses
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    source: DataFrame,
+    target: str,
+    staging: str,
+) -> DataFrame:
+    """Upsert merged rows into a merged table by (load_dt, areaCd, movieCd).
+
+    Only days the source touches change.  Their new content (source rows
+    plus target rows of keys the source does not have) is written to
+    ``staging`` first, because it is read from the target that is about to
+    be replaced; the days are then replaced from the staged copy.
+    """
+    from dayroll.operators.changes import upsert_rows
+
+    src = source.where(F.col("movieCd").isNotNull()).select(*MERGED_COLUMNS)
+    days = sorted(int(r[0]) for r in src.select("load_dt").distinct().collect())
+    if not days:
+        return read_merged_table(spark, target)
+    current = read_merged_table(spark, target).where(F.col("load_dt").isin(days))
+    upsert_rows(current, src).write.mode("overwrite").partitionBy("load_dt").parquet(staging)
+    staged = scan_staging(spark, staging)
+    replace_days_of(spark, staged, target, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+    return read_merged_table(spark, target)
+
+
+def scan_staging(spark: SparkSession, path: str) -> DataFrame:
+    from dayroll.sources.tables import scan_partitioned
+
+    return scan_partitioned(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS))

@@ -10,6 +10,7 @@ days that are not named are never touched.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -62,10 +63,36 @@ def clear_days(
     file at all, so its layout stays uniform for partition discovery.
     """
     empty = spark.createDataFrame([], schema)
-    for day in days:
+
+    def clear(day: int) -> None:
         (
             empty.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*partition_by)
             .parquet(day_path(root, int(day)))
         )
+
+    days = list(days)
+    if len(days) <= 1:
+        for day in days:
+            clear(day)
+        return
+    # Each clear is a metadata-only job; run them side by side.
+    with ThreadPoolExecutor(max_workers=min(8, len(days))) as pool:
+        list(pool.map(clear, days))
+
+
+def overwrite_days(df: DataFrame, root: str, partition_by: Sequence[str] = ("load_dt",)) -> None:
+    """Replace, in one job, every partition of ``partition_by`` that ``df`` has rows for.
+
+    Dynamic partition overwrite: partitions without new rows are left alone,
+    so use it only where every partition to replace has rows and nothing
+    lies below the partition level.
+    """
+    (
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(root.rstrip("/"))
+    )

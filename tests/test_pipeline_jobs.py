@@ -1,0 +1,26 @@
+import pytest
+
+from dayroll.jobs import movies as mv
+from dayroll.jobs import pipeline as pl
+from tests.oracle import check
+
+CASES = [
+    (pl.stage_day, pl.STAGE_DAY_SQL),
+    (pl.run_day, pl.RUN_DAY_SQL),
+    (pl.backfill_range, pl.BACKFILL_RANGE_SQL),
+    (pl.catch_up_days, pl.CATCH_UP_DAYS_SQL),
+    (pl.replace_days, pl.REPLACE_DAYS_SQL),
+    (pl.append_day_rerun, pl.APPEND_DAY_RERUN_SQL),
+    (pl.latest_list_snapshot, mv.LATEST_LIST_SNAPSHOT_SQL),
+    (pl.merge_latest_feeds, pl.MERGE_LATEST_FEEDS_SQL),
+    (pl.upsert_merged_by_key, pl.UPSERT_MERGED_BY_KEY_SQL),
+    (pl.changed_rows_since_publish, pl.CHANGED_ROWS_SINCE_PUBLISH_SQL),
+    (pl.stale_label_rows, pl.STALE_LABEL_ROWS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, job, sql, where):
+    base = request.getfixturevalue(where)
+    check(job(spark, base), base, sql)
