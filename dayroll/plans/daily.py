@@ -135,6 +135,29 @@ def _with_partitions(data_schema, rows: DataFrame, partition_by: Sequence[str]):
     return T.StructType(fields)
 
 
+def replace_summaries(
+    spark: SparkSession,
+    layout: Layout,
+    days: Sequence[int],
+    spec: BoxOfficeSpec = DEFAULT_SPEC,
+) -> None:
+    """Replace both label summaries of ``days`` from the stored merged rows of those days.
+
+    Day-level tables are replaced with one dynamic overwrite each; only days
+    left without merged rows (whose summary must become empty) are cleared
+    one by one.  Only day keys reach the driver.
+    """
+    days = sorted({int(d) for d in days})
+    stored = read_merged(spark, layout).where(F.col("load_dt").isin(days))
+    present = {int(r[0]) for r in stored.select("load_dt").distinct().collect()}
+    for dim in LABELS:
+        if present:
+            overwrite_days(summarize_by(stored, dim, spec), layout.summary(dim))
+        empty_days = [d for d in days if d not in present]
+        if empty_days:
+            clear_days(spark, layout.summary(dim), empty_days, without(summary_schema(dim), "load_dt"))
+
+
 def backfill(
     spark: SparkSession,
     feed: DataFrame,
@@ -145,23 +168,18 @@ def backfill(
 ) -> DataFrame:
     """Run the daily job for every day of ``start..end`` in one plan per table.
 
-    Fails before writing if any day lacks input.  Returns the stored
-    per-nation summaries of the range.
+    Fails before writing if any day lacks input.  The day is an extra join
+    and grouping key, so one merge and one aggregation cover all days.
+    Returns the stored per-nation summaries of the range.
     """
     days = day_range(start, end)
     require_input(feed, days)
     in_range = feed.where(F.col("load_dt").between(days[0], days[-1]))
-    for dim in LABELS:
-        clear_days(spark, layout.summary(dim), days, without(summary_schema(dim), "load_dt"))
     # Every day has feed rows, so one dynamic overwrite replaces each staged day.
     overwrite_days(in_range, layout.staged)
     staged = read_staged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
-    merged = merge_feeds(staged, spec)
-    replace_days_of(spark, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
-    stored = read_merged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
-    for dim in LABELS:
-        # The summary days were emptied above; written last, so a finished day is complete.
-        append_partitioned(summarize_by(stored, dim, spec), layout.summary(dim), ("load_dt",))
+    replace_days_of(spark, merge_feeds(staged, spec), layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+    replace_summaries(spark, layout, days, spec)
     return read_summary(spark, layout, LABELS[1]).where(F.col("load_dt").between(days[0], days[-1]))
 
 
