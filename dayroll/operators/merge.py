@@ -31,9 +31,14 @@ from pyspark.sql import functions as F
 from dayroll.spec import DEFAULT_SPEC, BoxOfficeSpec
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, even one with spaces, dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def where_missing(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL, all columns kept: one partial feed."""
-    return df.where(F.col(column).isNull())
+    return df.where(quoted(column).isNull())
 
 
 def left_feed(df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
@@ -50,9 +55,10 @@ def coalesce_columns(
     joined: DataFrame, columns: Sequence[str], left: str = "l", right: str = "r"
 ) -> DataFrame:
     """For every column take the ``left`` alias' value or else the ``right`` one; names and order kept."""
-    return joined.select(
-        *[F.coalesce(F.col(f"`{left}`.`{c}`"), F.col(f"`{right}`.`{c}`")).alias(c) for c in columns]
-    )
+    def side(alias: str, c: str) -> Column:
+        return F.col(f"`{alias}`.`" + c.replace("`", "``") + "`")
+
+    return joined.select(*[F.coalesce(side(left, c), side(right, c)).alias(c) for c in columns])
 
 
 def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,7 +70,7 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 def _key_condition(keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
-        term = F.col(f"l.`{k}`") == F.col(f"r.`{k}`")
+        term = F.col("l.`" + k.replace("`", "``") + "`") == F.col("r.`" + k.replace("`", "``") + "`")
         cond = term if cond is None else cond & term
     return cond
 
@@ -72,7 +78,7 @@ def _key_condition(keys: Sequence[str]) -> Column:
 def _not_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
+        cond = cond & quoted(k).isNotNull()
     return cond
 
 
@@ -87,19 +93,21 @@ def merge_parts(
     cols = list(columns or spec.columns)
     keys = list(spec.join_keys)
     carried = cols + [k for k in keys if k not in cols]
-    left = left_feed(df, spec).select(*carried)
-    right = right_feed(df, spec).select(*carried)
+    left = left_feed(df, spec).select(*[quoted(c) for c in carried])
+    right = right_feed(df, spec).select(*[quoted(c) for c in carried])
     left_keyed = left.where(_not_null(keys))
     right_keyed = right.where(_not_null(keys))
+    out = [quoted(c) for c in cols]
 
     pairs = coalesce_columns(
         left_keyed.alias("l").join(right_keyed.alias("r"), _key_condition(keys), "inner"), cols
     ).withColumn("how", F.lit("matched"))
-    left_alone = left_keyed.join(right_keyed.select(*keys), keys, "left_anti").select(*cols)
-    right_alone = right_keyed.join(left_keyed.select(*keys), keys, "left_anti").select(*cols)
+    key_cols = [quoted(k) for k in keys]
+    left_alone = left_keyed.join(right_keyed.select(*key_cols), keys, "left_anti").select(*out)
+    right_alone = right_keyed.join(left_keyed.select(*key_cols), keys, "left_anti").select(*out)
     # A NULL key matches nothing: such rows skip the shuffle for the join.
-    unkeyed_left = left.where(~_not_null(keys)).select(*cols)
-    unkeyed_right = right.where(~_not_null(keys)).select(*cols)
+    unkeyed_left = left.where(~_not_null(keys)).select(*out)
+    unkeyed_right = right.where(~_not_null(keys)).select(*out)
 
     return (
         pairs.unionByName(left_alone.withColumn("how", F.lit("left_only")))
@@ -121,6 +129,6 @@ def merge_feeds_full_outer(
 ) -> DataFrame:
     """The same merge as one full outer join, the literal form of the rules."""
     cols = list(columns or spec.columns)
-    left = left_feed(df, spec).select(*cols)
-    right = right_feed(df, spec).select(*cols)
+    left = left_feed(df, spec).select(*[quoted(c) for c in cols])
+    right = right_feed(df, spec).select(*[quoted(c) for c in cols])
     return coalesce_columns(full_outer_join(left, right, spec.join_keys), cols)
