@@ -97,8 +97,7 @@ def merge_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def preview_merged(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
     """The first ``n`` merged rows in a fixed order (every column ascending, NULLs first)."""
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    return merged.orderBy(*[F.col(c).asc_nulls_first() for c in MERGED_COLUMNS]).limit(n)
+    return merge_ops.preview(merge_ops.merge_feeds(feed(spark, sf_dir)), n, MERGED_COLUMNS)
 
 
 MERGED_ROWS = MERGED_ROWS_SQL

@@ -132,3 +132,16 @@ def merge_feeds_full_outer(
     left = left_feed(df, spec).select(*[quoted(c) for c in cols])
     right = right_feed(df, spec).select(*[quoted(c) for c in cols])
     return coalesce_columns(full_outer_join(left, right, spec.join_keys), cols)
+
+
+def stamp_day(df: DataFrame, day: int, column: str = "load_dt") -> DataFrame:
+    """Put the run's day first as a constant integer column (replacing any column of that name)."""
+    rest = [quoted(c) for c in df.columns if c != column]
+    return df.select(F.lit(int(day)).cast("int").alias(column), *rest)
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] = ()) -> DataFrame:
+    """Up to ``n`` rows; in a fixed order (ascending, NULLs first) when ``order_by`` is given."""
+    if order_by:
+        df = df.orderBy(*[quoted(c).asc_nulls_first() for c in order_by])
+    return df.limit(n)

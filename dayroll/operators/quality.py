@@ -239,27 +239,77 @@ def _concordant_pairs(rank: np.ndarray, value: np.ndarray) -> int:
     return int(total)
 
 
-def _pairs_per_request(pdf: pd.DataFrame) -> pd.DataFrame:
-    sub = pdf.dropna(subset=["rank", "audi"])
-    pairs = _concordant_pairs(sub["rank"].to_numpy(dtype=float), sub["audi"].to_numpy(dtype=float))
-    return pd.DataFrame({"request_id": [pdf["request_id"].iloc[0]], "n_pairs": [pairs]})
+_DENSE_LIMIT = 128  # lists up to this size are counted with one vectorised comparison
+
+
+def _pairs_in_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Concordant pairs for every delivery in ``pdf`` (rows of whole deliveries, sorted by request)."""
+    ids = pdf["request_id"].to_numpy()
+    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    sizes = np.diff(np.r_[starts, len(ids)])
+    rank = pdf["rank"].to_numpy(dtype=float)
+    audi = pdf["audi"].to_numpy(dtype=float)
+    out = np.zeros(len(starts), dtype=np.int64)
+    small = sizes <= _DENSE_LIMIT
+    if small.any():
+        width = int(sizes[small].max())
+        g_idx = np.repeat(np.arange(len(starts)), sizes)
+        col = np.arange(len(ids)) - np.repeat(starts, sizes)
+        keep = small[g_idx]
+        rank_m = np.full((len(starts), width), np.nan)
+        audi_m = np.full((len(starts), width), np.nan)
+        rank_m[g_idx[keep], col[keep]] = rank[keep]
+        audi_m[g_idx[keep], col[keep]] = audi[keep]
+        # Chunk the lists so the boolean cube stays small.
+        step = max(1, 4_000_000 // (width * width))
+        for lo in range(0, len(starts), step):
+            r = rank_m[lo:lo + step]
+            a = audi_m[lo:lo + step]
+            cube = (r[:, :, None] < r[:, None, :]) & (a[:, :, None] < a[:, None, :])
+            out[lo:lo + step] = np.where(small[lo:lo + step], cube.sum(axis=(1, 2)), 0)
+    for k in np.flatnonzero(~small):
+        s0, n = starts[k], sizes[k]
+        r, a = rank[s0:s0 + n], audi[s0:s0 + n]
+        ok = ~(np.isnan(r) | np.isnan(a))
+        out[k] = _concordant_pairs(r[ok], a[ok])
+    return pd.DataFrame({"request_id": ids[starts], "n_pairs": out})
+
+
+def _count_partition(batches):
+    # Batches follow the sort order; a delivery cut by a batch boundary is
+    # carried into the next batch so it is counted whole.
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf["request_id"].iloc[-1]
+        tail = (pdf["request_id"] == last).to_numpy()
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if len(done):
+            yield _pairs_in_batch(done.reset_index(drop=True))
+    if carry is not None and len(carry):
+        yield _pairs_in_batch(carry.reset_index(drop=True))
 
 
 def rank_order_pairs(feed: DataFrame) -> DataFrame:
     """Per delivery: pairs ranked better yet with a smaller audience, and ``ok`` when there are none.
 
-    Copies are removed first (a hash aggregation on request and position), so
-    each group is one delivered page, bounded by the list length the request
-    asked for.  Counting the pairs is order-dependent, so it runs per delivery
-    on Arrow batches with an O(n log n) algorithm; no pairs are materialised.
+    Copies are removed first by a hash aggregation on (request, position)
+    that combines map-side, so each delivery is at most one page of the list
+    the request asked for.  Deliveries are then hash-partitioned by request
+    and sorted, and Arrow batches of whole deliveries are counted with numpy:
+    lists up to 128 rows by one vectorised comparison, longer ones by an
+    O(n log n) Fenwick tree.  No pairs are materialised as rows.
     """
     rows = feed.groupBy("request_id", "rnum").agg(
         F.max(parse_number("rank")).cast("double").alias("rank"),
         F.max(parse_number("audiCnt")).cast("double").alias("audi"),
     )
-    counted = rows.groupBy("request_id").applyInPandas(
-        _pairs_per_request, schema="request_id long, n_pairs long"
-    )
+    ordered = rows.select("request_id", "rank", "audi").repartition("request_id").sortWithinPartitions("request_id")
+    counted = ordered.mapInPandas(_count_partition, schema="request_id long, n_pairs long")
     return counted.select("request_id", "n_pairs", (F.col("n_pairs") == 0).alias("ok"))
 
 

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from dayroll.jobs import feed_checks as fc
-from dayroll.operators.quality import _concordant_pairs
+import pandas as pd
+
+from dayroll.operators.quality import _concordant_pairs, _count_partition
 from tests.oracle import check
 
 CASES = [
@@ -41,3 +43,22 @@ def test_concordant_pairs_matches_brute_force():
             1 for i in range(n) for j in range(n) if rank[i] < rank[j] and value[i] < value[j]
         )
         assert _concordant_pairs(rank, value) == brute
+
+
+def test_batched_pair_counts_match_brute_force():
+    rng = np.random.default_rng(11)
+    frames, expected = [], {}
+    for rid, n in enumerate([1, 3, 10, 0, 200, 7]):
+        rank = rng.integers(1, 12, n).astype(float)
+        audi = rng.integers(0, 30, n).astype(float)
+        if n > 2:
+            audi[0] = np.nan  # an unparsable audience is left out
+        frames.append(pd.DataFrame({"request_id": rid, "rank": rank, "audi": audi}))
+        expected[rid] = sum(
+            1 for i in range(n) for j in range(n)
+            if rank[i] < rank[j] and audi[i] < audi[j]
+        )
+    data = pd.concat(frames, ignore_index=True)
+    batches = [data.iloc[i:i + 37] for i in range(0, len(data), 37)]  # cut deliveries across batches
+    got = pd.concat(list(_count_partition(iter(batches))))
+    assert dict(zip(got.request_id, got.n_pairs)) == {k: v for k, v in expected.items() if k != 3}
