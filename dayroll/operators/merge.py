@@ -15,10 +15,12 @@ right one.  Its rules, all kept exactly:
 Physical plan.  Rows with a NULL key can never match, so they bypass the
 join entirely instead of hashing to a single reducer.  Keyed rows go
 through an inner join for the pairs plus two anti joins for the partnerless
-rows; the three joins read the same two hash-partitioned exchanges (Spark
-reuses them), so the shuffle volume equals that of one full outer join,
-while adaptive execution can split a skewed key of the inner join — which it
-cannot do for a full outer join.
+rows.  The anti joins read the inner join's two full-row exchanges again
+(Spark reuses them); only the key columns of each side are shuffled a
+second time.  So the shuffle volume is that of one full outer join plus
+three key columns per row, while adaptive execution can split a skewed key
+— for example a list delivered many times over — in all three joins, which
+it cannot do for a full outer join.
 """
 
 from __future__ import annotations
