@@ -40,8 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="dayroll-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
+        try:
+            spark.conf.set("spark.checkpoint.dir", current)
+        except Exception:
+            # Some deployments refuse runtime changes of core settings; the
+            # context's checkpoint folder is set either way.
+            pass
     return current.rstrip("/")
 
 
