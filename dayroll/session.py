@@ -37,7 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Where the session does not name one (a local run or a test), a fresh
     folder is created and set, so later checkpoints of this session land there too.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="dayroll-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
