@@ -77,6 +77,12 @@ def leading_nation_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.leading_segment(summaries.summarize_by(merged, LABELS[1]), LABELS[1])
 
 
+def leading_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day and label dimension, the label(s) with the highest summed sales."""
+    both = summaries.summarize_both(merge_ops.merge_feeds(feed(spark, sf_dir)))
+    return summaries.leading_segment(both, "label", by=("dimension",))
+
+
 def merge_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day: merged rows, matched pairs, and rows from one feed alone."""
     f = feed(spark, sf_dir)
@@ -178,3 +184,8 @@ PREVIEW_MERGED_SQL = (
     + ", ".join(f"{c} ASC NULLS FIRST" for c in MERGED_COLUMNS)
     + " LIMIT 50"
 )
+
+LEADING_SEGMENT_SQL = (
+    f"SELECT load_dt, 'multiMovieYn' AS dimension, multiMovieYn AS label, sum_salesAmt FROM ({LEADING_MULTI_LABEL_SQL}) "
+    f"UNION ALL SELECT load_dt, 'repNationCd', repNationCd, sum_salesAmt FROM ({LEADING_NATION_LABEL_SQL})"
+)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dayroll.functions.dates import key_to_date
 from dayroll.operators.analytics import iso_weekday, national
 from dayroll.operators.latest import latest_usable, recency, trimmed_code
+from dayroll.session import checkpoint_dir
 
 
 def opening_days(feed: DataFrame) -> DataFrame:
@@ -133,7 +134,11 @@ def forecast_frame(feed: DataFrame, movie_info: DataFrame) -> DataFrame:
 
 
 def fit_forecaster(frame: DataFrame, reg: float = 0.01):
-    """Train the next-day model on rows that have a next-day target."""
+    """Train the next-day model on rows that have a next-day target.
+
+    The normal-equation solver needs one distributed pass to sum the
+    feature cross-products, however many movies and days there are.
+    """
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
     train = assembler.transform(frame.where(F.col("target").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="target", regParam=reg, solver="normal")
@@ -182,6 +187,9 @@ def trajectory_clusters(feed: DataFrame, k: int = 4, horizon: int = 14, min_days
     )
     data = curves.join(counts, "movieCd").where(F.col("n_days") >= min_days)
     cols = [str(i) for i in range(horizon)]
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
+    # k-means passes over its input once per iteration: materialise the small
+    # per-movie vectors in the shared checkpoint folder instead of re-reading the feed.
+    checkpoint_dir(feed.sparkSession)
+    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(data).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select("movieCd", F.col("cluster").cast("int"), "n_days", "peak_offset")

@@ -62,16 +62,23 @@ def summarize_both(merged: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC, as_dou
     return sum_measures(expanded, [spec.day, "dimension", "label"], spec.measures, as_double=as_double)
 
 
-def leading_segment(summary: DataFrame, dimension: str, measure: str = "sum_salesAmt", day: str = "load_dt") -> DataFrame:
-    """Per day, the non-NULL label(s) with the largest non-NULL ``measure``; ties all kept.
+def leading_segment(
+    summary: DataFrame,
+    dimension: str,
+    measure: str = "sum_salesAmt",
+    day: str = "load_dt",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Per day (and ``by``), the non-NULL label(s) with the largest non-NULL ``measure``; ties all kept.
 
     The window is partitioned by day over a summary that holds one row per
     day and label, so each window partition is a handful of rows.
     """
-    w = Window.partitionBy(day)
+    keys = [day, *by]
+    w = Window.partitionBy(*keys)
     ranked = (
         summary.where(F.col(dimension).isNotNull() & F.col(measure).isNotNull())
-        .select(day, dimension, measure)
+        .select(*keys, dimension, measure)
         .withColumn("_top", F.max(measure).over(w))
     )
     return ranked.where(F.col(measure) == F.col("_top")).drop("_top")
