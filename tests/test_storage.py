@@ -83,6 +83,9 @@ def test_backfill_equals_single_day_runs(spark):
         daily.run_day(spark, feed, per_day, d)
     assert snapshot(spark, one_go)[1:] == snapshot(spark, per_day)[1:]
     assert rows_of(read_staged(spark, one_go)) == rows_of(read_staged(spark, per_day))
+    first = snapshot(spark, one_go)
+    daily.backfill(spark, feed, one_go, D1, D3)
+    assert snapshot(spark, one_go) == first
     with pytest.raises(daily.MissingInputError):
         daily.backfill(spark, feed, fresh(), D1, D4)
 

@@ -87,3 +87,36 @@ def test_latest_lists_and_late_rows_with_restarts(spark):
     assert counts[D2] == (5, 1)
     late_rows = spark.read.parquet(os.path.join(root, "late", "late"))
     assert late_rows.count() == 4
+
+
+def test_monitor_and_hourly_windows_converge(spark, sf001):
+    from dayroll.spec import FETCH_LOG_SCHEMA
+    from dayroll.streaming.fetches import request_monitor
+
+    root = tempfile.mkdtemp(prefix="dayroll-monitor-")
+    log_landing, feed_landing = os.path.join(root, "log"), os.path.join(root, "feed")
+    log = spark.read.schema(FETCH_LOG_SCHEMA).parquet(f"{sf001}/fetch_log.parquet")
+    feed = spark.read.schema(FEED_SCHEMA).parquet(f"{sf001}/boxoffice_feed.parquet")
+    # Split the real tables into three arrivals by time, each read by a restarted stream.
+    cuts = [dt.datetime(2024, 3, 18), dt.datetime(2024, 4, 2), dt.datetime(2100, 1, 1)]
+    lo = dt.datetime(2000, 1, 1)
+    for i, hi in enumerate(cuts):
+        log.where((F.col("responded_at") >= lo) & (F.col("responded_at") < hi)).write.parquet(f"{log_landing}/part={i}")
+        feed.where((F.col("fetched_at") >= lo) & (F.col("fetched_at") < hi)).write.parquet(f"{feed_landing}/part={i}")
+        lo = hi
+        monitor = request_monitor(spark, log_landing, os.path.join(root, "per_day"), os.path.join(root, "ck1"))
+        hourly = feeds.hourly_arrivals(spark, feed_landing, os.path.join(root, "hourly"), os.path.join(root, "ck2"))
+    expected_monitor = log.groupBy("load_dt").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("result_code") == "OK", 1)).alias("n_ok"),
+        F.count(F.when(F.col("result_code") == "EMPTY", 1)).alias("n_empty"),
+        F.count(F.when(F.col("result_code") == "ERROR", 1)).alias("n_error"),
+        F.max("responded_at").alias("last_response"),
+    )
+    assert rows_of(monitor.select(*expected_monitor.columns)) == rows_of(expected_monitor)
+    expected_hourly = feed.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("request_id").alias("n_requests"),
+        F.countDistinct("areaCd").alias("n_areas"),
+    )
+    assert rows_of(hourly.select(*expected_hourly.columns)) == rows_of(expected_hourly)
