@@ -43,6 +43,20 @@ def parse_number(c: str | Column, dtype: T.DataType = SUM_TYPE) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast(dtype))
 
 
+def measure_value(df: DataFrame, name: str, dtype: T.DataType = SUM_TYPE) -> Column:
+    """A measure column of ``df`` as a number: text is parsed leniently, numbers are cast.
+
+    Lets the same sums run on the raw text feed and on typed tables
+    (decimal or integer measures) alike.
+    """
+    field = df.schema[name].dataType
+    if isinstance(field, T.StringType):
+        return parse_number(F.col(name), dtype)
+    if isinstance(field, T.NumericType):
+        return F.col(name).try_cast(dtype)
+    raise TypeError(f"measure {name} has unsupported type {field.simpleString()}")
+
+
 def classify_text(c: str | Column) -> Column:
     """'null', 'empty' (only spaces), 'bad' (does not parse) or 'ok'."""
     col = _col(c)
@@ -78,7 +92,7 @@ def coerce_measures(
         if name not in measures:
             out.append(F.col(name))
             continue
-        parsed = parse_number(name, dtype)
+        parsed = measure_value(df, name, dtype)
         if strict:
             raw = F.col(name)
             parsed = F.when(

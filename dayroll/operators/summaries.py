@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayroll.functions.parsing import SUM_TYPE, parse_number
+from dayroll.functions.parsing import SUM_TYPE, measure_value, parse_number
 from dayroll.spec import DEFAULT_SPEC, BoxOfficeSpec
 
 
@@ -35,7 +35,7 @@ def sum_measures(
     With ``as_double=False`` the sums stay exact decimals, for further exact sums.
     """
     def one(m: str):
-        total = F.sum(parse_number(m, dtype))
+        total = F.sum(measure_value(df, m, dtype))
         return (total.cast("double") if as_double else total).alias(f"sum_{m}")
 
     return df.groupBy(*by).agg(*[one(m) for m in measures])

@@ -134,3 +134,18 @@ def test_awkward_columns_pass_through(spark):
     r = out[0]
     assert r["odd name.x"] == "left" and r.tags == ["x"] and r.props == {"k": 2} and r.info.a == 1
     assert (r.multiMovieYn, r.repNationCd) == ("Y", "K")
+
+
+def test_typed_measures_sum_like_text(spark, golden):
+    typed = golden.select(
+        "load_dt", "areaCd", "movieCd", "title",
+        F.col("rank").cast("bigint").alias("rank"),
+        F.col("salesAmt").try_cast("decimal(20,2)").alias("salesAmt"),
+        F.col("audiCnt").cast("bigint").alias("audiCnt"),
+        "multiMovieYn", "repNationCd",
+    )
+    text = {r.multiMovieYn: (r.sum_rank, r.sum_salesAmt) for r in summarize_by(merge_feeds(golden, SPEC), "multiMovieYn", SPEC).collect()}
+    nums = {r.multiMovieYn: (r.sum_rank, r.sum_salesAmt) for r in summarize_by(merge_feeds(typed, SPEC), "multiMovieYn", SPEC).collect()}
+    assert nums == text
+    coerced = coerce_measures(typed, ["rank", "salesAmt"]).collect()
+    assert {str(r.salesAmt) for r in coerced if r.movieCd == "m1"} == {"100.00", "999.00"}
