@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,6 +49,20 @@ def append_partitioned(df: DataFrame, root: str, partition_by: Sequence[str] = (
     )
 
 
+def day_exists(spark: SparkSession, root: str, day: int) -> bool:
+    """Whether the table has a directory for ``day`` (a file listing on the driver, no Spark job)."""
+    try:
+        # A declared schema keeps this to a listing: no footer is read.
+        spark.read.schema("_probe int").format("parquet").load(day_path(root, int(day)))
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        # Any other error (for instance an empty directory, which cannot be
+        # read without a schema) means the directory is there.
+        return True
+    return True
+
+
 def clear_days(
     spark: SparkSession,
     root: str,
@@ -58,13 +73,19 @@ def clear_days(
     """Empty each named day directory of a table (static overwrite with zero rows).
 
     Used before one append of many days, so that each day ends with exactly
-    the appended rows.  Only the named day directories are touched.  With
+    the appended rows.  Only the named day directories that exist are
+    touched; a day without a directory is already empty.  With
     ``partition_by`` (columns of ``schema``) the emptied day holds no data
     file at all, so its layout stays uniform for partition discovery.
     """
+    days = [int(d) for d in days]
+    if not days:
+        return
     empty = spark.createDataFrame([], schema)
 
     def clear(day: int) -> None:
+        if not day_exists(spark, root, day):
+            return
         (
             empty.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
@@ -72,7 +93,6 @@ def clear_days(
             .parquet(day_path(root, int(day)))
         )
 
-    days = list(days)
     if len(days) <= 1:
         for day in days:
             clear(day)
