@@ -105,8 +105,10 @@ def merge_parts(
         left_keyed.alias("l").join(right_keyed.alias("r"), _key_condition(keys), "inner"), cols
     ).withColumn("how", F.lit("matched"))
     key_cols = [quoted(k) for k in keys]
-    left_alone = left_keyed.join(right_keyed.select(*key_cols), keys, "left_anti").select(*out)
-    right_alone = right_keyed.join(left_keyed.select(*key_cols), keys, "left_anti").select(*out)
+    # The anti joins hash the other side's keys (three short columns) instead
+    # of sorting the full rows a second time.
+    left_alone = left_keyed.join(right_keyed.select(*key_cols).hint("shuffle_hash"), keys, "left_anti").select(*out)
+    right_alone = right_keyed.join(left_keyed.select(*key_cols).hint("shuffle_hash"), keys, "left_anti").select(*out)
     # A NULL key matches nothing: such rows skip the shuffle for the join.
     unkeyed_left = left.where(~_not_null(keys)).select(*out)
     unkeyed_right = right.where(~_not_null(keys)).select(*out)

@@ -50,7 +50,8 @@ def test_merge_reuses_full_row_exchanges(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     with no_broadcast(spark):
         plan = final_plan(merge_feeds(feed))
-    assert plan.count("SortMergeJoin") == 3
+    assert plan.count("SortMergeJoin") == 1
+    assert plan.count("ShuffledHashJoin") == 2  # anti joins build on key columns only
     assert plan.count("ReusedExchange") >= 2
 
 
