@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect, tables as views)."""
+"""SQL fragments shared by the statements that state the jobs' results (DuckDB dialect, tables as views)."""
 
 from __future__ import annotations
 
