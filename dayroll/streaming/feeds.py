@@ -5,11 +5,12 @@ Feed files land in an append-only folder.  Every job reads them with
 folder, and is written so that stopping and restarting at any point gives
 the same final tables:
 
-* *recompute jobs* (:func:`incremental_refresh`, :func:`latest_lists`) use
-  each micro-batch only to learn which days it touches, then rebuild those
-  days from all landed rows with a batch read, replacing the days' outputs.
-  A replayed batch rebuilds the same days again, so nothing is lost or
-  counted twice, and late rows simply change their own day;
+* *recompute jobs* (:func:`incremental_refresh`, :func:`latest_lists`) land
+  each micro-batch in a table partitioned by day and batch id, then rebuild
+  the days it touches from all their landed rows — reading only those day
+  directories — and replace the days' outputs.  A replayed batch lands
+  over itself and rebuilds the same days, so nothing is lost or counted
+  twice, and late rows simply change their own day;
 * *append jobs* (:func:`distinct_rows`) use Spark's exactly-once file sink
   with bounded de-duplication state;
 * *tally jobs* (:func:`late_rows`, :func:`hourly_arrivals`) write each
@@ -71,9 +72,36 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
     query.awaitTermination()
 
 
-def _touched_days(batch: DataFrame) -> list[int]:
-    # Only the distinct day keys of one micro-batch reach the driver.
-    return sorted(int(r[0]) for r in batch.select("load_dt").distinct().collect())
+_STAGED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def stage_batch(batch: DataFrame, staged: str, batch_id: int) -> list[int]:
+    """Land one micro-batch in a table partitioned by day and batch id; return the days it touched.
+
+    A replayed batch overwrites its own partitions (dynamic overwrite), so
+    landing is idempotent.  The touched days are read back from the
+    partition directories of this batch; only day keys reach the driver.
+    """
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_dt", "batch_id")
+        .parquet(staged)
+    )
+    session = batch.sparkSession
+    try:
+        landed = session.read.schema(_STAGED_SCHEMA).parquet(staged)
+    except Exception:
+        return []  # an empty batch writes no partition
+    days = landed.where(F.col("batch_id") == batch_id).select("load_dt").distinct().collect()
+    return sorted(int(r[0]) for r in days)
+
+
+def staged_days(spark: SparkSession, staged: str, days: list[int]) -> DataFrame:
+    """All landed feed rows of ``days``; partition pruning reads only those day directories."""
+    rows = spark.read.schema(_STAGED_SCHEMA).parquet(staged).where(F.col("load_dt").isin(days))
+    return rows.select(*[f.name for f in FEED_SCHEMA.fields])
 
 
 def incremental_refresh(
@@ -87,22 +115,23 @@ def incremental_refresh(
 ) -> DataFrame:
     """Keep merged rows and both label summaries current as feed files arrive.
 
-    Each micro-batch names the days it touches; those days are merged again
-    from all their landed rows and their merged rows and summaries are
+    Each micro-batch is landed in ``<layout>/staged`` by day; the days it
+    touches are merged again from all their landed rows (only those day
+    directories are read) and their merged rows and summaries are
     replaced.  Returns the stored per-nation summaries.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = _touched_days(batch)
+        days = stage_batch(batch, layout.staged, batch_id)
         if not days:
             return
         session = batch.sparkSession
-        rows = read_landed(session, folder, FEED_SCHEMA, file_glob).where(F.col("load_dt").isin(days))
+        rows = staged_days(session, layout.staged, days)
         merged = merge_feeds(rows, spec)
         replace_days_of(session, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
         replace_summaries(session, layout, days, spec)
 
-    stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger).select("load_dt")
+    stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)
     return read_summary(spark, layout, LABELS[1])
 
@@ -117,20 +146,21 @@ def latest_lists(
 ) -> DataFrame:
     """Keep a table of each ranked list's latest delivery current as feed rows arrive.
 
-    A micro-batch names the days it touches; each such day's snapshot is
-    rebuilt from all landed rows of that day, so a newer delivery replaces
-    the older one whatever the batching.
+    Each micro-batch is landed by day in ``<table>_staged``; each day it
+    touches has its snapshot rebuilt from all landed rows of that day, so a
+    newer delivery replaces the older one whatever the batching.
     """
+    staged = f"{table.rstrip('/')}_staged"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = _touched_days(batch)
+        days = stage_batch(batch, staged, batch_id)
         if not days:
             return
         session = batch.sparkSession
-        rows = read_landed(session, folder, FEED_SCHEMA, file_glob).where(F.col("load_dt").isin(days))
+        rows = staged_days(session, staged, days)
         replace_days_of(session, latest_list_snapshot(rows), table, days, schema=FEED_SCHEMA)
 
-    stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger).select("load_dt")
+    stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)
     return scan_partitioned(spark, table, FEED_SCHEMA)
 
