@@ -53,14 +53,6 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def read_landed(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA, file_glob: str | None = None) -> DataFrame:
-    """Everything landed in ``folder`` so far, as a batch read."""
-    reader = spark.read.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
-
-
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``foreachBatch``, then stop."""
     query = (
