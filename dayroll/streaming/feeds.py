@@ -53,6 +53,22 @@ def read_landing(
     return reader.parquet(folder)
 
 
+def landing_of(spark: SparkSession, table_path: str, schema: T.StructType) -> tuple[str, str | None]:
+    """Folder and file-name filter to stream a table from.
+
+    A table stored as a directory of part files is streamed from that
+    directory; a table stored as one Parquet file is streamed from its
+    parent folder, filtered to that file name.  The choice uses the
+    reader's file listing only.
+    """
+    path = table_path.rstrip("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.split("/")[-1]):
+        parent, name = path.rsplit("/", 1) if "/" in path else (".", path)
+        return parent, name
+    return path, None
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``foreachBatch``, then stop."""
     query = (
@@ -76,6 +92,7 @@ def stage_batch(batch: DataFrame, staged: str, batch_id: int) -> list[int]:
     """
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .hint("rebalance", "load_dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_dt", "batch_id")
