@@ -1,7 +1,7 @@
 import pytest
 
 from dayroll.jobs import movies as mv
-from dayroll.jobs import pipeline as pl
+from dayroll.jobs import publishing as pl
 from tests.oracle import check
 
 CASES = [
