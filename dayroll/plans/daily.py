@@ -67,15 +67,24 @@ def require_input(feed: DataFrame, days: Sequence[int]) -> None:
 # ---------------------------------------------------------------- one day
 
 
-def stage_day(spark: SparkSession, feed: DataFrame, layout: Layout, day: int | str) -> DataFrame:
+def stage_day(
+    spark: SparkSession,
+    feed: DataFrame,
+    layout: Layout,
+    day: int | str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Replace the staged copy of one day with that day's feed rows; return the stored rows.
 
     Fails, leaving the stored copy as it was, when the day has no feed rows.
+    With ``partition_by=LABELS`` the day is laid out by both labels, so the
+    merge's two feed filters become partition filters and each side reads
+    only its own directories; keep one layout per staged table.
     """
     day = validate_day(day)
     rows = feed.where(F.col("load_dt") == day)
     require_input(feed, [day])
-    write_day(rows.drop("load_dt"), layout.staged, day)
+    write_day(rows.drop("load_dt"), layout.staged, day, partition_by=partition_by)
     return read_staged(spark, layout).where(F.col("load_dt") == day)
 
 
@@ -85,13 +94,17 @@ def run_day(
     layout: Layout,
     day: int | str,
     spec: BoxOfficeSpec = DEFAULT_SPEC,
+    stage_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Stage, merge and summarise one day, replacing its earlier outputs; return its merged rows."""
+    """Stage, merge and summarise one day, replacing its earlier outputs; return its merged rows.
+
+    ``stage_by`` is passed to :func:`stage_day` as the staged layout.
+    """
     day = validate_day(day)
     require_input(feed, [day])
     for dim in LABELS:
         clear_days(spark, layout.summary(dim), [day], without(summary_schema(dim), "load_dt"))
-    staged = stage_day(spark, feed, layout, day)
+    staged = stage_day(spark, feed, layout, day, partition_by=stage_by)
     merged = merge_feeds(staged, spec)
     write_day(merged.drop("load_dt"), layout.merged, day, partition_by=LABELS)
     stored = read_merged(spark, layout).where(F.col("load_dt") == day)

@@ -148,3 +148,18 @@ def test_upsert_rerun_changes_nothing(spark):
     assert first == second
     by_movie = {r[2]: r[9] for r in first}
     assert by_movie == {"m1": "100", "m2": "5", "m3": "5", None: "100"}
+
+
+def test_staging_by_labels_prunes_each_feed(spark):
+    from dayroll.operators.merge import left_feed
+    from dayroll.plans.layout import LABELS
+
+    feed = feed_df(spark, two_feeds(D1) + two_feeds(D2, first_id=10) + [row(40, D1, "B", "m3")])
+    by_labels, flat = fresh(), fresh()
+    merged_by_labels = rows_of(daily.run_day(spark, feed, by_labels, D1, stage_by=LABELS))
+    assert merged_by_labels == rows_of(daily.run_day(spark, feed, flat, D1))
+    assert os.path.exists(os.path.join(by_labels.staged, f"load_dt={D1}", "multiMovieYn=N"))
+    left = left_feed(read_staged(spark, by_labels).where(F.col("load_dt") == D1))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "isnull(repNationCd" in plan.split("PartitionFilters")[1]
+    assert left.count() == 3  # two N rows and the row without labels
