@@ -9,7 +9,6 @@ change that copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL

@@ -9,8 +9,9 @@ Safety rules, in the order the jobs apply them:
 
 1. validate the day(s) and check that every day has feed rows *before*
    touching storage; absent input must never clear a stored day;
-2. clear a day's summaries first and write them last, so an interrupted
-   rerun is never mistaken for a finished day;
+2. write a day's summaries last (the one-day job also empties them first),
+   so an interrupted run never leaves summaries describing merged rows that
+   are not there;
 3. replace whole day directories (static overwrite), so label
    sub-directories the new data no longer has do not survive;
 4. never read from a directory while replacing it: inputs that come from the
@@ -35,11 +36,10 @@ from dayroll.plans.layout import (
     read_staged,
     read_summary,
     summary_schema,
-    with_day,
     without,
 )
 from dayroll.sources.sinks import append_partitioned, clear_days, overwrite_days, write_day
-from dayroll.spec import DEFAULT_SPEC, FEED_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA, BoxOfficeSpec
+from dayroll.spec import DEFAULT_SPEC, MERGED_COLUMNS, MERGED_SCHEMA, BoxOfficeSpec
 
 
 class MissingInputError(RuntimeError):

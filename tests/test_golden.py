@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from dayroll.functions.parsing import coerce_measures
 from dayroll.operators.merge import merge_feeds, merge_feeds_full_outer, merge_parts
 from dayroll.operators.summaries import summarize_by, summarize_both, totals_agree
-from dayroll.spec import MEASURES, BoxOfficeSpec
+from dayroll.spec import BoxOfficeSpec
 
 COLS = ["load_dt", "areaCd", "movieCd", "title", "rank", "salesAmt", "audiCnt", "multiMovieYn", "repNationCd"]
 SPEC = BoxOfficeSpec(columns=tuple(COLS), measures=("rank", "salesAmt", "audiCnt"))
