@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,8 +102,8 @@ def stage_batch(batch: DataFrame, staged: str, batch_id: int) -> list[int]:
     session = batch.sparkSession
     try:
         landed = session.read.schema(_STAGED_SCHEMA).parquet(staged)
-    except Exception:
-        return []  # an empty batch writes no partition
+    except AnalysisException:
+        return []  # nothing landed yet: an empty first batch writes no partition
     days = landed.where(F.col("batch_id") == batch_id).select("load_dt").distinct().collect()
     return sorted(int(r[0]) for r in days)
 
@@ -124,18 +125,20 @@ def incremental_refresh(
 ) -> DataFrame:
     """Keep merged rows and both label summaries current as feed files arrive.
 
-    Each micro-batch is landed in ``<layout>/staged`` by day; the days it
+    Each micro-batch is landed in ``<layout root>/landed`` by day and batch; the days it
     touches are merged again from all their landed rows (only those day
     directories are read) and their merged rows and summaries are
     replaced.  Returns the stored per-nation summaries.
     """
 
+    landed = f"{layout.root.rstrip('/')}/landed"
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(batch, layout.staged, batch_id)
+        days = stage_batch(batch, landed, batch_id)
         if not days:
             return
         session = batch.sparkSession
-        rows = staged_days(session, layout.staged, days)
+        rows = staged_days(session, landed, days)
         merged = merge_feeds(rows, spec)
         replace_days_of(session, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
         replace_summaries(session, layout, days, spec)
@@ -155,18 +158,18 @@ def latest_lists(
 ) -> DataFrame:
     """Keep a table of each ranked list's latest delivery current as feed rows arrive.
 
-    Each micro-batch is landed by day in ``<table>_staged``; each day it
+    Each micro-batch is landed by day and batch in ``<table>_landed``; each day it
     touches has its snapshot rebuilt from all landed rows of that day, so a
     newer delivery replaces the older one whatever the batching.
     """
-    staged = f"{table.rstrip('/')}_staged"
+    landed = f"{table.rstrip('/')}_landed"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(batch, staged, batch_id)
+        days = stage_batch(batch, landed, batch_id)
         if not days:
             return
         session = batch.sparkSession
-        rows = staged_days(session, staged, days)
+        rows = staged_days(session, landed, days)
         replace_days_of(session, latest_list_snapshot(rows), table, days, schema=FEED_SCHEMA)
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
