@@ -8,16 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for any session that runs these jobs.  Adaptive execution
-# coalesces small shuffle partitions and splits skewed join partitions at
-# run time; UTC keeps day boundaries independent of the machine.
+# coalesces small shuffle partitions, splits skewed join and rebalance
+# partitions at run time, and switches joins to broadcast only when a side
+# measures under the threshold.  Input splits and target shuffle partitions
+# are sized for large tables (hundreds of MB per task rather than the
+# defaults, which would mean hundreds of thousands of tasks over 100 TB).
+# Streaming state lives in RocksDB, off the JVM heap.  UTC keeps day
+# boundaries independent of the machine.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
