@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayroll.functions.parsing import VALUE_TYPE, coerce_measures as coerce
@@ -90,6 +91,19 @@ def feed_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def province_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per province and day of the calendar: areas, areas with all four lists, and their share."""
+    flags = quality.feed_completeness(
+        feed(spark, sf_dir), table(spark, sf_dir, "areas"), CALENDAR_START, CALENDAR_END
+    )
+    provinces = table(spark, sf_dir, "areas").select("areaCd", "upperCd")
+    per = flags.join(provinces, "areaCd").groupBy("upperCd", "load_dt").agg(
+        F.count(F.lit(1)).alias("n_areas"),
+        F.count(F.when(F.col("complete"), 1)).alias("n_complete"),
+    )
+    return per.withColumn("complete_share", F.col("n_complete") / F.col("n_areas"))
+
+
 QUARANTINE_COLUMNS = ["request_id", "load_dt", "areaCd", "rnum", "movieCd", "multiMovieYn", "repNationCd"]
 
 
@@ -233,3 +247,9 @@ COERCE_MEASURES_SQL = (
     + ", ".join(f"{parsed(m, 'DECIMAL(20,2)')} AS {m}" for m in MEASURES)
     + " FROM boxoffice_feed"
 )
+
+PROVINCE_COMPLETENESS_SQL = (
+    f"SELECT a.upperCd, c.load_dt, COUNT(*) AS n_areas, COUNT(*) FILTER (WHERE c.complete) AS n_complete, "
+    f"COUNT(*) FILTER (WHERE c.complete) * 1.0 / COUNT(*) AS complete_share "
+    f"FROM ({FEED_COMPLETENESS_SQL}) c JOIN areas a ON c.areaCd = a.areaCd GROUP BY 1, 2"
+)

@@ -9,6 +9,7 @@ change that copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
@@ -86,6 +87,21 @@ def merge_latest_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge_feeds(snapshot_of(feed(spark, sf_dir)))
 
 
+def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day: merged rows of the whole feed against merged rows of each list's latest delivery.
+
+    ``extra_rows`` are the rows that exist only because lists were fetched
+    again or delivered twice; ``extra_share`` is their share of all merged rows.
+    """
+    f = feed(spark, sf_dir)
+    every = merge_feeds(f).groupBy("load_dt").agg(F.count(F.lit(1)).alias("n_merged"))
+    latest = merge_feeds(snapshot_of(f)).groupBy("load_dt").agg(F.count(F.lit(1)).alias("n_latest"))
+    out = every.join(latest, "load_dt", "left").withColumn("n_latest", F.coalesce("n_latest", F.lit(0)).cast("bigint"))
+    extra = F.col("n_merged") - F.col("n_latest")
+    return out.select("load_dt", "n_merged", "n_latest", extra.alias("extra_rows"),
+                      (extra / F.col("n_merged")).alias("extra_share"))
+
+
 def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
     root, target = _published_copy(spark, sf_dir, "upsert")
@@ -170,3 +186,10 @@ STALE_LABEL_ROWS_SQL = (
     "AND NOT EXISTS (SELECT 1 FROM n WHERE n.load_dt = o.load_dt AND n.areaCd = o.areaCd AND n.movieCd = o.movieCd "
     "AND n.multiMovieYn IS NOT DISTINCT FROM o.multiMovieYn AND n.repNationCd IS NOT DISTINCT FROM o.repNationCd)"
 )
+REFETCH_FANOUT_SHARE_SQL = (
+    f"WITH snap AS ({LATEST_LIST_SNAPSHOT_SQL}), "
+    f"e AS (SELECT load_dt, COUNT(*) AS n FROM ({MERGED_ROWS_SQL}) GROUP BY 1), "
+    f"l AS (SELECT load_dt, COUNT(*) AS n FROM ({merged_rows_sql('snap')}) GROUP BY 1) "
+    "SELECT e.load_dt, e.n AS n_merged, COALESCE(l.n, 0) AS n_latest, e.n - COALESCE(l.n, 0) AS extra_rows, "
+    "(e.n - COALESCE(l.n, 0)) * 1.0 / e.n AS extra_share FROM e LEFT JOIN l ON e.load_dt = l.load_dt"
+)

@@ -24,6 +24,7 @@ CASES = [
     (fc.feed_completeness, fc.FEED_COMPLETENESS_SQL),
     (fc.quarantine_unmergeable_rows, fc.QUARANTINE_UNMERGEABLE_ROWS_SQL),
     (fc.coerce_measures, fc.COERCE_MEASURES_SQL),
+    (fc.province_completeness, fc.PROVINCE_COMPLETENESS_SQL),
 ]
 
 

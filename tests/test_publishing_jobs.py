@@ -16,6 +16,7 @@ CASES = [
     (pl.upsert_merged_by_key, pl.UPSERT_MERGED_BY_KEY_SQL),
     (pl.changed_rows_since_publish, pl.CHANGED_ROWS_SINCE_PUBLISH_SQL),
     (pl.stale_label_rows, pl.STALE_LABEL_ROWS_SQL),
+    (pl.refetch_fanout_share, pl.REFETCH_FANOUT_SHARE_SQL),
 ]
 
 
