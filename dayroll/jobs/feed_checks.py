@@ -104,6 +104,11 @@ def province_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per.withColumn("complete_share", F.col("n_complete") / F.col("n_areas"))
 
 
+def area_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per area, runs of consecutive days of the calendar without any list, to find outages."""
+    return quality.coverage_gaps(feed(spark, sf_dir), table(spark, sf_dir, "areas"), CALENDAR_START, CALENDAR_END)
+
+
 QUARANTINE_COLUMNS = ["request_id", "load_dt", "areaCd", "rnum", "movieCd", "multiMovieYn", "repNationCd"]
 
 
@@ -253,3 +258,13 @@ PROVINCE_COMPLETENESS_SQL = (
     f"COUNT(*) FILTER (WHERE c.complete) * 1.0 / COUNT(*) AS complete_share "
     f"FROM ({FEED_COMPLETENESS_SQL}) c JOIN areas a ON c.areaCd = a.areaCd GROUP BY 1, 2"
 )
+
+AREA_COVERAGE_GAPS_SQL = (
+    "WITH cal AS (SELECT a.areaCd, CAST(d AS DATE) AS day FROM areas a, "
+    "generate_series(DATE '2024-03-04', DATE '2024-04-14', INTERVAL 1 DAY) t(d)), "
+    "seen AS (SELECT DISTINCT areaCd, CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS DATE) AS day "
+    "FROM boxoffice_feed), "
+    "e AS (SELECT * FROM cal WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.areaCd = cal.areaCd AND s.day = cal.day)), "
+    "r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY areaCd ORDER BY day) AS INTEGER) AS run FROM e) "
+    "SELECT areaCd, MIN(day) AS gap_start, MAX(day) AS gap_end, COUNT(*) AS n_days FROM r GROUP BY areaCd, run"
+)

@@ -387,3 +387,27 @@ def feed_completeness(feed: DataFrame, areas: DataFrame, start: int, end: int) -
     return out.withColumn(
         "complete", F.col("has_y") & F.col("has_n") & F.col("has_k") & F.col("has_f")
     ).select("areaCd", "load_dt", "has_y", "has_n", "has_k", "has_f", "complete", "n_rows")
+
+
+def coverage_gaps(feed: DataFrame, areas: DataFrame, start: int, end: int) -> DataFrame:
+    """Per area, each run of consecutive calendar days in ``start..end`` without any feed row.
+
+    Gaps and islands: days without rows are numbered within their area, and
+    a day's number minus its calendar position is constant along a run.  The
+    window is per area over at most the calendar's days.
+    """
+    from pyspark.sql import Window
+
+    days = F.sequence(key_to_date(F.lit(start)), key_to_date(F.lit(end)))
+    calendar = areas.select("areaCd", F.explode(days).alias("day"))
+    seen = (
+        feed.where(F.col("load_dt").between(start, end))
+        .select("areaCd", key_to_date(F.col("load_dt")).alias("day"))
+        .distinct()
+    )
+    empty = calendar.join(seen, ["areaCd", "day"], "left_anti")
+    w = Window.partitionBy("areaCd").orderBy("day")
+    runs = empty.withColumn("_run", F.date_sub(F.col("day"), F.row_number().over(w).cast("int")))
+    return runs.groupBy("areaCd", "_run").agg(
+        F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).alias("n_days")
+    ).drop("_run")

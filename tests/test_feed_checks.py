@@ -25,6 +25,7 @@ CASES = [
     (fc.quarantine_unmergeable_rows, fc.QUARANTINE_UNMERGEABLE_ROWS_SQL),
     (fc.coerce_measures, fc.COERCE_MEASURES_SQL),
     (fc.province_completeness, fc.PROVINCE_COMPLETENESS_SQL),
+    (fc.area_coverage_gaps, fc.AREA_COVERAGE_GAPS_SQL),
 ]
 
 
@@ -63,3 +64,18 @@ def test_batched_pair_counts_match_brute_force():
     batches = [data.iloc[i:i + 37] for i in range(0, len(data), 37)]  # cut deliveries across batches
     got = pd.concat(list(_count_partition(iter(batches))))
     assert dict(zip(got.request_id, got.n_pairs)) == {k: v for k, v in expected.items() if k != 3}
+
+
+def test_coverage_gaps_group_consecutive_days(spark):
+    import datetime as dt
+
+    from dayroll.operators.quality import coverage_gaps
+    from tests.feedmaker import feed_df, row
+
+    feed = feed_df(spark, [row(1, 20240301, "A", "m1", multi="N"), row(2, 20240302, "A", "m1", multi="N"),
+                           row(3, 20240305, "A", "m1", multi="N")])
+    areas = spark.createDataFrame([("A",), ("B",)], "areaCd string")
+    got = {(r.areaCd, r.gap_start, r.gap_end, r.n_days) for r in coverage_gaps(feed, areas, 20240301, 20240306).collect()}
+    d = dt.date
+    assert got == {("A", d(2024, 3, 3), d(2024, 3, 4), 2), ("A", d(2024, 3, 6), d(2024, 3, 6), 1),
+                   ("B", d(2024, 3, 1), d(2024, 3, 6), 6)}
