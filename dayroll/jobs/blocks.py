@@ -180,6 +180,6 @@ SUM_MEASURES_SQL = (
     + f" FROM ({MERGED_ROWS_SQL}) GROUP BY ALL"
 )
 DAY_KEY_SQL = (
-    "SELECT CAST(strftime(CAST(fetched_at AS TIMESTAMP), '%Y%m%d') AS INTEGER) AS day_key, COUNT(*) AS n_rows "
+    "SELECT CAST(strftime((fetched_at AT TIME ZONE 'UTC'), '%Y%m%d') AS INTEGER) AS day_key, COUNT(*) AS n_rows "
     "FROM boxoffice_feed GROUP BY 1"
 )

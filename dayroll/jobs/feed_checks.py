@@ -138,13 +138,13 @@ DAYS_TOUCHED_SINCE_SQL = (
 _DAY_START = "CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS TIMESTAMP)"
 LATE_ARRIVALS_BY_DAY_SQL = (
     "SELECT load_dt, COUNT(*) AS n_rows, "
-    f"COUNT(*) FILTER (WHERE CAST(fetched_at AS TIMESTAMP) >= {_DAY_START} + INTERVAL 2 DAY) AS n_late, "
-    f"MAX(epoch_us(CAST(fetched_at AS TIMESTAMP)) - epoch_us({_DAY_START})) / 3600000000.0 AS max_delay_hours "
+    f"COUNT(*) FILTER (WHERE (fetched_at AT TIME ZONE 'UTC') >= {_DAY_START} + INTERVAL 2 DAY) AS n_late, "
+    f"MAX(epoch_us((fetched_at AT TIME ZONE 'UTC')) - epoch_us({_DAY_START})) / 3600000000.0 AS max_delay_hours "
     "FROM boxoffice_feed GROUP BY load_dt"
 )
 
 ARRIVALS_BY_DAY_KEY_SQL = (
-    "SELECT CAST(strftime(CAST(fetched_at AS TIMESTAMP), '%Y%m%d') AS INTEGER) AS day_key, "
+    "SELECT CAST(strftime((fetched_at AT TIME ZONE 'UTC'), '%Y%m%d') AS INTEGER) AS day_key, "
     "COUNT(*) AS n_rows, COUNT(DISTINCT load_dt) AS n_load_days FROM boxoffice_feed GROUP BY 1"
 )
 

@@ -72,13 +72,13 @@ INCREMENTAL_REFRESH_STREAM_SQL = SUMMARY_BY_NATION_SQL
 STREAM_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM boxoffice_feed"
 _DEADLINE = "CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS TIMESTAMP) + INTERVAL 2 DAY"
 STREAM_LATE_ROWS_SQL = (
-    f"SELECT load_dt, COUNT(*) FILTER (WHERE CAST(fetched_at AS TIMESTAMP) < {_DEADLINE}) AS n_accepted, "
-    f"COUNT(*) FILTER (WHERE CAST(fetched_at AS TIMESTAMP) >= {_DEADLINE}) AS n_late, "
-    f"CAST(SUM({parsed('audiCnt')}) FILTER (WHERE CAST(fetched_at AS TIMESTAMP) < {_DEADLINE}) AS DOUBLE) AS sum_audiCnt "
+    f"SELECT load_dt, COUNT(*) FILTER (WHERE (fetched_at AT TIME ZONE 'UTC') < {_DEADLINE}) AS n_accepted, "
+    f"COUNT(*) FILTER (WHERE (fetched_at AT TIME ZONE 'UTC') >= {_DEADLINE}) AS n_late, "
+    f"CAST(SUM({parsed('audiCnt')}) FILTER (WHERE (fetched_at AT TIME ZONE 'UTC') < {_DEADLINE}) AS DOUBLE) AS sum_audiCnt "
     "FROM boxoffice_feed GROUP BY load_dt"
 )
 STREAM_HOURLY_ARRIVALS_SQL = (
-    "SELECT date_trunc('hour', CAST(fetched_at AS TIMESTAMP)) AS window_start, COUNT(*) AS n_rows, "
+    "SELECT date_trunc('hour', (fetched_at AT TIME ZONE 'UTC')) AS window_start, COUNT(*) AS n_rows, "
     "COUNT(DISTINCT request_id) AS n_requests, COUNT(DISTINCT areaCd) AS n_areas FROM boxoffice_feed GROUP BY 1"
 )
 STREAM_REQUEST_MONITOR_SQL = (
