@@ -145,9 +145,15 @@ def fit_forecaster(frame: DataFrame, reg: float = 0.01):
     return assembler, model.fit(train)
 
 
+_FORECAST_SCHEMA = "movieCd string, last_day int, forecast_day int, forecast_audience double"
+_CLUSTER_SCHEMA = "movieCd string, cluster int, n_days bigint, peak_offset int"
+
+
 def next_day_forecast(feed: DataFrame, movie_info: DataFrame) -> DataFrame:
     """Each movie's predicted national audience on the day after its last day with a value."""
     frame = forecast_frame(feed, movie_info)
+    if frame.where(F.col("target").isNotNull()).isEmpty():
+        return frame.sparkSession.createDataFrame([], _FORECAST_SCHEMA)
     assembler, model = fit_forecaster(frame)
     last = Window.partitionBy("movieCd")
     latest = frame.withColumn("_last", F.max("load_dt").over(last)).where(F.col("load_dt") == F.col("_last"))
@@ -191,5 +197,7 @@ def trajectory_clusters(feed: DataFrame, k: int = 4, horizon: int = 14, min_days
     # per-movie vectors in the shared checkpoint folder instead of re-reading the feed.
     checkpoint_dir(feed.sparkSession)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(data).checkpoint(eager=True)
+    if vec.isEmpty():
+        return feed.sparkSession.createDataFrame([], _CLUSTER_SCHEMA)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
     return model.transform(vec).select("movieCd", F.col("cluster").cast("int"), "n_days", "peak_offset")

@@ -59,12 +59,12 @@ class Layout:
 
 
 def read_staged(spark: SparkSession, layout: Layout) -> DataFrame:
-    return scan_partitioned(spark, layout.staged, FEED_SCHEMA)
+    return scan_partitioned(spark, layout.staged, FEED_SCHEMA, missing_ok=True)
 
 
 def read_merged_table(spark: SparkSession, path: str) -> DataFrame:
-    """A merged table laid out by day and both labels, columns in published order."""
-    return scan_partitioned(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS))
+    """A merged table laid out by day and both labels, columns in published order (empty if never written)."""
+    return scan_partitioned(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS), missing_ok=True)
 
 
 def read_merged(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -72,7 +72,7 @@ def read_merged(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, layout: Layout, dimension: str) -> DataFrame:
-    return scan_partitioned(spark, layout.summary(dimension), summary_schema(dimension))
+    return scan_partitioned(spark, layout.summary(dimension), summary_schema(dimension), missing_ok=True)
 
 
 def with_day(df: DataFrame, day: int, columns: list[str]) -> DataFrame:

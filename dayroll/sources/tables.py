@@ -7,6 +7,7 @@ columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,21 +34,33 @@ def scan_day(spark: SparkSession, root: str, day: int | str, schema: T.StructTyp
     return reader.parquet(f"{root.rstrip('/')}/load_dt={day}")
 
 
-def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
+def scan_partitioned(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    columns: list[str] | None = None,
+    missing_ok: bool = False,
+) -> DataFrame:
     """Read a partitioned table, recovering partition columns from directory names.
 
     ``schema`` must include the partition columns, so that an all-NULL or
     empty-string partition comes back as a typed NULL.  Columns are returned
     in ``columns`` order (default: schema order), not Spark's
-    partition-columns-last order.
+    partition-columns-last order.  With ``missing_ok`` a table that was never
+    written (no folder) reads as zero rows of ``schema``.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("basePath", path)
-        .option("recursiveFileLookup", "false")
-        .parquet(path)
-    )
     order = columns or [f.name for f in schema.fields]
+    try:
+        df = (
+            spark.read.schema(schema)
+            .option("basePath", path)
+            .option("recursiveFileLookup", "false")
+            .parquet(path)
+        )
+    except AnalysisException as exc:
+        if missing_ok and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema).select(*order)
+        raise
     return df.select(*order)
 
 

@@ -174,7 +174,7 @@ def latest_lists(
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)
-    return scan_partitioned(spark, table, FEED_SCHEMA)
+    return scan_partitioned(spark, table, FEED_SCHEMA, missing_ok=True)
 
 
 def distinct_rows(
@@ -206,6 +206,22 @@ def distinct_rows(
     return spark.read.schema(FEED_SCHEMA).parquet(table).select(*[f.name for f in FEED_SCHEMA.fields])
 
 
+_TALLY_SCHEMA = T.StructType([
+    T.StructField("load_dt", T.IntegerType()),
+    T.StructField("n_accepted", T.LongType()),
+    T.StructField("n_late", T.LongType()),
+    T.StructField("sum_audiCnt", T.DecimalType(38, SUM_TYPE.scale)),
+    T.StructField("batch_id", T.LongType()),
+])
+_GRAIN_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("areaCd", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def _batch_partitioned(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output under ``batch_id=<id>``, replacing an earlier attempt of it."""
     (
@@ -246,7 +262,7 @@ def late_rows(
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, tally)
-    tallies = spark.read.parquet(f"{root}/tallies")
+    tallies = scan_partitioned(spark, f"{root}/tallies", _TALLY_SCHEMA, missing_ok=True)
     return tallies.groupBy("load_dt").agg(
         F.sum("n_accepted").alias("n_accepted"),
         F.sum("n_late").alias("n_late"),
@@ -276,7 +292,7 @@ def hourly_arrivals(
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, tally)
-    grains = spark.read.parquet(f"{root}/grains")
+    grains = scan_partitioned(spark, f"{root}/grains", _GRAIN_SCHEMA, missing_ok=True)
     return grains.groupBy("window_start").agg(
         F.sum("n").alias("n_rows"),
         F.countDistinct("request_id").alias("n_requests"),
