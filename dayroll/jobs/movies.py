@@ -132,6 +132,11 @@ def merged_with_movie_info(spark: SparkSession, sf_dir: str) -> DataFrame:
     return master.enrich_merged(merge_feeds(feed(spark, sf_dir)), table(spark, sf_dir, "movie_info"))
 
 
+def label_drift_by_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a movie's feed labels changed from its previous listed day."""
+    return master.label_drift(feed(spark, sf_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _DAY = "CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS DATE)"
@@ -289,3 +294,13 @@ MERGED_WITH_MOVIE_INFO_SQL = (
     f"SELECT g.*, m.movieNmEn, m.genres, m.nations, m.multiMovieYn AS master_multi, m.repNationCd AS master_nation "
     f"FROM ({MERGED_ROWS_SQL}) g LEFT JOIN {_MASTER} m ON trim(g.movieCd) = m.code"
 )
+
+LABEL_DRIFT_BY_MOVIE_SQL = (
+    "WITH r AS (SELECT trim(movieCd) AS movieCd, load_dt, 'multi' AS kind, multiMovieYn AS label FROM boxoffice_feed "
+    "UNION ALL SELECT trim(movieCd), load_dt, 'nation', repNationCd FROM boxoffice_feed), "
+    "d AS (SELECT movieCd, kind, load_dt, list_sort(list(DISTINCT label)) AS labels FROM r "
+    "WHERE movieCd <> '' AND label IS NOT NULL GROUP BY ALL), "
+    "w AS (SELECT movieCd, kind, load_dt, lag(load_dt) OVER (PARTITION BY movieCd, kind ORDER BY load_dt) AS prev_day, "
+    "lag(labels) OVER (PARTITION BY movieCd, kind ORDER BY load_dt) AS prev_labels, labels FROM d) "
+    "SELECT * FROM w WHERE prev_labels IS NOT NULL AND prev_labels <> labels"
+)

@@ -130,3 +130,26 @@ def nation_share(feed: DataFrame, movie_info: DataFrame, unknown: str = "unknown
         "load_dt", "repNationCd", F.col("sales").cast("double").alias("sales"),
         F.when(day_total != 0, F.col("sales").cast("double") / day_total.cast("double")).alias("share"),
     )
+
+
+def label_drift(feed: DataFrame) -> DataFrame:
+    """Per movie and label kind, the days whose set of feed labels differs from the previous listed day.
+
+    A day's labels are the distinct non-NULL values of that kind in the
+    movie's feed rows, sorted (a handful at most, as labels come from a
+    small domain); the comparison looks back one listed day per movie.
+    """
+    kinds = F.array(
+        F.struct(F.lit("multi").alias("kind"), F.col("multiMovieYn").alias("label")),
+        F.struct(F.lit("nation").alias("kind"), F.col("repNationCd").alias("label")),
+    )
+    rows = feed.select(trimmed_code().alias("movieCd"), "load_dt", F.inline(kinds)).where(
+        F.col("movieCd").isNotNull() & F.col("label").isNotNull()
+    )
+    daily = rows.groupBy("movieCd", "kind", "load_dt").agg(F.array_sort(F.collect_set("label")).alias("labels"))
+    w = Window.partitionBy("movieCd", "kind").orderBy("load_dt")
+    with_prev = daily.select(
+        "movieCd", "kind", "load_dt", F.lag("load_dt").over(w).alias("prev_day"),
+        F.lag("labels").over(w).alias("prev_labels"), "labels",
+    )
+    return with_prev.where(F.col("prev_labels").isNotNull() & (F.col("prev_labels") != F.col("labels")))

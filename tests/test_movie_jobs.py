@@ -24,6 +24,7 @@ CASES = [
     (mv.orphan_movie_codes, mv.ORPHAN_MOVIE_CODES_SQL),
     (mv.label_conflicts, mv.LABEL_CONFLICTS_SQL),
     (mv.merged_with_movie_info, mv.MERGED_WITH_MOVIE_INFO_SQL),
+    (mv.label_drift_by_movie, mv.LABEL_DRIFT_BY_MOVIE_SQL),
 ]
 
 
