@@ -137,6 +137,11 @@ def label_drift_by_movie(spark: SparkSession, sf_dir: str) -> DataFrame:
     return master.label_drift(feed(spark, sf_dir))
 
 
+def area_share_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per area and week, each movie's share of the area's sales and its change from the week before."""
+    return analytics.weekly_share_shift(feed(spark, sf_dir), "salesAmt")
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _DAY = "CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS DATE)"
@@ -304,3 +309,14 @@ LABEL_DRIFT_BY_MOVIE_SQL = (
     "lag(labels) OVER (PARTITION BY movieCd, kind ORDER BY load_dt) AS prev_labels, labels FROM d) "
     "SELECT * FROM w WHERE prev_labels IS NOT NULL AND prev_labels <> labels"
 )
+
+AREA_SHARE_SHIFT_SQL = (
+    f"WITH w AS (SELECT areaCd, CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, movieCd, SUM(v) AS sales "
+    f"FROM ({_SALES_DAYS}) WHERE v IS NOT NULL GROUP BY 1, 2, 3), "
+    "s AS (SELECT *, SUM(sales) OVER (PARTITION BY areaCd, week_start) AS total FROM w), "
+    "sh AS (SELECT areaCd, week_start, movieCd, CAST(sales AS DOUBLE) AS sales, "
+    "CAST(sales AS DOUBLE) / CAST(total AS DOUBLE) AS share FROM s WHERE total > 0) "
+    "SELECT areaCd, week_start, movieCd, sales, share, "
+    "CASE WHEN lag(week_start) OVER (PARTITION BY areaCd, movieCd ORDER BY week_start) = week_start - INTERVAL 7 DAY "
+    "THEN share - lag(share) OVER (PARTITION BY areaCd, movieCd ORDER BY week_start) END AS share_change FROM sh"
+)

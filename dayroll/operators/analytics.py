@@ -226,3 +226,33 @@ def rank_volatility(snapshot: DataFrame) -> DataFrame:
         )
         .where(F.col("n_days") >= 2)
     )
+
+
+def weekly_share_shift(feed: DataFrame, measure: str = "salesAmt") -> DataFrame:
+    """Per area, calendar week and movie: share of the area's weekly total and change from the week before.
+
+    Weekly sums come from movie-day values; the share divides by the
+    area-week total (a window over one area-week's movies), and the change
+    looks back one calendar week for the same area and movie (NULL when the
+    movie had no value that week).  Only area-weeks with a positive total appear.
+    """
+    days = movie_day_values(feed, [measure], dtype=SUM_TYPE).where(F.col(measure).isNotNull())
+    weekly = days.groupBy("areaCd", week_start(F.col("load_dt")).alias("week_start"), "movieCd").agg(
+        F.sum(measure).alias("sales")
+    )
+    area_week = Window.partitionBy("areaCd", "week_start")
+    total = F.sum("sales").over(area_week)
+    shares = weekly.select(
+        "areaCd", "week_start", "movieCd", "sales", total.alias("_total"),
+    ).where(F.col("_total") > 0).select(
+        "areaCd", "week_start", "movieCd",
+        _dbl(F.col("sales")).alias("sales"),
+        (_dbl(F.col("sales")) / _dbl(F.col("_total"))).alias("share"),
+    )
+    by_movie = Window.partitionBy("areaCd", "movieCd").orderBy("week_start")
+    prev_week = F.lag("week_start").over(by_movie)
+    prev_share = F.lag("share").over(by_movie)
+    return shares.select(
+        "areaCd", "week_start", "movieCd", "sales", "share",
+        F.when(prev_week == F.date_sub(F.col("week_start"), 7), F.col("share") - prev_share).alias("share_change"),
+    )

@@ -25,6 +25,7 @@ CASES = [
     (mv.label_conflicts, mv.LABEL_CONFLICTS_SQL),
     (mv.merged_with_movie_info, mv.MERGED_WITH_MOVIE_INFO_SQL),
     (mv.label_drift_by_movie, mv.LABEL_DRIFT_BY_MOVIE_SQL),
+    (mv.area_share_shift, mv.AREA_SHARE_SHIFT_SQL),
 ]
 
 
