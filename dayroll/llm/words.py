@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Spark SQL form of one blank: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANK = r"[\x20\x09-\x0D]"
@@ -134,3 +136,14 @@ def hash_word(word: bytes) -> int:
         value = (value + (byte or 255) * power) & (1 << 64) - 1
         power = power * int(_BASE) & (1 << 64) - 1
     return int(mix(np.array([(value + len(word)) & (1 << 64) - 1], np.uint64))[0])
+
+
+def word_array(text: Column) -> Column:
+    """Spark column: the words of ``text`` as an array (null: none)."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK + "+"))
+
+
+def count_chars(text: Column, chars: str) -> Column:
+    """Spark column: how many characters of ``text`` are among ``chars``."""
+    return F.char_length(text) - F.char_length(F.translate(text, chars, ""))
