@@ -58,7 +58,7 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         if not batch.num_rows:
             continue
-        offsets = _buffer(batch.column(column))[1]
+        offsets = byte_buffer(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[at] + _SLICE_BYTES, side="right")) - 1
@@ -76,7 +76,8 @@ def replaced(batch: pa.RecordBatch, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def byte_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts (null: none), and where each text begins, with the end of the last."""
     texts = column.cast(pa.large_binary()) if not pa.types.is_large_binary(column.type) else column
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -110,7 +111,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def split_words(column: pa.Array, table: np.ndarray) -> Words:
     """Find the words of every text (null: none) and hash them to 64 bits."""
-    data, offsets = _buffer(column)
+    data, offsets = byte_buffer(column)
     mapped = table[data]
     inside = mapped != 0
     opens, closes = inside.copy(), inside.copy()
