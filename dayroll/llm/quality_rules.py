@@ -89,8 +89,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
         )
 
     joined = groups.join(merged("lang", "lang"), F.col("lang").eqNullSafe(F.col("lang_lang")))
-    everything = merged("all").withColumn("all", F.lit(True))
-    joined = joined.withColumn("all2", F.lit(True)).join(everything, F.col("all2") == F.col("all"))
+    nothing = F.lit(0)
+    joined = joined.join(merged("all"), F.least("n", nothing) == F.least("all_n", nothing))  # the one row, by equal zeros
 
     def quantile(name: str, share: float) -> Column:
         best = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{name}"))
