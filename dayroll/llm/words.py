@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BLANK = r"[\x20\x09-\x0D]"
 BLANKS = " \t\n\x0b\x0c\r"
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -54,7 +54,7 @@ class Words:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each take a few megabytes, or are a single text."""
+    """Cut batches so that the texts of each take half a megabyte at most, or are a single text."""
     for batch in batches:
         if not batch.num_rows:
             continue
