@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayroll.llm.files import create, open_file
-from dayroll.llm.storage import table
+from dayroll.llm.storage import map_batches, table
 from dayroll.llm.words import sliced
 from dayroll.session import run_root
 
@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
             yield pa.RecordBatch.from_pydict({"file": [name], "records": [records]})
 
     resolved = resolve_revisits(pages.select("page_id", "url", "html"), min_bytes)
-    resolved.mapInArrow(write, "file string, records bigint").write.parquet(f"{folder}/files")
+    map_batches(resolved, write, "file string, records bigint").write.parquet(f"{folder}/files")
 
 
 def _read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -138,8 +138,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ])
     files = spark.read.parquet(f"{folder}/files").select("file")
-    return files.repartition(F.col("file")).mapInArrow(
-        read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
+    return map_batches(
+        files.repartition(F.col("file")), read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
         "payload_bytes bigint, payload binary",
     )
 

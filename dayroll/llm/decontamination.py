@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayroll.llm.storage import table
+from dayroll.llm.storage import map_batches, table
 from dayroll.llm.words import ALNUM, Words, hash_word, replaced, sliced, split_words
 
 WINDOW = 10
@@ -231,7 +231,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                     ids[text] = sorted(named.union(ids[text]))
                 yield replaced(batch, _n_words=np.diff(words.first), _spans=spans, _items=ids)
 
-        docs = docs.mapInArrow(scan, schema)
+        docs = map_batches(docs, scan, schema)
     return docs
 
 
@@ -278,7 +278,7 @@ def remove_contamination(
                         columns[name][text] = value(new)
             yield replaced(batch, **columns).select(names)
 
-    return found.where(hit <= max_coverage * F.col("_n_words")).mapInArrow(cut, docs.schema)
+    return map_batches(found.where(hit <= max_coverage * F.col("_n_words")), cut, docs.schema)
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

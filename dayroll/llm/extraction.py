@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayroll.llm.storage import table
+from dayroll.llm.storage import map_batches, table
 from dayroll.llm.words import replaced, sliced
 
 #: Frequent function words of English, German, French and Spanish.
@@ -205,7 +205,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield replaced(batch, text=[main_text(html) for html in batch.column("html").to_pylist()])
 
     pages = pages.withColumn("text", F.lit(None).cast("string"))
-    return pages.mapInArrow(extract, pages.schema)
+    return map_batches(pages, extract, pages.schema)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayroll.llm.storage import stored, table
+from dayroll.llm.storage import map_batches, stored, table
 from dayroll.llm.words import SPACED, count_chars, replaced, sliced, split_words, word_array
 
 #: For each heuristic: what it looks at, up to where (or from where, if the
@@ -147,7 +147,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], names=["bins", "good"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``sample`` rows at most
-    rows = texts.select("text", "good").mapInArrow(count, "bins binary, good double").collect()
+    rows = map_batches(texts.select("text", "good"), count, "bins binary, good double").collect()
     rows.sort(key=lambda r: bytes(r["bins"]))
     return fit([np.frombuffer(r["bins"], np.float16) for r in rows], np.array([r["good"] for r in rows]))
 
@@ -165,7 +165,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray, offset: float) -> DataFram
                 scores += np.where(rows.any(axis=1), rows @ weights + offset, np.nan).tolist()
             yield replaced(batch, score=[None if x != x else x for x in scores])
 
-    return docs.mapInArrow(score, T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema]))
+    return map_batches(docs, score, T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema]))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayroll.llm.components import components
-from dayroll.llm.storage import stored, table
+from dayroll.llm.storage import map_batches, stored, table
 from dayroll.llm.words import SPACED, mix, sliced, split_words
 
 SHINGLE = 5
@@ -94,7 +94,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "n_shingles", "set_key", "bands"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>")
+    return map_batches(docs.select("doc_id", "text"), sign, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             )
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
-    return chosen.mapInArrow(read, "doc_id bigint, shingles array<bigint>")
+    return map_batches(chosen, read, "doc_id bigint, shingles array<bigint>")
 
 
 def _linked(edges: DataFrame, sets: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayroll.llm.files import create, open_file
-from dayroll.llm.storage import table
+from dayroll.llm.storage import map_batches, table
 from dayroll.llm.words import sliced
 from dayroll.session import run_root
 
@@ -131,7 +131,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
             file.close()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = ordered.mapInArrow(write, "doc_id bigint, part int, file string, offset bigint, length bigint, n_tokens bigint")
+    index = map_batches(ordered, write, "doc_id bigint, part int, file string, offset bigint, length bigint, n_tokens bigint")
     index.write.parquet(f"{folder}/index")
 
 
@@ -161,7 +161,7 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                     yield _records(rows)
 
-    return parts.repartition(F.col("file")).mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return map_batches(parts.repartition(F.col("file")), read, "doc_id bigint, start bigint, ids binary")
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:
