@@ -91,11 +91,16 @@ def feed_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _span(rows: DataFrame) -> tuple[int, int]:
+    """First and last target day of the feed (an empty feed has the usual calendar)."""
+    first, last = rows.agg(F.min("load_dt"), F.max("load_dt")).first()
+    return first or CALENDAR_START, last or CALENDAR_END
+
+
 def province_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per province and day of the calendar: areas, areas with all four lists, and their share."""
-    flags = quality.feed_completeness(
-        feed(spark, sf_dir), table(spark, sf_dir, "areas"), CALENDAR_START, CALENDAR_END
-    )
+    """Per province and day of the feed's span: areas, areas with all four lists, and their share."""
+    rows = feed(spark, sf_dir)
+    flags = quality.feed_completeness(rows, table(spark, sf_dir, "areas"), *_span(rows))
     provinces = table(spark, sf_dir, "areas").select("areaCd", "upperCd")
     per = flags.join(provinces, "areaCd").groupBy("upperCd", "load_dt").agg(
         F.count(F.lit(1)).alias("n_areas"),
@@ -105,8 +110,9 @@ def province_completeness(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def area_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per area, runs of consecutive days of the calendar without any list, to find outages."""
-    return quality.coverage_gaps(feed(spark, sf_dir), table(spark, sf_dir, "areas"), CALENDAR_START, CALENDAR_END)
+    """Per area, runs of consecutive days of the feed's span without any list, to find outages."""
+    rows = feed(spark, sf_dir)
+    return quality.coverage_gaps(rows, table(spark, sf_dir, "areas"), *_span(rows))
 
 
 QUARANTINE_COLUMNS = ["request_id", "load_dt", "areaCd", "rnum", "movieCd", "multiMovieYn", "repNationCd"]

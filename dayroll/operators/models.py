@@ -45,9 +45,9 @@ def decay_fit(feed: DataFrame, min_days: int = 3) -> DataFrame:
     units), half_life_days (NULL unless decaying), initial_audience (fitted
     audience on opening day) and r2.  Days before opening and days with no
     positive audience are not used; movies with fewer than ``min_days`` such
-    days, or all on one day of age, get no fit.
+    days, or all on one day of age, are listed without a fit (NULL).
     """
-    nat = national(feed, "audiCnt").join(opening_days(feed), "movieCd")
+    nat = national(feed, "audiCnt").join(opening_days(feed), "movieCd", "left")
     x = _age(F.col("load_dt"), F.col("open_date")).cast("double")
     y = F.log(F.col("value").cast("double"))
     pts = nat.where(F.col("open_date").isNotNull() & (F.col("value") > 0)).select(
@@ -64,13 +64,14 @@ def decay_fit(feed: DataFrame, min_days: int = 3) -> DataFrame:
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    slope = cxy / vx
+    slope = F.try_divide(cxy, vx)
     intercept = (F.col("sy") - slope * F.col("sx")) / n
-    fitted = s.where((F.col("n_days") >= min_days) & (vx > 0)).select(
-        "movieCd", "open_date", "n_days",
-        (-slope).alias("decay_rate"),
-        F.exp(intercept).alias("initial_audience"),
-        F.when(vy > 0, cxy * cxy / (vx * vy)).otherwise(F.lit(1.0)).alias("r2"),
+    fits = (F.col("n_days") >= min_days) & (vx > 0)
+    fitted = nat.select("movieCd", "open_date").distinct().join(s.drop("open_date"), "movieCd", "left").select(
+        "movieCd", "open_date", F.coalesce("n_days", F.lit(0)).alias("n_days"),
+        F.when(fits, -slope).alias("decay_rate"),
+        F.when(fits, F.exp(intercept)).alias("initial_audience"),
+        F.when(fits & (vy > 0), F.try_divide(cxy * cxy, vx * vy)).when(fits, F.lit(1.0)).alias("r2"),
     )
     return fitted.select(
         "movieCd", "open_date", "n_days", "decay_rate",
@@ -166,12 +167,13 @@ def next_day_forecast(feed: DataFrame, movie_info: DataFrame) -> DataFrame:
     )
 
 
-def trajectory_clusters(feed: DataFrame, k: int = 4, horizon: int = 14, min_days: int = 3, seed: int = 7) -> DataFrame:
-    """Clusters of movies by the shape of their first ``horizon`` days of national audience.
+def trajectory_clusters(feed: DataFrame, k: int = 4, points: int = 14, seed: int = 7) -> DataFrame:
+    """Clusters of all movies by the shape of their whole run of national audience.
 
-    Day 0 is a movie's first day with a value; each curve is divided by its
+    A run goes from a movie's first day with a value to its last.  Each curve
+    is stretched or averaged onto ``points`` positions and divided by its
     peak, days without a value count 0, and k-means groups the curves.
-    Columns: movieCd, cluster, n_days, peak_offset (day of the peak).
+    Columns: movieCd, cluster, n_days, peak_offset (day of the peak, from 0).
     """
     nat = national(feed, "audiCnt")
     day_no = F.unix_date(key_to_date(F.col("load_dt")))
@@ -179,20 +181,29 @@ def trajectory_clusters(feed: DataFrame, k: int = 4, horizon: int = 14, min_days
     pts = nat.select(
         "movieCd", F.col("value").cast("double").alias("v"),
         (day_no - F.min(day_no).over(w)).alias("offset"),
+        (F.max(day_no).over(w) - F.min(day_no).over(w) + 1).alias("run"),
         F.max(F.col("value").cast("double")).over(w).alias("_peak"),
-    ).where((F.col("offset") < horizon) & (F.col("_peak") > 0))
+    )
+    # a day of a short run fills several positions; several days of a long one share a position
+    start = F.col("offset") * points / F.col("run")
+    end = (F.col("offset") + 1) * points / F.col("run")
+    positions = F.when(F.col("run") <= points, F.sequence(F.ceil(start).cast("int"), (F.ceil(end) - 1).cast("int"))).otherwise(
+        F.array(F.floor(start).cast("int"))
+    )
+    share = F.coalesce(F.try_divide("v", "_peak"), F.lit(0.0)) / F.greatest(F.lit(1.0), F.col("run") / points)
     curves = (
-        pts.groupBy("movieCd")
-        .pivot("offset", list(range(horizon)))
-        .agg(F.first(F.col("v") / F.col("_peak")))
+        pts.select("movieCd", share.alias("share"), F.explode(positions).alias("position"))
+        .groupBy("movieCd")
+        .pivot("position", list(range(points)))
+        .agg(F.sum("share"))
         .na.fill(0.0)
     )
     counts = pts.groupBy("movieCd").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.max_by("offset", "v").alias("peak_offset"),
     )
-    data = curves.join(counts, "movieCd").where(F.col("n_days") >= min_days)
-    cols = [str(i) for i in range(horizon)]
+    data = curves.join(counts, "movieCd")
+    cols = [str(i) for i in range(points)]
     # k-means passes over its input once per iteration: materialise the small
     # per-movie vectors in the shared checkpoint folder instead of re-reading the feed.
     checkpoint_dir(feed.sparkSession)

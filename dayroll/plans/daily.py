@@ -9,9 +9,10 @@ Safety rules, in the order the jobs apply them:
 
 1. validate the day(s) and check that every day has feed rows *before*
    touching storage; absent input must never clear a stored day;
-2. write a day's summaries last (the one-day job also empties them first),
-   so an interrupted run never leaves summaries describing merged rows that
-   are not there;
+2. compute new merged rows into a staging table before anything published
+   changes, so a merge that fails leaves the published days as they were; then
+   empty the days' summaries, replace the merged rows and write the summaries
+   last, so that summaries never describe merged rows that are not there;
 3. replace whole day directories (static overwrite), so label
    sub-directories the new data no longer has do not survive;
 4. never read from a directory while replacing it: inputs that come from the
@@ -20,7 +21,7 @@ Safety rules, in the order the jobs apply them:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from dayroll.plans.layout import (
     summary_schema,
     without,
 )
+from dayroll.session import run_root
 from dayroll.sources.sinks import append_partitioned, clear_days, overwrite_days, write_day
 from dayroll.spec import DEFAULT_SPEC, MERGED_COLUMNS, MERGED_SCHEMA, BoxOfficeSpec
 
@@ -64,6 +66,19 @@ def require_input(feed: DataFrame, days: Sequence[int]) -> None:
         raise MissingInputError(f"no feed rows for day(s) {missing}; nothing was written")
 
 
+def computed(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a staging table of their own and read them back."""
+    path = run_root(spark, "reload")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def clear_summaries(spark: SparkSession, layout: Layout, days: Iterable[int]) -> None:
+    """Empty both label summaries of ``days``."""
+    for dim in LABELS:
+        clear_days(spark, layout.summary(dim), days, without(summary_schema(dim), "load_dt"))
+
+
 # ---------------------------------------------------------------- one day
 
 
@@ -102,10 +117,9 @@ def run_day(
     """
     day = validate_day(day)
     require_input(feed, [day])
-    for dim in LABELS:
-        clear_days(spark, layout.summary(dim), [day], without(summary_schema(dim), "load_dt"))
     staged = stage_day(spark, feed, layout, day, partition_by=stage_by)
-    merged = merge_feeds(staged, spec)
+    merged = computed(spark, merge_feeds(staged, spec))
+    clear_summaries(spark, layout, [day])
     write_day(merged.drop("load_dt"), layout.merged, day, partition_by=LABELS)
     stored = read_merged(spark, layout).where(F.col("load_dt") == day)
     for dim in LABELS:
@@ -124,19 +138,24 @@ def replace_days_of(
     days: Iterable[int],
     partition_by: Sequence[str] = (),
     schema=None,
+    before: Callable[[], None] | None = None,
 ) -> None:
     """Make each named day of a table hold exactly ``rows`` of that day.
 
-    ``rows`` carries ``load_dt``.  Each day directory is emptied with a
-    static overwrite, then all days are appended in one job.  ``rows`` must
-    not be read from ``root`` itself.
+    ``rows`` carries ``load_dt`` and may be read from ``root`` itself: it is
+    computed into a staging table first, so a failure up to then changes
+    nothing.  Then ``before`` is called, each day directory is emptied with a
+    static overwrite, and all days are appended in one job.
     """
     days = sorted({int(d) for d in days})
+    rows = computed(spark, rows.where(F.col("load_dt").isin(days)))
+    if before:
+        before()
     data_schema = without(schema if schema is not None else rows.schema, "load_dt")
     for name in partition_by:
         data_schema = without(data_schema, name)
     clear_days(spark, root, days, _with_partitions(data_schema, rows, partition_by), partition_by)
-    append_partitioned(rows.where(F.col("load_dt").isin(days)), root, ("load_dt", *partition_by))
+    append_partitioned(rows, root, ("load_dt", *partition_by))
 
 
 def _with_partitions(data_schema, rows: DataFrame, partition_by: Sequence[str]):
@@ -191,7 +210,10 @@ def backfill(
     # Every day has feed rows, so one dynamic overwrite replaces each staged day.
     overwrite_days(in_range, layout.staged)
     staged = read_staged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
-    replace_days_of(spark, merge_feeds(staged, spec), layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+    replace_days_of(
+        spark, merge_feeds(staged, spec), layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA,
+        before=lambda: clear_summaries(spark, layout, days),
+    )
     replace_summaries(spark, layout, days, spec)
     return read_summary(spark, layout, LABELS[1]).where(F.col("load_dt").between(days[0], days[-1]))
 

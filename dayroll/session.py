@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +43,12 @@ def build_session(master: str | None = None, app_name: str = "dayroll", **conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Where the session does not name one (a local run or a test), a fresh
-    folder is created and set, so later checkpoints of this session land there too.
+    Where the session does not name one, a folder of the warehouse serves, as
+    all executors can reach it; it is set for later checkpoints of this session, too.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="dayroll-ckpt-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(current)
         try:
             spark.conf.set("spark.checkpoint.dir", current)

@@ -32,7 +32,7 @@ from dayroll.functions.dates import day_start
 from dayroll.functions.parsing import SUM_TYPE, parse_number
 from dayroll.operators.latest import latest_list_snapshot
 from dayroll.operators.merge import merge_feeds
-from dayroll.plans.daily import replace_days_of, replace_summaries
+from dayroll.plans.daily import clear_summaries, replace_days_of, replace_summaries
 from dayroll.plans.layout import LABELS, Layout, read_summary
 from dayroll.sources.tables import scan_partitioned
 from dayroll.spec import DEFAULT_SPEC, FEED_SCHEMA, MERGED_SCHEMA, BoxOfficeSpec
@@ -140,7 +140,10 @@ def incremental_refresh(
         session = batch.sparkSession
         rows = staged_days(session, landed, days)
         merged = merge_feeds(rows, spec)
-        replace_days_of(session, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+        replace_days_of(
+            session, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA,
+            before=lambda: clear_summaries(session, layout, days),
+        )
         replace_summaries(session, layout, days, spec)
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
@@ -184,26 +187,30 @@ def distinct_rows(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    delay: str = "1 hour",
 ) -> DataFrame:
-    """Stream feed rows into a staging table, each distinct row once.
+    """Stream feed rows into a staging table, each distinct row once, in whatever order files arrive.
 
-    Copies carry the same ``fetched_at``, so de-duplicating on (request id,
-    position) within a watermark on ``fetched_at`` catches them with state
-    bounded by ``delay``.  The file sink commits each batch exactly once.
+    Rows are told apart by request id and position.  Each micro-batch is
+    compared with the stored rows of the days it touches and written to a
+    folder of its own, which a replay of the batch replaces.
     """
+    names = [f.name for f in FEED_SCHEMA.fields]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        days = [r[0] for r in batch.select("load_dt").distinct().collect()]
+        if not days:
+            return
+        stored = scan_partitioned(session, table, _STAGED_SCHEMA, missing_ok=True)
+        earlier = stored.where(F.col("load_dt").isin(days) & (F.col("batch_id") != batch_id))
+        fresh = batch.dropDuplicates(["request_id", "rnum"]).join(
+            earlier.select("request_id", "rnum"), ["request_id", "rnum"], "left_anti"
+        )
+        fresh.select(*names).write.mode("overwrite").partitionBy("load_dt").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
-    deduped = stream.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["request_id", "rnum"])
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("load_dt")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table)
-    )
-    query.awaitTermination()
-    return spark.read.schema(FEED_SCHEMA).parquet(table).select(*[f.name for f in FEED_SCHEMA.fields])
+    run_until_caught_up(stream, checkpoint, land)
+    return scan_partitioned(spark, table, _STAGED_SCHEMA, names, missing_ok=True)
 
 
 _TALLY_SCHEMA = T.StructType([

@@ -119,3 +119,18 @@ def test_forecast_beats_persistence_on_held_out_days(spark, sf001):
         F.avg(F.abs(F.col("lag1") - F.col("target"))).alias("persist"),
     ).collect()[0]
     assert scored["model"] <= scored["persist"] * 1.05
+
+
+def test_short_and_late_runs_are_kept_whole(spark):
+    start = dt.date(2024, 3, 4)
+    curves = {  # made-up films: two days only, a peak after three weeks, and ordinary ones
+        "TWO": (start, [900, 300]),
+        "LATE": (start, [100] * 20 + [5000] + [100] * 4),
+        **{f"F{i}": (start, [1000 - 60 * d for d in range(12)]) for i in range(4)},
+    }
+    feed = spark.createDataFrame(_feed_rows(curves), FEED_SCHEMA)
+    rows = {r["movieCd"]: r for r in models.trajectory_clusters(feed, k=2).collect()}
+    assert set(rows) == set(curves)
+    assert rows["LATE"]["peak_offset"] == 20 and rows["TWO"]["n_days"] == 2
+    fits = {r["movieCd"]: r for r in models.decay_fit(feed).collect()}
+    assert set(fits) == set(curves) and fits["TWO"]["decay_rate"] is None

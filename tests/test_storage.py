@@ -163,3 +163,20 @@ def test_staging_by_labels_prunes_each_feed(spark):
     plan = left._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnull(repNationCd" in plan.split("PartitionFilters")[1]
     assert left.count() == 3  # two N rows and the row without labels
+
+
+def test_a_reload_that_fails_changes_nothing(spark, tmp_path, monkeypatch):
+    layout = Layout(str(tmp_path / "out"))
+    feed = feed_df(spark, two_feeds(20240304))
+    daily.run_day(spark, feed, layout, 20240304)
+    broken = lambda rows, spec=None: merge_feeds(rows).withColumn("movieNm", F.raise_error(F.lit("broken merge")).cast("string"))
+    monkeypatch.setattr(daily, "merge_feeds", broken)
+    for reload in (
+        lambda: daily.run_day(spark, feed, layout, 20240304),
+        lambda: daily.backfill(spark, feed, layout, 20240304, 20240304),
+        lambda: daily.replace_merged_days(spark, feed, layout.merged, [20240304]),
+    ):
+        with pytest.raises(Exception, match="broken merge"):
+            reload()
+        assert read_merged(spark, layout).count() == 2
+        assert all(read_summary(spark, layout, dim).count() == 1 for dim in ("multiMovieYn", "repNationCd"))

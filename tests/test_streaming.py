@@ -120,3 +120,14 @@ def test_monitor_and_hourly_windows_converge(spark, sf001):
         F.countDistinct("areaCd").alias("n_areas"),
     )
     assert rows_of(hourly.select(*expected_hourly.columns)) == rows_of(expected_hourly)
+
+
+def test_distinct_rows_keeps_older_rows_of_later_files(spark):
+    root = tempfile.mkdtemp(prefix="dayroll-order-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    new, old = row(9, D1, "A", "m9", multi="N", fetched=dt.datetime(2024, 3, 9)), row(3, D1, "A", "m3", multi="N")
+    for i, batch in enumerate([[new], [old, new]]):
+        land(spark, landing, batch, i)
+        out = feeds.distinct_rows(spark, landing, os.path.join(root, "staged"), os.path.join(root, "ckpt"))
+    assert sorted(r["request_id"] for r in out.collect()) == [3, 9]
