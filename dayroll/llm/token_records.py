@@ -21,6 +21,7 @@ Odd input: a null or empty text is a record with the end id alone; a null
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -37,7 +38,7 @@ from dayroll.llm.words import sliced
 from dayroll.session import run_root
 
 _HEAD = "<BBq"
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 600_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -81,6 +82,7 @@ class PieceEncoder(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.marks = {mark: self.ids(mark) for mark in ".,"}
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
@@ -88,7 +90,10 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _UnsafeCut
-        ids = self.ids(" " + piece)
+        if piece[-1] in ".," and piece[:-1].isalpha():  # letters and marks are never merged either
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            ids = self.ids(" " + piece)
         if len(piece) <= 40:
             if len(self) >= _CACHED_PIECES:
                 self.clear()
@@ -105,13 +110,19 @@ class PieceEncoder(dict):
             return self.ids(text)
 
 
+@functools.cache
+def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that later ones find most pieces known."""
+    return PieceEncoder(tokenizer_file)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode ``text`` of every row, append ``end_id`` and write the record files and their index to ``folder``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder, name, file, at = TaskContext.get().partitionId(), PieceEncoder(tokenizer_file), None, None, 0
+        part, encoder, name, file, at = TaskContext.get().partitionId(), piece_encoder(tokenizer_file), None, None, 0
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         for batch in sliced(batches):
             if file is None:
