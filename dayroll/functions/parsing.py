@@ -27,6 +27,9 @@ VALUE_TYPE = T.DecimalType(20, 2)
 # value of the feed, cast to double only after the sum.
 SUM_TYPE = T.DecimalType(28, 6)
 
+# Numbers that do not fit SUM_TYPE: over 22 digits before the point, or over 6 after it.
+LONG_NUMBER_PATTERN = r"^-?([0-9]{23,}(\.[0-9]+)?|[0-9]+\.[0-9]{7,})\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -57,6 +60,14 @@ def measure_value(df: DataFrame, name: str, dtype: T.DataType = SUM_TYPE) -> Col
     raise TypeError(f"measure {name} has unsupported type {field.simpleString()}")
 
 
+def long_measure_value(df: DataFrame, name: str) -> Column:
+    """A measure's value as double where ``SUM_TYPE`` cannot hold it exactly, else NULL."""
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        return F.when(F.col(name).try_cast(SUM_TYPE).isNull(), F.col(name).cast("double"))
+    trimmed = F.trim(F.col(name))
+    return F.when((F.length(trimmed) > 8) & trimmed.rlike(LONG_NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
 def classify_text(c: str | Column) -> Column:
     """'null', 'empty' (only spaces), 'bad' (does not parse) or 'ok'."""
     col = _col(c)

@@ -105,9 +105,7 @@ def _joined(spark: SparkSession, sf_dir: str) -> DataFrame:
 def full_outer_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day, area, code and rank from both sides of the full outer join of the two feeds."""
     cols = ("load_dt", "areaCd", "movieCd", "rank")
-    return _joined(spark, sf_dir).select(
-        *[F.col(f"l.{c}").alias(f"l_{c}") for c in cols], *[F.col(f"r.{c}").alias(f"r_{c}") for c in cols]
-    )
+    return _joined(spark, sf_dir).select(*[f"l_{c}" for c in cols], *[f"r_{c}" for c in cols])
 
 
 def coalesce_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,8 +117,8 @@ def nvl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys and one measure taken left-else-right over the join."""
     j = _joined(spark, sf_dir)
     return j.select(
-        *[nvl_col(F.col(f"l.{c}"), F.col(f"r.{c}")).alias(c) for c in ("load_dt", "areaCd", "movieCd")],
-        nvl_col(F.col("l.salesAmt"), F.col("r.salesAmt")).alias("salesAmt"),
+        *[nvl_col(F.col(f"l_{c}"), F.col(f"r_{c}")).alias(c) for c in ("load_dt", "areaCd", "movieCd")],
+        nvl_col(F.col("l_salesAmt"), F.col("r_salesAmt")).alias("salesAmt"),
     )
 
 

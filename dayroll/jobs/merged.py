@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayroll.jobs.common import feed, fresh_layout
@@ -12,7 +12,7 @@ from dayroll.operators import summaries
 from dayroll.plans.daily import publish_merged
 from dayroll.plans.layout import LABELS, read_merged, read_summary
 from dayroll.sources.sinks import append_partitioned
-from dayroll.spec import DEFAULT_SPEC, MEASURES, MERGED_COLUMNS
+from dayroll.spec import MEASURES, MERGED_COLUMNS
 
 
 def merge_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,11 +53,9 @@ def summarize_by_area_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_pair_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merged row count, sales and audience per day and pair of both labels."""
     merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    return merged.groupBy("load_dt", "multiMovieYn", "repNationCd").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        summaries.exact_sum("salesAmt").alias("sum_salesAmt"),
-        summaries.exact_sum("audiCnt").alias("sum_audiCnt"),
-    )
+    counted = merged.withColumn("n_rows", F.lit(1))
+    sums = summaries.sum_measures(counted, ["load_dt", *LABELS], ["n_rows", "salesAmt", "audiCnt"])
+    return sums.select("load_dt", *LABELS, F.col("sum_n_rows").cast("bigint").alias("n_rows"), "sum_salesAmt", "sum_audiCnt")
 
 
 def summary_totals_agree(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,20 +83,7 @@ def leading_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day: merged rows, matched pairs, and rows from one feed alone."""
-    f = feed(spark, sf_dir)
-    parts = merge_ops.merge_parts(f, DEFAULT_SPEC, ["load_dt"])
-    counts = parts.groupBy("load_dt").agg(
-        F.count(F.lit(1)).alias("n_merged"),
-        F.count(F.when(F.col("how") == "matched", 1)).alias("n_matched"),
-        F.count(F.when(F.col("how") == "left_only", 1)).alias("n_left_only"),
-        F.count(F.when(F.col("how") == "right_only", 1)).alias("n_right_only"),
-    )
-    days = f.select("load_dt").distinct()
-    return days.join(counts, "load_dt", "left").select(
-        "load_dt",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("n_merged", "n_matched", "n_left_only", "n_right_only")],
-    )
+    return merge_ops.merge_counts(feed(spark, sf_dir))
 
 
 def preview_merged(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
@@ -106,6 +91,13 @@ def preview_merged(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
     return merge_ops.preview(merge_ops.merge_feeds(feed(spark, sf_dir)), n, MERGED_COLUMNS)
 
 
+def preview_summaries(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of each label summary by day and label (NULL first), to look at."""
+    both = label_summaries_one_pass(spark, sf_dir)
+    order = Window.partitionBy("dimension").orderBy("load_dt", F.col("label").asc_nulls_first())
+    return both.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n).drop("_n")
+
+
 MERGED_ROWS = MERGED_ROWS_SQL
 
 SUMMARY_BY_MULTI_SQL = (
@@ -130,6 +122,12 @@ LABEL_PAIR_TOTALS_SQL = (
     f"CAST(SUM({parsed('audiCnt')}) AS DOUBLE) AS sum_audiCnt "
     f"FROM ({MERGED_ROWS_SQL}) GROUP BY load_dt, multiMovieYn, repNationCd"
 )
+PREVIEW_SUMMARIES_SQL = (
+    f"SELECT * FROM ({LABEL_SUMMARIES_SQL}) "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY load_dt, label NULLS FIRST) <= 20"
+)
+
+
 def _day_totals_cte(name: str, dim: str) -> str:
     group_sums = ", ".join(f"SUM({parsed(x)}) AS {x}" for x in MEASURES)
     day_totals = ", ".join(f"SUM({x}) AS {x}" for x in MEASURES)

@@ -12,15 +12,13 @@ right one.  Its rules, all kept exactly:
 * a row with both labels set is on neither side and is dropped;
 * a NULL key matches nothing, so such a row with both labels NULL comes out twice.
 
-Physical plan.  Rows with a NULL key can never match, so they bypass the
-join entirely instead of hashing to a single reducer.  Keyed rows go
-through an inner join for the pairs plus two anti joins for the partnerless
-rows.  The anti joins read the inner join's two full-row exchanges again
-(Spark reuses them); only the key columns of each side are shuffled a
-second time.  So the shuffle volume is that of one full outer join plus
-three key columns per row, while adaptive execution can split a skewed key
-— for example a list delivered many times over — in all three joins, which
-it cannot do for a full outer join.
+Physical plan.  Adaptive execution can split a skewed key, for example of a
+list delivered many times over, in a left outer join and in an anti join, but
+not in a full outer join.  So the join runs as a left outer join plus an anti
+join for the right rows without a partner.  The anti join reads the right
+side's exchange again (Spark reuses it), so the shuffle volume is that of one
+full outer join plus the key columns of the left side.  Right rows with a NULL
+key can never match and bypass both joins.
 """
 
 from __future__ import annotations
@@ -53,28 +51,39 @@ def right_feed(df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
     return where_missing(df, spec.left_dim)
 
 
-def coalesce_columns(
-    joined: DataFrame, columns: Sequence[str], left: str = "l", right: str = "r"
-) -> DataFrame:
-    """For every column take the ``left`` alias' value or else the ``right`` one; names and order kept."""
-    def side(alias: str, c: str) -> Column:
-        return F.col(f"`{alias}`.`" + c.replace("`", "``") + "`")
-
-    return joined.select(*[F.coalesce(side(left, c), side(right, c)).alias(c) for c in columns])
+def coalesce_columns(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every column take ``l_<column>`` or else ``r_<column>``; order kept."""
+    return joined.select(*[F.coalesce(quoted("l_" + c), quoted("r_" + c)).alias(c) for c in columns])
 
 
 def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Plain full outer equi-join (NULL keys never match), sides aliased ``l`` and ``r``."""
-    cond = _key_condition(keys)
-    return left.alias("l").join(right.alias("r"), cond, "full")
+    """Full outer equi-join (NULL keys never match), whose skewed keys Spark can split.
+
+    Returns the columns of both sides, named ``l_<column>`` and ``r_<column>``,
+    and ``how``: 'matched', 'left_only' or 'right_only'.
+    """
+    # Columns are renamed after the joins only: both joins then shuffle equal rows, which Spark does once.
+    keyed = right.where(_not_null(keys))
+    pairs = _joined(left, keyed, keys, "left").withColumn(
+        "how", F.when(quoted("r_" + keys[0]).isNotNull(), "matched").otherwise("left_only")
+    )
+    left_keys = left.where(_not_null(keys)).select(*[quoted(k) for k in keys])
+    alone = keyed.join(left_keys, list(keys), "left_anti").unionByName(right.where(~_not_null(keys)))
+    alone = alone.select(*[quoted(c).alias("r_" + c) for c in right.columns], F.lit("right_only").alias("how"))
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
-def _key_condition(keys: Sequence[str]) -> Column:
-    cond = None
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join with the columns of both sides as ``l_<column>`` and ``r_<column>``."""
+    def of(side: str, name: str) -> Column:
+        return F.col(f"{side}.`" + name.replace("`", "``") + "`")
+
+    cond = F.lit(True)
     for k in keys:
-        term = F.col("l.`" + k.replace("`", "``") + "`") == F.col("r.`" + k.replace("`", "``") + "`")
-        cond = term if cond is None else cond & term
-    return cond
+        cond = cond & (of("l", k) == of("r", k))
+    return left.alias("l").join(right.alias("r"), cond, how).select(
+        *[of("l", c).alias("l_" + c) for c in left.columns], *[of("r", c).alias("r_" + c) for c in right.columns]
+    )
 
 
 def _not_null(keys: Sequence[str]) -> Column:
@@ -94,31 +103,11 @@ def merge_parts(
     """
     cols = list(columns or spec.columns)
     keys = list(spec.join_keys)
-    carried = cols + [k for k in keys if k not in cols]
+    carried = [c for c in df.columns if c in cols or c in keys]
     left = left_feed(df, spec).select(*[quoted(c) for c in carried])
     right = right_feed(df, spec).select(*[quoted(c) for c in carried])
-    left_keyed = left.where(_not_null(keys))
-    right_keyed = right.where(_not_null(keys))
-    out = [quoted(c) for c in cols]
-
-    pairs = coalesce_columns(
-        left_keyed.alias("l").join(right_keyed.alias("r"), _key_condition(keys), "inner"), cols
-    ).withColumn("how", F.lit("matched"))
-    key_cols = [quoted(k) for k in keys]
-    # The anti joins hash the other side's keys (three short columns) instead
-    # of sorting the full rows a second time.
-    left_alone = left_keyed.join(right_keyed.select(*key_cols).hint("shuffle_hash"), keys, "left_anti").select(*out)
-    right_alone = right_keyed.join(left_keyed.select(*key_cols).hint("shuffle_hash"), keys, "left_anti").select(*out)
-    # A NULL key matches nothing: such rows skip the shuffle for the join.
-    unkeyed_left = left.where(~_not_null(keys)).select(*out)
-    unkeyed_right = right.where(~_not_null(keys)).select(*out)
-
-    return (
-        pairs.unionByName(left_alone.withColumn("how", F.lit("left_only")))
-        .unionByName(unkeyed_left.withColumn("how", F.lit("left_only")))
-        .unionByName(right_alone.withColumn("how", F.lit("right_only")))
-        .unionByName(unkeyed_right.withColumn("how", F.lit("right_only")))
-    )
+    joined = full_outer_join(left, right, keys)
+    return joined.select(*[F.coalesce(quoted("l_" + c), quoted("r_" + c)).alias(c) for c in cols], "how")
 
 
 def merge_feeds(
@@ -135,7 +124,29 @@ def merge_feeds_full_outer(
     cols = list(columns or spec.columns)
     left = left_feed(df, spec).select(*[quoted(c) for c in cols])
     right = right_feed(df, spec).select(*[quoted(c) for c in cols])
-    return coalesce_columns(full_outer_join(left, right, spec.join_keys), cols)
+    return coalesce_columns(_joined(left, right, spec.join_keys, "full"), cols)
+
+
+def merge_counts(df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per day: how many merged rows there are, and how they come about, without building them.
+
+    A key with ``a`` left and ``b`` right rows gives ``a × b`` matched rows,
+    so counting both sides per key is enough.
+    """
+    keys = list(spec.join_keys)
+    per_key = df.groupBy(*[quoted(k) for k in keys]).agg(
+        F.count(F.when(quoted(spec.right_dim).isNull(), 1)).alias("_l"),
+        F.count(F.when(quoted(spec.left_dim).isNull(), 1)).alias("_r"),
+    )
+    left, right = F.col("_l"), F.col("_r")
+    pairs = F.when(_not_null(keys), left * right).otherwise(0)
+    counts = per_key.groupBy(quoted(spec.day)).agg(
+        F.sum(pairs).alias("n_matched"),
+        F.sum(F.when(pairs == 0, left).otherwise(0)).alias("n_left_only"),
+        F.sum(F.when(pairs == 0, right).otherwise(0)).alias("n_right_only"),
+    )
+    total = F.col("n_matched") + F.col("n_left_only") + F.col("n_right_only")
+    return counts.select(quoted(spec.day), total.alias("n_merged"), "n_matched", "n_left_only", "n_right_only")
 
 
 def stamp_day(df: DataFrame, day: int, column: str = "load_dt") -> DataFrame:

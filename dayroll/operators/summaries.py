@@ -2,7 +2,8 @@
 
 Sums are exact: each text measure is parsed to a wide decimal, summed, and
 only the sum is cast to double, so the result does not depend on the order
-in which partial sums meet.  Every aggregation here is decomposable, so Spark
+in which partial sums meet.  Numbers too long for that decimal are summed as
+doubles beside it.  Every aggregation here is decomposable, so Spark
 combines map-side and shuffles one small row per group and task.
 """
 
@@ -12,33 +13,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dayroll.functions.parsing import SUM_TYPE, measure_value, parse_number
+from dayroll.functions.parsing import long_measure_value, measure_value
 from dayroll.spec import DEFAULT_SPEC, BoxOfficeSpec
 
 
-def exact_sum(column: str, dtype: T.DataType = SUM_TYPE):
-    """Sum of the parsed values of a text column, as double; NULL when none parses."""
-    return F.sum(parse_number(column, dtype)).cast("double")
+def sum_parts(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per group, each measure's exact sum ``_sum_<m>`` and the sum ``_long_<m>`` of its overlong numbers.
 
+    Parts of several groups can be added up with :func:`add_parts`.
+    """
+    aggs = []
+    for m in measures:
+        long = long_measure_value(df, m)
+        aggs += [F.sum(F.when(long.isNull(), measure_value(df, m))).alias(f"_sum_{m}"), F.sum(long).alias(f"_long_{m}")]
+    return df.groupBy(*by).agg(*aggs)
 
-def sum_measures(
-    df: DataFrame,
-    by: Sequence[str],
-    measures: Sequence[str],
-    dtype: T.DataType = SUM_TYPE,
-    as_double: bool = True,
-) -> DataFrame:
-    """One row per group of ``by`` (NULL its own group): ``sum_<m>`` for each measure.
 
-    With ``as_double=False`` the sums stay exact decimals, for further exact sums.
-    """
-    def one(m: str):
-        total = F.sum(measure_value(df, m, dtype))
-        return (total.cast("double") if as_double else total).alias(f"sum_{m}")
+def add_parts(parts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add up parts per group of ``by``: ``sum_<m>`` as double, NULL where no value parses."""
+    def total(m: str):
+        exact, long = F.sum(f"_sum_{m}").cast("double"), F.sum(f"_long_{m}")
+        return F.coalesce(exact + long, exact, long).alias(f"sum_{m}")
+
+    return parts.groupBy(*by).agg(*[total(m) for m in measures])
+
+
+def sum_measures(df: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per group of ``by`` (NULL its own group): ``sum_<m>`` as double for each measure."""
+    def total(m: str):
+        exact, long = F.col(f"_sum_{m}").cast("double"), F.col(f"_long_{m}")
+        return F.coalesce(exact + long, exact, long).alias(f"sum_{m}")
 
-    return df.groupBy(*by).agg(*[one(m) for m in measures])
+    return sum_parts(df, by, measures).select(*by, *[total(m) for m in measures])
 
 
 def summarize_by(merged: DataFrame, dimension: str, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
@@ -46,20 +53,22 @@ def summarize_by(merged: DataFrame, dimension: str, spec: BoxOfficeSpec = DEFAUL
     return sum_measures(merged, [spec.day, dimension], spec.measures)
 
 
-def summarize_both(merged: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC, as_double: bool = True) -> DataFrame:
-    """Both label summaries from one scan, as (day, dimension, label, sums...).
+def label_pair_parts(merged: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
+    """Sums per day and pair of both labels, from which either label summary can be added up."""
+    return sum_parts(merged, [spec.day, *spec.dims], spec.measures)
 
-    Each merged row is expanded into one row per dimension before the partial
-    aggregation, so a NULL label stays distinguishable from the other
-    dimension's rows through the ``dimension`` column.
-    """
+
+def _per_dimension(merged: DataFrame, spec: BoxOfficeSpec) -> DataFrame:
+    # The few rows of label pairs are doubled, not the merged rows.
     dims = F.array(
         *[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label")) for d in spec.dims]
     )
-    expanded = merged.select(
-        spec.day, F.inline(dims), *[F.col(m) for m in spec.measures]
-    )
-    return sum_measures(expanded, [spec.day, "dimension", "label"], spec.measures, as_double=as_double)
+    return label_pair_parts(merged, spec).select("*", F.inline(dims))
+
+
+def summarize_both(merged: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataFrame:
+    """Both label summaries from one scan, as (day, dimension, label, sums...)."""
+    return add_parts(_per_dimension(merged, spec), [spec.day, "dimension", "label"], spec.measures)
 
 
 def leading_segment(
@@ -90,14 +99,11 @@ def totals_agree(merged: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC) -> DataF
     The group sums are added as exact decimals and cast to double once, so
     the totals do not depend on the order in which the groups are added.
     """
-    both = summarize_both(merged, spec, as_double=False)
-    per_dim = both.groupBy(spec.day, "dimension").agg(
-        *[F.sum(f"sum_{m}").cast("double").alias(m) for m in spec.measures]
-    )
+    per_dim = add_parts(_per_dimension(merged, spec), [spec.day, "dimension"], spec.measures)
     stacked = per_dim.select(
         spec.day,
         "dimension",
-        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("total")) for m in spec.measures])),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"sum_{m}").alias("total")) for m in spec.measures])),
     )
     left, right = spec.dims
     out = stacked.groupBy(spec.day, "measure").agg(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dayroll.functions.dates import day_range, validate_day
 from dayroll.operators.merge import merge_feeds
-from dayroll.operators.summaries import summarize_by
+from dayroll.operators.summaries import add_parts, label_pair_parts
 from dayroll.plans.layout import (
     LABELS,
     Layout,
@@ -92,9 +92,9 @@ def stage_day(
     """Replace the staged copy of one day with that day's feed rows; return the stored rows.
 
     Fails, leaving the stored copy as it was, when the day has no feed rows.
-    With ``partition_by=LABELS`` the day is laid out by both labels, so the
-    merge's two feed filters become partition filters and each side reads
-    only its own directories; keep one layout per staged table.
+    With ``partition_by=LABELS`` the day is laid out by both labels, so that
+    each of the merge's two feed filters skips the other feed's files by their
+    statistics; keep one layout per staged table.
     """
     day = validate_day(day)
     rows = feed.where(F.col("load_dt") == day)
@@ -122,9 +122,9 @@ def run_day(
     clear_summaries(spark, layout, [day])
     write_day(merged.drop("load_dt"), layout.merged, day, partition_by=LABELS)
     stored = read_merged(spark, layout).where(F.col("load_dt") == day)
+    pairs = computed(spark, label_pair_parts(stored, spec))
     for dim in LABELS:
-        summary = summarize_by(stored, dim, spec)
-        write_day(summary.drop("load_dt"), layout.summary(dim), day)
+        write_day(add_parts(pairs, ["load_dt", dim], spec.measures).drop("load_dt"), layout.summary(dim), day)
     return stored
 
 
@@ -181,10 +181,11 @@ def replace_summaries(
     """
     days = sorted({int(d) for d in days})
     stored = read_merged(spark, layout).where(F.col("load_dt").isin(days))
-    present = {int(r[0]) for r in stored.select("load_dt").distinct().collect()}
+    pairs = computed(spark, label_pair_parts(stored, spec))
+    present = {int(r[0]) for r in pairs.select("load_dt").distinct().collect()}
     for dim in LABELS:
         if present:
-            overwrite_days(summarize_by(stored, dim, spec), layout.summary(dim))
+            overwrite_days(add_parts(pairs, ["load_dt", dim], spec.measures), layout.summary(dim))
         empty_days = [d for d in days if d not in present]
         if empty_days:
             clear_days(spark, layout.summary(dim), empty_days, without(summary_schema(dim), "load_dt"))

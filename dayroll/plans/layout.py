@@ -27,13 +27,15 @@ def without(schema: T.StructType, name: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Layout:
-    """The four tables of the daily job under one root.
+    """The tables of the daily job under one root.
 
     * ``staged``: feed rows as received, ``load_dt=<day>/``;
-    * ``merged``: merged rows, ``load_dt=<day>/multiMovieYn=<v>/repNationCd=<v>/``;
-    * ``sum_multi`` and ``sum_nation``: label summaries, ``load_dt=<day>/``.
+    * ``merged``: merged rows, ``load_dt=<day>/by_multiMovieYn=<v>/by_repNationCd=<v>/``;
+    * ``sum_multi`` and ``sum_nation``: label summaries, ``load_dt=<day>/``;
+    * ``latest_lists`` and ``facts``: each list's latest delivery, and typed
+      values per movie, area and day, ``load_dt=<day>/``.
 
-    The day (and the labels of ``merged``) live in directory names only.
+    The day lives in directory names only.
     """
 
     root: str
@@ -54,6 +56,14 @@ class Layout:
     def sum_nation(self) -> str:
         return f"{self.root.rstrip('/')}/sum_nation"
 
+    @property
+    def latest_lists(self) -> str:
+        return f"{self.root.rstrip('/')}/latest_lists"
+
+    @property
+    def facts(self) -> str:
+        return f"{self.root.rstrip('/')}/facts"
+
     def summary(self, dimension: str) -> str:
         return self.sum_multi if dimension == LABELS[0] else self.sum_nation
 

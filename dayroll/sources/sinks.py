@@ -2,7 +2,9 @@
 
 A table lives under ``<root>``, one ``load_dt=<day>`` directory per day and,
 optionally, one sub-directory level per label.  The day is kept in the path
-only.  Replacing a day overwrites its directory with Spark's static overwrite,
+only.  A label is kept in the data, and its directory is named after a copy of
+it, ``by_<label>=<value>``, as a directory name cannot tell an empty text from
+NULL.  Replacing a day overwrites its directory with Spark's static overwrite,
 so label sub-directories that the new data no longer has disappear too;
 days that are not named are never touched.
 """
@@ -14,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayroll.functions.dates import validate_day
@@ -23,6 +26,13 @@ def day_path(root: str, day: int) -> str:
     return f"{root.rstrip('/')}/load_dt={validate_day(day)}"
 
 
+def laid_out(df: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with a copy of each text column of ``partition_by``, and the columns to name directories after."""
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    df = df.withColumns({f"by_{c}": F.col(c) for c in texts}) if texts else df
+    return df, [f"by_{c}" if c in texts else c for c in partition_by]
+
+
 def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[str] = ()) -> None:
     """Replace one day of a table with ``df`` (which must not hold the day column).
 
@@ -30,9 +40,10 @@ def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[s
     ``rebalance`` hint spreads rows over tasks by those labels without
     capping the parallelism at the handful of label pairs.
     """
-    out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    df, partition_by = laid_out(df, partition_by)
     (
-        out.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
         .parquet(day_path(root, int(day)))
@@ -41,6 +52,7 @@ def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[s
 
 def append_partitioned(df: DataFrame, root: str, partition_by: Sequence[str] = ("load_dt",)) -> None:
     """Append rows under the table root, laid out by ``partition_by``; reruns duplicate rows."""
+    df, partition_by = laid_out(df, partition_by)
     (
         df.hint("rebalance", *partition_by)
         .write.mode("append")
@@ -81,7 +93,7 @@ def clear_days(
     days = [int(d) for d in days]
     if not days:
         return
-    empty = spark.createDataFrame([], schema)
+    empty, partition_by = laid_out(spark.createDataFrame([], schema), partition_by)
 
     def clear(day: int) -> None:
         if not day_exists(spark, root, day):
@@ -109,6 +121,7 @@ def overwrite_days(df: DataFrame, root: str, partition_by: Sequence[str] = ("loa
     so use it only where every partition to replace has rows and nothing
     lies below the partition level.
     """
+    df, partition_by = laid_out(df, partition_by)
     (
         df.hint("rebalance", *partition_by)
         .write.mode("overwrite")

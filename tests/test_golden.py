@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from dayroll.functions.parsing import coerce_measures
 from dayroll.operators.merge import merge_feeds, merge_feeds_full_outer, merge_parts
-from dayroll.operators.summaries import summarize_by, summarize_both, totals_agree
+from dayroll.operators.summaries import sum_measures, summarize_by, summarize_both, totals_agree
 from dayroll.spec import BoxOfficeSpec
 
 COLS = ["load_dt", "areaCd", "movieCd", "title", "rank", "salesAmt", "audiCnt", "multiMovieYn", "repNationCd"]
@@ -149,3 +149,10 @@ def test_typed_measures_sum_like_text(spark, golden):
     assert nums == text
     coerced = coerce_measures(typed, ["rank", "salesAmt"]).collect()
     assert {str(r.salesAmt) for r in coerced if r.movieCd == "m1"} == {"100.00", "999.00"}
+
+
+def test_numbers_of_any_length_count_in_sums(spark):
+    # Made-up sales beyond what the exact decimal holds.
+    long = "1" + "0" * 23
+    df = spark.createDataFrame([("a", long), ("a", "5"), ("b", "0.00000025"), ("c", "x")], "k string, v string")
+    assert {r.k: r.sum_v for r in sum_measures(df, ["k"], ["v"]).collect()} == {"a": 1e23 + 5, "b": 2.5e-7, "c": None}

@@ -46,13 +46,14 @@ def test_summary_prunes_columns_and_stays_in_the_jvm(spark, sf001):
     assert "partial_sum" in plan
 
 
-def test_merge_reuses_full_row_exchanges(spark, sf001):
+def test_merge_shuffles_each_full_row_once(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
-    with no_broadcast(spark):
-        plan = final_plan(merge_feeds(feed))
-    assert plan.count("SortMergeJoin") == 1
-    assert plan.count("ShuffledHashJoin") == 2  # anti joins build on key columns only
-    assert plan.count("ReusedExchange") >= 2
+    for rows in (merge_feeds(feed), summarize_by(merge_feeds(feed), "repNationCd")):
+        with no_broadcast(spark):
+            plan = final_plan(rows)
+        assert plan.count("SortMergeJoin") == 2 and "ShuffledHashJoin" not in plan and "FullOuter" not in plan
+        assert plan.count("ReusedExchange") == 1  # the right side's rows, read by both joins
+        assert plan.count("FileScan parquet") == 4
 
 
 def test_latest_values_use_hash_aggregation(spark, sf001):

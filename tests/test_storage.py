@@ -52,7 +52,7 @@ def test_neighbouring_day_untouched_and_stale_label_removed(spark):
     d1 = read_merged(spark, layout).where(F.col("load_dt") == D1).collect()
     assert {(r.multiMovieYn, r.repNationCd) for r in d1} == {("N", "K")}
     assert rows_of(read_merged(spark, layout).where(F.col("load_dt") == D2)) == d2_before
-    assert not os.path.exists(os.path.join(layout.merged, f"load_dt={D1}", "multiMovieYn=Y"))
+    assert not os.path.exists(os.path.join(layout.merged, f"load_dt={D1}", "by_multiMovieYn=Y"))
 
 
 def test_missing_or_invalid_day_writes_nothing(spark):
@@ -150,7 +150,7 @@ def test_upsert_rerun_changes_nothing(spark):
     assert by_movie == {"m1": "100", "m2": "5", "m3": "5", None: "100"}
 
 
-def test_staging_by_labels_prunes_each_feed(spark):
+def test_staging_by_labels_lets_each_feed_skip_files(spark):
     from dayroll.operators.merge import left_feed
     from dayroll.plans.layout import LABELS
 
@@ -158,10 +158,10 @@ def test_staging_by_labels_prunes_each_feed(spark):
     by_labels, flat = fresh(), fresh()
     merged_by_labels = rows_of(daily.run_day(spark, feed, by_labels, D1, stage_by=LABELS))
     assert merged_by_labels == rows_of(daily.run_day(spark, feed, flat, D1))
-    assert os.path.exists(os.path.join(by_labels.staged, f"load_dt={D1}", "multiMovieYn=N"))
+    assert os.path.exists(os.path.join(by_labels.staged, f"load_dt={D1}", "by_multiMovieYn=N"))
     left = left_feed(read_staged(spark, by_labels).where(F.col("load_dt") == D1))
     plan = left._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "isnull(repNationCd" in plan.split("PartitionFilters")[1]
+    assert "IsNull(repNationCd)" in plan.split("PushedFilters")[1]
     assert left.count() == 3  # two N rows and the row without labels
 
 
@@ -180,3 +180,18 @@ def test_a_reload_that_fails_changes_nothing(spark, tmp_path, monkeypatch):
             reload()
         assert read_merged(spark, layout).count() == 2
         assert all(read_summary(spark, layout, dim).count() == 1 for dim in ("multiMovieYn", "repNationCd"))
+
+
+def test_labels_are_stored_exactly(spark, tmp_path):
+    # Made-up labels: empty, absent, lower case and padded.
+    labels = ("", None, "n", " N")
+    layout = Layout(str(tmp_path / "out"))
+    rows = [row(i, D1, "A", f"m{i}", multi=label, salesAmt=str(10**i)) for i, label in enumerate(labels)]
+    feed = feed_df(spark, rows)
+    once = rows_of(daily.run_day(spark, feed, layout, D1))
+    # The row without labels is on both sides and pairs with itself.
+    assert {(r[2], r[20], r[21]) for r in once} == {(f"m{i}", label, None) for i, label in enumerate(labels)}
+    by_label = {r.multiMovieYn: r.sum_salesAmt for r in read_summary(spark, layout, "multiMovieYn").collect()}
+    assert by_label == {"": 1.0, None: 10.0, "n": 100.0, " N": 1000.0}
+    assert rows_of(daily.replace_merged_days(spark, feed, layout.merged, [D1])) == once
+    assert len(daily.append_day(spark, feed, layout.merged, D1).where("multiMovieYn = ''").collect()) == 2
