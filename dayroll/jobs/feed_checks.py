@@ -115,6 +115,12 @@ def area_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.coverage_gaps(rows, table(spark, sf_dir, "areas"), *_span(rows))
 
 
+def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lists to request again, as every request for them failed, fell short or was never sent."""
+    log = table(spark, sf_dir, "fetch_log")
+    return quality.refetch_plan(log, feed(spark, sf_dir), table(spark, sf_dir, "areas"), *_span(log))
+
+
 QUARANTINE_COLUMNS = ["request_id", "load_dt", "areaCd", "rnum", "movieCd", "multiMovieYn", "repNationCd"]
 
 
@@ -274,3 +280,18 @@ AREA_COVERAGE_GAPS_SQL = (
     "r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY areaCd ORDER BY day) AS INTEGER) AS run FROM e) "
     "SELECT areaCd, MIN(day) AS gap_start, MAX(day) AS gap_end, COUNT(*) AS n_days FROM r GROUP BY areaCd, run"
 )
+
+REFETCH_PLAN_SQL = (
+    "WITH n AS (SELECT request_id, COUNT(DISTINCT rnum) AS n FROM boxoffice_feed GROUP BY 1), "
+    "q AS (SELECT l.*, l.result_code = 'EMPTY' OR (l.result_code = 'OK' AND COALESCE(n.n, 0) >= GREATEST(1, COALESCE(reported_rows, 0))) AS done "
+    "FROM fetch_log l LEFT JOIN n USING (request_id)), "
+    "d AS (SELECT CAST(strftime(t.d, '%Y%m%d') AS INTEGER) AS load_dt FROM (SELECT UNNEST(generate_series("
+    "strptime(CAST(MIN(load_dt) AS VARCHAR), '%Y%m%d'), strptime(CAST(MAX(load_dt) AS VARCHAR), '%Y%m%d'), INTERVAL 1 DAY)) AS d FROM fetch_log) t), "
+    "f(multiMovieYn, repNationCd) AS (VALUES ('Y', NULL), ('N', NULL), (NULL, 'K'), (NULL, 'F')), "
+    "a AS (SELECT areaCd FROM areas UNION SELECT areaCd FROM fetch_log) "
+    "SELECT d.load_dt, a.areaCd, f.multiMovieYn, f.repNationCd, CASE WHEN BOOL_OR(q.result_code = 'OK') THEN 'short' "
+    "WHEN COUNT(q.request_id) > 0 THEN 'failed' ELSE 'never_asked' END AS reason, COUNT(q.request_id) AS attempts, "
+    "MAX(q.requested_at) AS last_attempt FROM a CROSS JOIN d CROSS JOIN f LEFT JOIN q ON q.load_dt = d.load_dt AND q.areaCd = a.areaCd "
+    "AND q.multiMovieYn IS NOT DISTINCT FROM f.multiMovieYn AND q.repNationCd IS NOT DISTINCT FROM f.repNationCd "
+    "GROUP BY 1, 2, 3, 4 HAVING NOT COALESCE(BOOL_OR(q.done), FALSE)"
+)

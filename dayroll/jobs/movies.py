@@ -5,36 +5,37 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from dayroll.functions.parsing import VALUE_TYPE
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.sql import MERGED_ROWS_SQL, latest_value, movie_day_sql, parsed
 from dayroll.operators import analytics, master
-from dayroll.operators.latest import latest_list_snapshot, movie_day_values
+from dayroll.operators.latest import FACT_MEASURES, movie_day_facts
 from dayroll.operators.merge import merge_feeds
-from dayroll.sources.tables import scan_partitioned
+from dayroll.plans.daily import computed
+from dayroll.plans.lasting import publish_facts
 
-FACT_MEASURES = ("salesAmt", "salesAcc", "audiCnt", "audiAcc", "scrnCnt", "showCnt")
 OPENING_FIRST, OPENING_LAST = _dt.date(2024, 3, 4), _dt.date(2024, 4, 8)
 
 
 def clean_movie_day_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One typed fact row per day, area and movie, each measure its latest usable value; written by day."""
-    facts = movie_day_values(feed(spark, sf_dir), list(FACT_MEASURES), dtype=VALUE_TYPE)
-    root = f"{fresh_layout(spark, 'facts').root}/facts"
-    facts = facts.select("load_dt", "areaCd", "movieCd", *FACT_MEASURES)
-    (
-        facts.hint("rebalance", "load_dt").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_dt").parquet(root)
-    )
-    schema = T.StructType(
-        [T.StructField("areaCd", T.StringType()), T.StructField("movieCd", T.StringType())]
-        + [T.StructField(m, VALUE_TYPE) for m in FACT_MEASURES]
-        + [T.StructField("load_dt", T.IntegerType())]
-    )
-    return scan_partitioned(spark, root, schema, ["load_dt", "areaCd", "movieCd", *FACT_MEASURES])
+    return publish_facts(spark, feed(spark, sf_dir), fresh_layout(spark, "facts"))
+
+
+def complete_movie_master(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The movie master with the films and values that only the feed has, stored as a table."""
+    full = master.complete_master(table(spark, sf_dir, "movie_info"), feed(spark, sf_dir))
+    return computed(spark, full)
+
+
+def release_cohort_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mean national audience by days since opening for the films of each opening week."""
+    return master.cohort_curves(feed(spark, sf_dir), table(spark, sf_dir, "movie_info"))
+
+
+def label_sales_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each label's daily sales as films × showings per film × audience per showing × sales per viewer."""
+    return master.sales_drivers(movie_day_facts(feed(spark, sf_dir)), table(spark, sf_dir, "movie_info"))
 
 
 def running_national_audience(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -320,3 +321,26 @@ AREA_SHARE_SHIFT_SQL = (
     "CASE WHEN lag(week_start) OVER (PARTITION BY areaCd, movieCd ORDER BY week_start) = week_start - INTERVAL 7 DAY "
     "THEN share - lag(share) OVER (PARTITION BY areaCd, movieCd ORDER BY week_start) END AS share_change FROM sh"
 )
+
+LABEL_SALES_DRIVERS_SQL = (
+    f"WITH f AS (SELECT f.*, m.multiMovieYn, m.repNationCd FROM ({CLEAN_MOVIE_DAY_FACTS_SQL}) f "
+    "LEFT JOIN movie_info m ON m.movieCd = f.movieCd), "
+    "d AS (SELECT *, 'multiMovieYn' AS dimension, multiMovieYn AS label FROM f "
+    "UNION ALL SELECT *, 'repNationCd', repNationCd FROM f), "
+    "g AS (SELECT load_dt, dimension, label, COUNT(DISTINCT movieCd) AS films, CAST(SUM(salesAmt) AS DOUBLE) AS sales, "
+    "CAST(SUM(showCnt) AS DOUBLE) AS shows, CAST(SUM(audiCnt) AS DOUBLE) AS audience FROM d GROUP BY ALL) "
+    "SELECT *, shows / films AS shows_per_film, audience / NULLIF(shows, 0) AS audience_per_show, "
+    "sales / NULLIF(audience, 0) AS sales_per_viewer FROM g"
+)
+_FEED_OPENING = "CASE WHEN regexp_full_match(trim(openDt), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(openDt) AS DATE) END"
+RELEASE_COHORT_CURVES_SQL = (
+    f"WITH n AS (SELECT movieCd, load_dt, SUM(v) AS v FROM ({_AUDIENCE_DAYS}) WHERE v IS NOT NULL GROUP BY ALL), "
+    "m AS (SELECT trim(movieCd) AS movieCd, MIN(openDt) AS d FROM movie_info GROUP BY 1), "
+    f"b AS (SELECT trim(movieCd) AS movieCd, MIN({_FEED_OPENING}) AS d FROM boxoffice_feed GROUP BY 1), "
+    "o AS (SELECT n.*, COALESCE(m.d, b.d) AS d FROM n LEFT JOIN m USING (movieCd) LEFT JOIN b USING (movieCd)), "
+    "w AS (SELECT *, CAST(date_trunc('week', d) AS DATE) AS opening_week, "
+    "CAST(date_diff('day', d, strptime(CAST(load_dt AS VARCHAR), '%Y%m%d')) AS INTEGER) AS days_since_opening FROM o WHERE d IS NOT NULL), "
+    "c AS (SELECT opening_week, COUNT(DISTINCT movieCd) AS cohort_films FROM w GROUP BY 1) "
+    "SELECT opening_week, days_since_opening, COUNT(*) AS films, CAST(SUM(v) AS DOUBLE) / COUNT(*) AS avg_audience, "
+    "ANY_VALUE(cohort_films) AS cohort_films FROM w JOIN c USING (opening_week) GROUP BY 1, 2"
+)

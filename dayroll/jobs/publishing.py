@@ -8,18 +8,23 @@ change that copy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayroll.jobs.common import feed, fresh_layout, table
+from dayroll.jobs.feed_checks import refetch_plan
+from dayroll.jobs.merged import LABEL_SUMMARIES_SQL
 from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
 from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql
 from dayroll.operators import changes
-from dayroll.operators.latest import latest_list_snapshot as snapshot_of
-from dayroll.operators.merge import merge_feeds
-from dayroll.plans import daily
-from dayroll.sources.tables import scan_partitioned
-from dayroll.spec import FEED_SCHEMA, MERGED_COLUMNS
+from dayroll.operators.merge import merge_counts, merge_feeds
+from dayroll.operators.summaries import add_parts, label_pair_parts
+from dayroll.plans import daily, lasting
+from dayroll.plans.layout import LABELS, Layout
+from dayroll.sources.sinks import overwrite_days
+from dayroll.spec import MEASURES, MERGED_COLUMNS
 
 # Parameters the scheduled runs use.
 RUN_DAY = 20240318
@@ -76,15 +81,44 @@ def append_day_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_list_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ranked list's latest delivery, written as a table that replaces earlier snapshots."""
-    path = f"{fresh_layout(spark, 'snapshot').root}/latest_lists"
-    snap = snapshot_of(feed(spark, sf_dir))
-    snap.hint("rebalance", "load_dt").write.mode("overwrite").partitionBy("load_dt").parquet(path)
-    return scan_partitioned(spark, path, FEED_SCHEMA)
+    return lasting.publish_latest_lists(spark, feed(spark, sf_dir), fresh_layout(spark, "snapshot"))
+
+
+def _latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each list's latest delivery, stored once, as the merge reads it several times."""
+    return lasting.publish_latest_lists(spark, feed(spark, sf_dir), fresh_layout(spark, "latest"))
+
+
+def publish_days_to_root(
+    spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = (RUN_DAY, RUN_DAY + 1, RUN_DAY)
+) -> DataFrame:
+    """The daily job for chosen days into the lasting tables under ``root``; their rows and sales per day."""
+    layout = Layout(root) if root else fresh_layout(spark, "lasting")
+    return lasting.publish_days(spark, feed(spark, sf_dir), layout, days)
+
+
+def publish_complete_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish fresh merged rows of those area-days whose four lists are all in; the others stay as they were."""
+    root, target = _published_copy(spark, sf_dir, "complete_areas")
+    fresh = daily.computed(spark, merge_feeds(_latest(spark, sf_dir)))
+    lacking = daily.computed(spark, refetch_plan(spark, sf_dir))
+    return lasting.publish_complete_areas(spark, fresh, lacking, target, f"{root}/held")
+
+
+def append_summaries_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append one day's label summaries to the stored ones twice, as repeated append runs do."""
+    layout = fresh_layout(spark, "append_summaries")
+    pairs = daily.computed(spark, label_pair_parts(merge_feeds(feed(spark, sf_dir))))
+    both = {dim: add_parts(pairs, ["load_dt", dim], MEASURES) for dim in LABELS}
+    for dim, summary in both.items():
+        overwrite_days(summary, layout.summary(dim))
+    lasting.append_summaries(spark, both, layout, APPEND_DAY, APPEND_RUNS)
+    return lasting.read_both_summaries(spark, layout)
 
 
 def merge_latest_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The merge over each list's latest delivery only."""
-    return merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    return merge_feeds(_latest(spark, sf_dir))
 
 
 def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,9 +127,8 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``extra_rows`` are the rows that exist only because lists were fetched
     again or delivered twice; ``extra_share`` is their share of all merged rows.
     """
-    f = feed(spark, sf_dir)
-    every = merge_feeds(f).groupBy("load_dt").agg(F.count(F.lit(1)).alias("n_merged"))
-    latest = merge_feeds(snapshot_of(f)).groupBy("load_dt").agg(F.count(F.lit(1)).alias("n_latest"))
+    every = merge_counts(feed(spark, sf_dir)).where("n_merged > 0").select("load_dt", "n_merged")
+    latest = merge_counts(_latest(spark, sf_dir)).select("load_dt", F.col("n_merged").alias("n_latest"))
     out = every.join(latest, "load_dt", "left").withColumn("n_latest", F.coalesce("n_latest", F.lit(0)).cast("bigint"))
     extra = F.col("n_merged") - F.col("n_latest")
     return out.select("load_dt", "n_merged", "n_latest", extra.alias("extra_rows"),
@@ -105,7 +138,7 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
     root, target = _published_copy(spark, sf_dir, "upsert")
-    source = merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    source = merge_feeds(_latest(spark, sf_dir))
     return daily.upsert_by_key(spark, source, target, f"{root}/upsert_staging")
 
 
@@ -115,13 +148,14 @@ def _published(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def changed_rows_since_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per movie key of the published days: inserted, deleted, updated or same."""
-    new = merge_feeds(snapshot_of(feed(spark, sf_dir)))
-    return changes.classify_changes(_published(spark, sf_dir), new, MERGED_COLUMNS)
+    old = _published(spark, sf_dir)
+    latest = _latest(spark, sf_dir).join(old.select("load_dt").distinct(), "load_dt", "left_semi")
+    return changes.classify_changes(old, merge_feeds(latest), MERGED_COLUMNS)
 
 
 def stale_label_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published rows filed under a label pair that fresh data no longer gives their key."""
-    new = merge_feeds(snapshot_of(feed(spark, sf_dir)))
+    new = merge_feeds(_latest(spark, sf_dir))
     return changes.stale_label_rows(table(spark, sf_dir, "published_merged"), new)
 
 
@@ -193,3 +227,6 @@ REFETCH_FANOUT_SHARE_SQL = (
     "SELECT e.load_dt, e.n AS n_merged, COALESCE(l.n, 0) AS n_latest, e.n - COALESCE(l.n, 0) AS extra_rows, "
     "(e.n - COALESCE(l.n, 0)) * 1.0 / e.n AS extra_share FROM e LEFT JOIN l ON e.load_dt = l.load_dt"
 )
+APPEND_SUMMARIES_RERUN_SQL = f"WITH s AS ({LABEL_SUMMARIES_SQL}) SELECT * FROM s " + "".join(
+    f"UNION ALL SELECT * FROM s WHERE load_dt = {APPEND_DAY} " for _ in range(APPEND_RUNS)
+)

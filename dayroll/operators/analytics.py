@@ -136,7 +136,7 @@ def per_show(feed: DataFrame) -> DataFrame:
     Audience and showings of a movie-day come together from the latest row
     where both parse and showings are positive.
     """
-    shows_positive = parse_number("showCnt", SUM_TYPE) > 0
+    shows_positive = F.col("showCnt") > 0
     days = movie_day_values(feed, ["audiCnt", "showCnt"], together=shows_positive, dtype=SUM_TYPE)
     agg = days.groupBy("movieCd").agg(
         _dbl(F.sum("audiCnt")).alias("audience"), _dbl(F.sum("showCnt")).alias("shows")

@@ -93,6 +93,19 @@ def movie_day_values(
     return latest_usable(keyed, ["load_dt", "areaCd", "movieCd"], values, usable)
 
 
+FACT_MEASURES: tuple[str, ...] = ("salesAmt", "salesAcc", "audiCnt", "audiAcc", "scrnCnt", "showCnt")
+
+FACTS_SCHEMA = T.StructType(
+    [T.StructField("load_dt", T.IntegerType()), T.StructField("areaCd", T.StringType()), T.StructField("movieCd", T.StringType())]
+    + [T.StructField(m, VALUE_TYPE) for m in FACT_MEASURES]
+)
+
+
+def movie_day_facts(feed: DataFrame) -> DataFrame:
+    """One typed row per day, area and movie, each measure its latest usable value."""
+    return movie_day_values(feed, FACT_MEASURES).select(*FACTS_SCHEMA.names)
+
+
 LIST_KEYS: tuple[str, ...] = ("load_dt", "areaCd", "multiMovieYn", "repNationCd")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dayroll.functions.dates import key_to_date
 from dayroll.functions.parsing import SUM_TYPE
 from dayroll.operators.analytics import national
-from dayroll.operators.latest import movie_day_values, trimmed_code
+from dayroll.operators.latest import movie_day_values, recency, trimmed_code
 
 
 def master_by_code(movie_info: DataFrame, *columns: str) -> DataFrame:
@@ -153,3 +153,86 @@ def label_drift(feed: DataFrame) -> DataFrame:
         F.lag("labels").over(w).alias("prev_labels"), "labels",
     )
     return with_prev.where(F.col("prev_labels").isNotNull() & (F.col("prev_labels") != F.col("labels")))
+
+
+def written_date(column: str = "openDt"):
+    """The day that a text gives as yyyy-MM-dd, spaces around it aside; else NULL."""
+    text = F.trim(F.col(column))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def complete_master(movie_info: DataFrame, feed: DataFrame) -> DataFrame:
+    """The movie master plus the films that only the feed has; gaps in opening days and labels filled.
+
+    A film's value comes from its latest feed row that has a usable one;
+    among copies of equal time and request, the smallest text counts.  No
+    value that the master has is changed.
+    """
+    def label(name: str, *values: str):
+        text = F.trim(F.col(name))
+        return F.when(text.isin(*values), text)
+
+    name = F.trim(F.col("movieNm"))
+    usable = {
+        "movieNm": F.when(name != "", name), "openDt": written_date(),
+        "multiMovieYn": label("multiMovieYn", "Y", "N"), "repNationCd": label("repNationCd", "K", "F"),
+    }
+    rows = feed.select(trimmed_code().alias("_code"), "fetched_at", "request_id", *[v.alias(c) for c, v in usable.items()])
+    per_request = rows.where(F.col("_code").isNotNull()).groupBy("_code", "fetched_at", "request_id").agg(
+        *[F.min(c).alias(c) for c in usable]
+    )
+    films = per_request.groupBy("_code").agg(
+        F.max("fetched_at").alias("_seen"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), recency())).alias(f"_{c}") for c in usable],
+    )
+    joined = movie_info.withColumn("_key", trimmed_code()).join(films, F.col("_key") == F.col("_code"), "full")
+    new = F.col("movieCd").isNull()
+    values = {
+        "movieCd": F.coalesce("movieCd", "_code"),
+        "movieNm": F.when(new, F.col("_movieNm")).otherwise(F.col("movieNm")),
+        "updated_at": F.when(new, F.col("_seen")).otherwise(F.col("updated_at")),
+        **{c: F.coalesce(c, f"_{c}") for c in ("openDt", "multiMovieYn", "repNationCd")},
+    }
+    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in movie_info.columns])
+
+
+def cohort_curves(feed: DataFrame, movie_info: DataFrame) -> DataFrame:
+    """Per opening week and day since opening: films with a national audience, their mean, and the week's films.
+
+    The master's earliest opening day counts, or else the feed's earliest;
+    films with neither are left out.
+    """
+    known = movie_info.groupBy(trimmed_code().alias("movieCd")).agg(F.min("openDt").alias("_master"))
+    told = feed.groupBy(trimmed_code().alias("movieCd")).agg(F.min(written_date()).alias("_feed"))
+    opened = F.coalesce("_master", "_feed")
+    days = (
+        national(feed).join(known, "movieCd", "left").join(told, "movieCd", "left").where(opened.isNotNull())
+        .select(
+            "movieCd", "value", F.trunc(opened, "week").alias("opening_week"),
+            F.date_diff(key_to_date("load_dt"), opened).alias("days_since_opening"),
+        )
+    )
+    curves = days.groupBy("opening_week", "days_since_opening").agg(
+        F.count("value").alias("films"), F.sum("value").cast("double").alias("_sum")
+    )
+    cohorts = days.groupBy("opening_week").agg(F.countDistinct("movieCd").alias("cohort_films"))
+    return curves.join(cohorts, "opening_week").select(
+        "opening_week", "days_since_opening", "films", (F.col("_sum") / F.col("films")).alias("avg_audience"), "cohort_films"
+    )
+
+
+def sales_drivers(facts: DataFrame, movie_info: DataFrame) -> DataFrame:
+    """Per day and label of the master: sales and the four factors that make them up."""
+    parts = {"sales": "salesAmt", "shows": "showCnt", "audience": "audiCnt"}
+    per_film = facts.groupBy("load_dt", "movieCd").agg(*[F.sum(m).alias(name) for name, m in parts.items()])
+    labelled = per_film.join(movie_info.select("movieCd", "multiMovieYn", "repNationCd"), "movieCd", "left")
+    dims = F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label")) for d in ("multiMovieYn", "repNationCd")
+    ])
+    sums = labelled.select("load_dt", *parts, F.inline(dims)).groupBy("load_dt", "dimension", "label").agg(
+        F.count(F.lit(1)).alias("films"), *[F.sum(name).cast("double").alias(name) for name in parts]
+    )
+    return sums.select(
+        "*", F.try_divide("shows", "films").alias("shows_per_film"), F.try_divide("audience", "shows").alias("audience_per_show"),
+        F.try_divide("sales", "audience").alias("sales_per_viewer"),
+    )

@@ -411,3 +411,34 @@ def coverage_gaps(feed: DataFrame, areas: DataFrame, start: int, end: int) -> Da
     return runs.groupBy("areaCd", "_run").agg(
         F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).alias("n_days")
     ).drop("_run")
+
+
+def refetch_plan(fetch_log: DataFrame, feed: DataFrame, areas: DataFrame, start: int, end: int) -> DataFrame:
+    """The ranked lists of every area and day of ``start..end`` that no request has delivered in full.
+
+    An answer without rows fulfils a list if it says so; any other must
+    deliver at least the positions it claims, and at least one.
+    """
+    delivered = feed.groupBy("request_id").agg(F.countDistinct("rnum").alias("_n"))
+    ok = F.coalesce(F.col("result_code") == "OK", F.lit(False))
+    full = F.coalesce((F.col("_n") >= 1) & (F.col("_n") >= F.coalesce("reported_rows", F.lit(0))), F.lit(False))
+    asked = fetch_log.join(delivered, "request_id", "left").groupBy(*LIST_KEYS).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("requested_at").alias("last_attempt"), F.max(ok).alias("_ok"),
+        F.max((ok & full) | F.coalesce(F.col("result_code") == "EMPTY", F.lit(False))).alias("_done"),
+    )
+    day = F.explode(F.sequence(key_to_date(F.lit(start)), key_to_date(F.lit(end))))
+    filters = F.array(*[
+        F.struct(F.lit(m).cast("string").alias("multiMovieYn"), F.lit(n).cast("string").alias("repNationCd"))
+        for m, n in (("Y", None), ("N", None), (None, "K"), (None, "F"))
+    ])
+    needed = areas.select("areaCd").union(fetch_log.select("areaCd")).distinct().select("areaCd", day.alias("_d")).select(
+        F.date_format("_d", "yyyyMMdd").cast("int").alias("load_dt"), "areaCd", F.inline(filters)
+    )
+    cond = F.lit(True)
+    for k in LIST_KEYS:
+        cond = cond & needed[k].eqNullSafe(asked[k])
+    reason = F.when(F.col("_ok"), "short").when(F.col("attempts") > 0, "failed").otherwise("never_asked")
+    return needed.join(asked, cond, "left").where(~F.coalesce("_done", F.lit(False))).select(
+        *[needed[k] for k in LIST_KEYS], reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        "last_attempt",
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayroll.operators.latest import FACTS_SCHEMA
 from dayroll.sources.tables import scan_partitioned
 from dayroll.spec import FEED_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA, MEASURES
 
@@ -85,6 +86,14 @@ def read_summary(spark: SparkSession, layout: Layout, dimension: str) -> DataFra
     return scan_partitioned(spark, layout.summary(dimension), summary_schema(dimension), missing_ok=True)
 
 
+def read_latest_lists(spark: SparkSession, layout: Layout) -> DataFrame:
+    return scan_partitioned(spark, layout.latest_lists, FEED_SCHEMA, missing_ok=True)
+
+
+def read_facts(spark: SparkSession, layout: Layout) -> DataFrame:
+    return scan_partitioned(spark, layout.facts, FACTS_SCHEMA, missing_ok=True)
+
+
 def with_day(df: DataFrame, day: int, columns: list[str]) -> DataFrame:
     """Put the day back as a constant integer column, in ``columns`` order."""
     return df.withColumn("load_dt", F.lit(int(day)).cast("int")).select(*columns)

@@ -14,6 +14,7 @@ CASES = [
     (merged.leading_multi_label, merged.LEADING_MULTI_LABEL_SQL),
     (merged.leading_nation_label, merged.LEADING_NATION_LABEL_SQL),
     (merged.merge_match_stats, merged.MERGE_MATCH_STATS_SQL),
+    (merged.preview_summaries, merged.PREVIEW_SUMMARIES_SQL),
     (merged.leading_segment, merged.LEADING_SEGMENT_SQL),
 ]
 

@@ -25,6 +25,8 @@ CASES = [
     (mv.label_conflicts, mv.LABEL_CONFLICTS_SQL),
     (mv.merged_with_movie_info, mv.MERGED_WITH_MOVIE_INFO_SQL),
     (mv.label_drift_by_movie, mv.LABEL_DRIFT_BY_MOVIE_SQL),
+    (mv.label_sales_drivers, mv.LABEL_SALES_DRIVERS_SQL),
+    (mv.release_cohort_curves, mv.RELEASE_COHORT_CURVES_SQL),
     (mv.area_share_shift, mv.AREA_SHARE_SHIFT_SQL),
 ]
 

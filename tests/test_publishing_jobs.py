@@ -1,5 +1,6 @@
 import pytest
 
+from dayroll.jobs import feed_checks as fc
 from dayroll.jobs import movies as mv
 from dayroll.jobs import publishing as pl
 from tests.oracle import check
@@ -16,6 +17,8 @@ CASES = [
     (pl.upsert_merged_by_key, pl.UPSERT_MERGED_BY_KEY_SQL),
     (pl.changed_rows_since_publish, pl.CHANGED_ROWS_SINCE_PUBLISH_SQL),
     (pl.stale_label_rows, pl.STALE_LABEL_ROWS_SQL),
+    (pl.append_summaries_rerun, pl.APPEND_SUMMARIES_RERUN_SQL),
+    (pl.refetch_plan, fc.REFETCH_PLAN_SQL),
     (pl.refetch_fanout_share, pl.REFETCH_FANOUT_SHARE_SQL),
 ]
 
