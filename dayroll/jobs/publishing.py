@@ -39,16 +39,21 @@ def stage_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily.stage_day(spark, feed(spark, sf_dir), layout, RUN_DAY)
 
 
-def run_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_day(spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = (RUN_DAY,)) -> DataFrame:
     """The daily job for one day: stage, merge, publish merged rows and both summaries."""
-    layout = fresh_layout(spark, "run_day")
-    return daily.run_day(spark, feed(spark, sf_dir), layout, RUN_DAY)
+    (day,) = days
+    return daily.run_day(spark, feed(spark, sf_dir), _layout(spark, root, "run_day"), day)
 
 
-def backfill_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily job for every day of a range in one go; the per-nation summaries of the range."""
-    layout = fresh_layout(spark, "backfill")
-    return daily.backfill(spark, feed(spark, sf_dir), layout, RANGE_START, RANGE_END)
+def _layout(spark: SparkSession, root: str | None, name: str) -> Layout:
+    return Layout(root) if root else fresh_layout(spark, name)
+
+
+def backfill_range(
+    spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = (RANGE_START, RANGE_END)
+) -> DataFrame:
+    """The daily job for every day from the first to the last of ``days`` in one go; the range's per-nation summaries."""
+    return daily.backfill(spark, feed(spark, sf_dir), _layout(spark, root, "backfill"), min(days), max(days))
 
 
 def _published_copy(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
@@ -67,10 +72,12 @@ def catch_up_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def replace_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reload chosen days of the published merged table from the feed."""
-    _, target = _published_copy(spark, sf_dir, "replace_days")
-    return daily.replace_merged_days(spark, feed(spark, sf_dir), target, RELOAD_DAYS)
+def replace_days(
+    spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = RELOAD_DAYS
+) -> DataFrame:
+    """Reload chosen days of the merged table under ``root``, or of a copy of the published one, from the feed."""
+    target = Layout(root).merged if root else _published_copy(spark, sf_dir, "replace_days")[1]
+    return daily.replace_merged_days(spark, feed(spark, sf_dir), target, days)
 
 
 def append_day_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,8 +100,7 @@ def publish_days_to_root(
     spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = (RUN_DAY, RUN_DAY + 1, RUN_DAY)
 ) -> DataFrame:
     """The daily job for chosen days into the lasting tables under ``root``; their rows and sales per day."""
-    layout = Layout(root) if root else fresh_layout(spark, "lasting")
-    return lasting.publish_days(spark, feed(spark, sf_dir), layout, days)
+    return lasting.publish_days(spark, feed(spark, sf_dir), _layout(spark, root, "lasting"), days)
 
 
 def publish_complete_areas(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,3 +21,12 @@ def test_writes_result_to_a_new_path(spark, sf001):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         main(["merged.leading_nation_label", sf001, "--output", out])  # never overwrites
+
+
+def test_runs_chosen_days_into_a_given_root(spark, odd, tmp_path):
+    root = str(tmp_path / "root")
+    for day in ("20240318", "20240319", "20240318"):
+        main(["publishing.run_day", odd, "--root", root, "--days", day, "--show", "1"])
+    assert sorted(os.listdir(os.path.join(root, "sum_nation")))[-2:] == ["load_dt=20240318", "load_dt=20240319"]
+    with pytest.raises(SystemExit):
+        main(["merged.summarize_by_nation", odd, "--root", root])
