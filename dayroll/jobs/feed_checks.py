@@ -10,6 +10,7 @@ from dayroll.functions.parsing import VALUE_TYPE, coerce_measures as coerce
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.sql import NUMBER_REGEX, parsed
 from dayroll.operators import quality
+from dayroll.operators.latest import movie_day_values
 from dayroll.sources.sinks import append_partitioned
 from dayroll.sources.tables import scan_partitioned
 from dayroll.spec import FEED_SCHEMA, MEASURES
@@ -121,6 +122,14 @@ def refetch_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.refetch_plan(log, feed(spark, sf_dir), table(spark, sf_dir, "areas"), *_span(log))
 
 
+def audience_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Area-days whose audience departs from the area's other days and the day's other areas, to catch faulty deliveries."""
+    values = movie_day_values(feed(spark, sf_dir), ["audiCnt"])
+    area_days = values.groupBy("load_dt", "areaCd").agg(F.sum("audiCnt").cast("double").alias("audience"))
+    names = table(spark, sf_dir, "areas").select("areaCd", "areaNm", "upperNm")
+    return quality.audience_anomalies(area_days).join(names, "areaCd", "left")
+
+
 QUARANTINE_COLUMNS = ["request_id", "load_dt", "areaCd", "rnum", "movieCd", "multiMovieYn", "repNationCd"]
 
 

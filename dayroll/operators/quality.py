@@ -442,3 +442,23 @@ def refetch_plan(fetch_log: DataFrame, feed: DataFrame, areas: DataFrame, start:
         *[needed[k] for k in LIST_KEYS], reason.alias("reason"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         "last_attempt",
     )
+
+
+def audience_anomalies(area_days: DataFrame, limit: float = 6.0) -> DataFrame:
+    """Area-days whose ``audience`` is far from what the area and the day suggest.
+
+    Expected is the area's median over its days, scaled by how the day went
+    in all areas.  The departure is the logarithm of audience over expected,
+    in units of the median departure of all area-days; from ``limit`` units on
+    a row is returned.  Rows without a positive audience are left out.
+    """
+    rows = area_days.where(F.col("audience") > 0).select("load_dt", "areaCd", "audience", F.ln("audience").alias("_log"))
+    areas = rows.groupBy("areaCd").agg(F.median("_log").alias("_area"))
+    rows = rows.join(areas, "areaCd").withColumn("_rest", F.col("_log") - F.col("_area"))
+    days = rows.groupBy("load_dt").agg(F.percentile_approx("_rest", 0.5, 10_000).alias("_day"))
+    rows = rows.join(days, "load_dt").withColumn("_off", F.col("_rest") - F.col("_day"))
+    usual = rows.agg(F.percentile_approx(F.abs("_off"), 0.5, 10_000)).first()[0] or 0.0  # one number
+    departure = F.col("_off") / F.lit(max(usual, 0.01))
+    return rows.where(F.abs(departure) >= limit).select(
+        "load_dt", "areaCd", "audience", F.exp(F.col("_area") + F.col("_day")).alias("expected"), departure.alias("departure")
+    )

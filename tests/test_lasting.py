@@ -1,4 +1,4 @@
-"""Lasting tables, complete areas and the completed movie master, on small made-up rows."""
+"""Lasting tables, complete areas, anomalies and the completed movie master, on small made-up rows."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ import pytest
 
 from dayroll.operators.master import complete_master
 from dayroll.operators.merge import merge_feeds
-from dayroll.operators.quality import refetch_plan
+from dayroll.operators.quality import audience_anomalies, refetch_plan
 from dayroll.plans import daily, lasting
 from dayroll.plans.layout import Layout
 from dayroll.spec import AREAS_SCHEMA, FETCH_LOG_SCHEMA, MOVIE_INFO_SCHEMA
@@ -71,3 +71,13 @@ def test_master_is_completed_but_never_changed(spark):
     new = rows["m2"]
     assert (new.movieNm, new.openDt, new.multiMovieYn, new.repNationCd) == ("Film", dt.date(2024, 3, 1), "N", "K")
     assert new.updated_at == dt.datetime(2024, 4, 1) and new.genres is None
+
+
+def test_faulty_area_days_stand_out(spark):
+    # Audience grows with the area, doubles on every fifth day and varies a little; two days are faulty.
+    rows = {(20240300 + d, f"A{a}"): 100.0 * a * (1 + (d % 5 == 0)) * (1 + (d * a % 7) / 50) for d in range(1, 21) for a in range(1, 11)}
+    rows[20240307, "A3"] *= 10
+    rows[20240312, "A8"] /= 10
+    df = spark.createDataFrame([(*k, v) for k, v in rows.items()], "load_dt int, areaCd string, audience double")
+    found = {(r.load_dt, r.areaCd): r.departure > 0 for r in audience_anomalies(df).collect()}
+    assert found == {(20240307, "A3"): True, (20240312, "A8"): False}
