@@ -7,8 +7,8 @@ another; each further URL goes to the model under which it is likelier.
 The models are Markov models of variable order.  The chance of a character
 after its context is mixed from contexts of all lengths up to ``ORDER - 1``,
 each counting by how often it was seen, so a rare context defers to a shorter
-one.  Counts are kept by hash in tables of ``CELLS`` cells, so their size is
-fixed however many URLs there are.
+one.  The counts are a table with a row for each context seen, which grows with
+the URLs; a URL finds those of its own contexts by a join.
 
 The difference of the two log-likelihoods is divided by the URL's length.  It
 is calibrated by the URLs with a rule: the verdict changes half-way between the
@@ -35,8 +35,8 @@ RULES = (
     ("com/de/", "block"),
 )
 ORDER = 5
-CELLS = 1 << 16
 MIXED = 4.0  # a context counts as much as the shorter ones when seen this often
+UNIT = 1e-9  # log-likelihoods are added up in whole units, so that their order does not matter
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -56,37 +56,37 @@ def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RU
     return found
 
 
-def _with_cells(urls: DataFrame) -> DataFrame:
-    """Add ``_cells1`` to ``_cells5``: the cell of the 1 to 5 characters that end at each place of ``_url``.
+def _grams(urls: DataFrame, start: int) -> DataFrame:
+    """``_id``, verdict and ``gram``, the ORDER characters that end at each place of host and path from ``start`` on.
 
     Place 0 is the start, which counts as a character of its own.
     """
+    urls = urls.select("_id", "verdict", F.concat("host", "path").alias("_url")).where("_url <> ''")
     urls = urls.withColumn("_padded", F.concat(F.lit("^" * ORDER), F.col("_url")))
-    places = f"sequence({ORDER}, length(_padded))"
-    return urls.withColumns({
-        f"_cells{n}": F.expr(f"transform({places}, i -> cast(pmod(xxhash64(substring(_padded, i - {n - 1}, {n})), {CELLS}) as int))")
-        for n in range(1, ORDER + 1)
-    })
+    grams = F.expr(f"transform(sequence({start}, length(_url)), i -> substring(_padded, i + 1, {ORDER}))")
+    return urls.select("_id", "verdict", F.explode(grams).alias("gram"))
 
 
-def _model(urls: DataFrame, verdict: str) -> Column:
-    """How often each cell was seen in the URLs with this verdict, as a constant array of CELLS numbers."""
-    cells = F.flatten(F.array(*(F.col(f"_cells{n}") for n in range(1, ORDER + 1))))
-    seen = dict(urls.where(F.col("verdict") == verdict).select(F.explode(cells).alias("cell")).groupBy("cell").count().collect())
-    return F.split(F.lit(",".join(str(seen.get(cell, 0)) for cell in range(CELLS))), ",").cast("array<double>")
+def _ratios(urls: DataFrame) -> DataFrame:
+    """Each ``gram`` of the URLs with the ``ratio`` of its last character's chances: the log of allowed to blocked, in units."""
+    verdicts = ("allow", "block")
+    whole = _grams(urls, 0).groupBy("gram").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in verdicts))
+    parts = whole.select(F.explode(F.expr(f"transform(sequence(1, {ORDER}), n -> substring(gram, n))")).alias("gram"), *verdicts)
+    seen = stored(parts.groupBy("gram").agg(*(F.sum(v).alias(v) for v in verdicts)), "url-grams")
 
-
-def _likelihood(model: Column, i: Column) -> Column:
-    """The model's chance of the character at place ``i`` after what stands before it."""
-
-    def seen(n: int, place: Column) -> Column:
-        return F.get(model, F.get(F.col(f"_cells{n}"), place))
-
-    chance = F.lit(1 / 128)
+    context = seen.select(F.col("gram").alias("_context"), *(F.col(v).alias(f"{v}_context") for v in verdicts))
+    seen = stored(seen.where("length(gram) > 1").join(context, F.expr("left(gram, length(gram) - 1) = _context")), "url-contexts")
+    chances = None
     for n in range(2, ORDER + 1):
-        context = seen(n - 1, i - 1)
-        chance = (F.least(seen(n, i), context) + MIXED * chance) / (context + MIXED)
-    return chance
+        longer = seen.where(F.length("gram") == n)
+        if chances is None:
+            longer = longer.withColumns({f"{v}_shorter": F.lit(1 / 128) for v in verdicts})
+        else:
+            longer = longer.join(chances, F.expr("substring(gram, 2) = _shorter"))
+        chance = {v: (F.col(v) + MIXED * F.col(f"{v}_shorter")) / (F.col(f"{v}_context") + MIXED) for v in verdicts}
+        chances = longer.select(F.col("gram").alias("_shorter"), *(c.alias(f"{v}_shorter") for v, c in chance.items()))
+    ratio = F.round(F.log(F.col("allow_shorter") / F.col("block_shorter")) / UNIT).cast("bigint")
+    return stored(chances.select(F.col("_shorter").alias("gram"), ratio.alias("ratio")), "url-ratios")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
@@ -94,17 +94,12 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     host, path = split_url(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path})
     pages = pages.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-    pages = pages.withColumns({"rule": F.col("_rule.rule"), "verdict": F.col("_rule.verdict"), "_url": F.concat("host", "path")})
-    pages = _with_cells(pages.drop("_rule"))
-
-    urls = pages.where("_url <> ''")
-    allowed, blocked = _model(urls, "allow"), _model(urls, "block")
-    ratio = F.transform(F.array(F.struct(allowed.alias("allowed"), blocked.alias("blocked"))), lambda models: F.aggregate(
-        F.sequence(F.lit(1), F.length("_url")), F.lit(0.0),
-        lambda total, i: total + F.log(_likelihood(models["allowed"], i) / _likelihood(models["blocked"], i)),
-    ))
-    score = F.when(F.col("_url") != "", F.get(ratio, F.lit(0)) / F.length("_url"))
-    scored = stored(pages.withColumn("score", score).drop("_url", "_padded", *(f"_cells{n}" for n in range(1, ORDER + 1))), "url-scores")
+    pages = pages.withColumns({"rule": F.col("_rule.rule"), "verdict": F.col("_rule.verdict")}).drop("_rule")
+    pages = stored(pages.withColumn("_id", F.monotonically_increasing_id()), "urls")
+
+    sums = _grams(pages, 1).join(_ratios(pages), "gram").groupBy("_id").agg((F.sum("ratio") * UNIT).alias("score"))
+    score = F.col("score") / F.length(F.concat("host", "path"))
+    scored = stored(pages.join(sums, "_id", "left").withColumn("score", score).drop("_id"), "url-scores")
 
     def median(verdict: str) -> Column:
         return F.percentile_approx(F.when(F.col("verdict") == verdict, F.col("score")), 0.5, 10_000)

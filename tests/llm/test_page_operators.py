@@ -1,7 +1,10 @@
 """Operators on web pages; all pages and URLs are made up."""
 
 import base64
+import collections
 import hashlib
+import math
+import random
 
 import pytest
 
@@ -66,3 +69,28 @@ def test_url_rules_and_models(spark):
     assert found[501].verdict == "block"
     assert (found[502].host, found[502].path, found[502].verdict) == ("", "", "allow") == (found[503].host, found[503].path, found[503].verdict)
     assert (found[504].host, found[504].path, found[504].rule) == ("b.test", "/good/x:", "test/") or found[504].path == "/good/x://y"
+
+
+def test_url_models_tell_all_contexts_apart(spark):
+    draw = random.Random(5)
+    urls = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40)) + draw.choice((".good/", ".bad/", ".new/")) for _ in range(2000)]
+    seen = {"good": collections.Counter(), "bad": collections.Counter()}
+    for url in urls:
+        padded = "^^^^^" + url
+        seen.get(url.split(".")[1].strip("/"), collections.Counter()).update(padded[i - n : i] for i in range(5, len(padded) + 1) for n in range(1, 6))
+    assert len(seen["good"]) > 1 << 16
+
+    def chance(counts, text):
+        value = 1 / 128
+        for n in range(2, 6):
+            value = (counts[text[-n:]] + url_filter.MIXED * value) / (counts[text[-n:-1]] + url_filter.MIXED)
+        return value
+
+    def score(url):
+        ends = [("^^^^^" + url)[i - 5 : i] for i in range(6, len(url) + 6)]
+        return sum(math.log(chance(seen["good"], e) / chance(seen["bad"], e)) for e in ends) / len(url)
+
+    rows = spark.createDataFrame([(i, f"http://{url}") for i, url in enumerate(urls)], "page_id bigint, url string")
+    found = {r.page_id: r.score for r in url_filter.judge_urls(rows, (("good/", "allow"), ("bad/", "block"))).collect()}
+    for i in range(1, 300):
+        assert found[i] - found[0] == pytest.approx(score(urls[i]) - score(urls[0]), abs=1e-6)
