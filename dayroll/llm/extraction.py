@@ -7,6 +7,12 @@ in the page, neither is anything outside it), link density, length and density
 of stop words.  Short or unclear blocks stay open.  The second pass gives each
 open block the label of the nearest decided block of its region.
 
+Class names and forms are weak signs, as both also stand on wrappers of whole
+pages.  A main element inside them is text all the same, as is an article in a
+form.  Articles in elements with such a name, and forms themselves, are judged
+like other parts of the page if the largest is one of them and has more text
+than all that stands outside.
+
 Odd input: a null or empty page has an empty text.  Unclosed elements end with
 the element around them.  Pages of any length are read whole.
 """
@@ -45,13 +51,16 @@ h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td
 HIDDEN = frozenset("script style noscript template title iframe object svg math select textarea button".split())
 #: Elements that end where the next of their kind begins.
 UNCLOSED = frozenset("p li dt dd tr td th".split())
-ASIDE = frozenset("nav aside footer form menu dialog".split())
-ARTICLE = frozenset(("article", "main"))
+ASIDE = frozenset("nav aside footer menu dialog".split())
 #: Words in the class, id or role of an element that holds no main text.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|"
     r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|disqus|share|sharing|social|related|widget|pagination|"
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Parts of names that tell what a page has or lacks, such as has-sidebar.
+MODIFIERS = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
+#: Kinds of regions that are asides unless they outweigh the rest of the page, and what they are then.
+DOUBTFUL = {"form": "page", "form in article": "article", "boxed article": "article"}
 
 LONG, SHORT = 200, 70  # characters
 LINKED = 0.5  # share of characters in links from which a block is a list of links
@@ -63,13 +72,30 @@ _WORD = re.compile(r"[^\W\d_]+")
 @dataclass
 class Block:
     region: int  # number of the nearest element that sets a region, 0 for the page
-    kind: str  # "page", "article" or "aside"
+    kind: str  # "page", "article", "aside", "named" (an aside by its name) or one of DOUBTFUL
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
     good: bool | None = None
 
 
+def region_kind(tag: str, names: str, around: str) -> str:
+    """The kind of region inside an element, given its class, id and role and the kind around it."""
+    if around == "aside" or tag in ("html", "body", "hr"):
+        return around
+    if tag in ASIDE or tag == "header" and around in ("page", "form"):
+        return "aside"
+    if tag == "main":
+        return "article"
+    if names and ASIDE_NAMES.search(MODIFIERS.sub("", names)):
+        return "boxed article" if tag == "article" and around in ("page", "form") else "named"
+    if tag == "article":
+        return "boxed article" if around in ("named", "boxed article") else "article"
+    if tag == "form":
+        return {"page": "form", "form": "form", "article": "form in article"}.get(around, "named")
+    return around
+
+
 class BlockParser(HTMLParser):
     """Collects the blocks of a page in order."""
 
@@ -98,12 +124,7 @@ class BlockParser(HTMLParser):
                 self.regions.pop()
             kind = self.regions[-1][2] if self.regions else "page"
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            if kind == "aside" or tag in ("html", "body", "hr"):
-                new = kind
-            elif tag in ASIDE or tag == "header" and kind == "page" or names and ASIDE_NAMES.search(names):
-                new = "aside"
-            else:
-                new = "article" if tag in ARTICLE else kind
+            new = region_kind(tag, names, kind)
             if new != kind:
                 self.numbers += 1
                 self.regions.append([tag, self.numbers, new, 0])
@@ -143,9 +164,25 @@ class BlockParser(HTMLParser):
             self.block.linked += len(data.strip())
 
 
+def settle(blocks: list[Block]) -> None:
+    """Say what the doubtful regions are, by their text outside links."""
+    outside, inside = 0, {}
+    for block in blocks:
+        if block.kind in DOUBTFUL:
+            region = block.region, block.kind
+            inside[region] = inside.get(region, 0) + len(block.text) - block.linked
+        elif block.kind in ("page", "article"):
+            outside += len(block.text) - block.linked
+    largest = max(inside, key=inside.get, default=None)
+    weighty = largest[1] if largest and inside[largest] > outside else None
+    for block in blocks:
+        if block.kind in DOUBTFUL:
+            block.kind = DOUBTFUL[block.kind] if block.kind == weighty else "aside"
+
+
 def decide(block: Block, has_article: bool) -> bool | None:
     """First pass: whether a block is main text; None if it stays open."""
-    if block.kind == "aside" or has_article and block.kind != "article":
+    if block.kind in ("aside", "named") or has_article and block.kind != "article":
         return False
     if block.linked >= LINKED * len(block.text):
         return False
@@ -190,6 +227,7 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.pieces).split())
         if block.text:
             blocks.append(block)
+    settle(blocks)
     has_article = any(b.kind == "article" for b in blocks)
     for block in blocks:
         block.good = decide(block, has_article)

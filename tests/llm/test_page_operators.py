@@ -46,6 +46,15 @@ PROSE = "This is the text of the page and it is long enough for the rules to see
     (f"<script>var a='<p>{PROSE}</p>'</script><style>p{{}}</style><main>Only <i>this</i>\n &lt;text&gt;</main>", "Only this <text>"),
     (f"<ul><li><a href=/1>{PROSE}</a></li></ul><p>{PROSE}", PROSE.strip()),
     ("<article><div><p>Cut", "Cut"),
+    (f"<div class='content has-sidebar'><article><p>{PROSE}</article></div>", PROSE.strip()),
+    (f"<div class='layout no-sidebar'><p>{PROSE}</div>", PROSE.strip()),
+    (f"<div class='page widget'><article><h1>Title</h1><p>{PROSE}</article></div><p>(c)", f"Title\n\n{PROSE.strip()}"),
+    (f"<main><h1>Title</h1><div class='social'><article><p>{PROSE}</article></div></main>", f"Title\n\n{PROSE.strip()}"),
+    (f"<form id=aspnetForm><nav>Menu</nav><article><p>{PROSE}</article></form>", PROSE.strip()),
+    (f"<form id=aspnetForm><nav>Menu</nav><div><p>{PROSE}</div></form>", PROSE.strip()),
+    (f"<form><p>{PROSE}{PROSE}<div class=related><article><p>{PROSE}</article></div></form>", (PROSE * 2).strip()),
+    (f"<div><p>{PROSE}{PROSE}</div><div class=related><article><p>{PROSE}</article></div><form><p>{PROSE}</form>", (PROSE * 2).strip()),
+    (f"<article><p>{PROSE}{PROSE}</article><div id=comments><article><p>{PROSE}</article></div>", (PROSE * 2).strip()),
 ])
 def test_main_text(html, text):
     assert extraction.main_text(html) == text
