@@ -4,7 +4,9 @@ A page is cut into blocks at its block-level elements.  The first pass decides
 blocks by their region (menus, page headers and footers, sidebars, forms,
 notices, adverts and reader comments are never text; with an article element
 in the page, neither is anything outside it), link density, length and density
-of stop words.  Short or unclear blocks stay open.  The second pass gives each
+of stop words.  Stop words are known for four languages only, so a long block is
+text without them, too, unless it is a mere list of words on a page in one of
+these languages.  Short or unclear blocks stay open.  The second pass gives each
 open block the label of the nearest decided block of its region.
 
 Class names and forms are weak signs, as both also stand on wrappers of whole
@@ -65,8 +67,12 @@ DOUBTFUL = {"form": "page", "form in article": "article", "boxed article": "arti
 LONG, SHORT = 200, 70  # characters
 LINKED = 0.5  # share of characters in links from which a block is a list of links
 DENSE = 0.3  # share of stop words from which a block reads as prose
+COVERED = 0.2  # share of stop words from which a page is in a language with known ones
+SPARSE = 0.05  # share of stop words below which a block without sentences may be a list of words
 
 _WORD = re.compile(r"[^\W\d_]+")
+_SENTENCE = re.compile(r"[.!?\u2026](?:\W|$)")
+_FOREIGN = re.compile(r"[^\W\d_\u0000-\u024f]")  # letters that none of the four languages has
 
 
 @dataclass
@@ -180,18 +186,29 @@ def settle(blocks: list[Block]) -> None:
             block.kind = DOUBTFUL[block.kind] if block.kind == weighty else "aside"
 
 
-def decide(block: Block, has_article: bool) -> bool | None:
-    """First pass: whether a block is main text; None if it stays open."""
+def decide(block: Block, has_article: bool, covered: bool) -> bool | None:
+    """First pass: whether a block is main text; None if it stays open.
+
+    ``covered`` says that the page is in a language with known stop words.
+    """
     if block.kind in ("aside", "named") or has_article and block.kind != "article":
         return False
     if block.linked >= LINKED * len(block.text):
         return False
     if len(block.text) < SHORT:
         return None
-    words = _WORD.findall(block.text.lower())
-    if sum(w in STOP_WORDS for w in words) >= DENSE * len(words) > 0:
+    share = stop_words(block.text)
+    if share >= DENSE:
         return True
-    return None if block.kind == "article" or len(block.text) < LONG else False
+    if block.kind == "article" or len(block.text) < LONG:
+        return None
+    return not covered or share >= SPARSE or bool(_SENTENCE.search(block.text) or _FOREIGN.search(block.text))
+
+
+def stop_words(text: str) -> float:
+    """The share of stop words among the words of a text."""
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
 
 
 def inherit(blocks: list[Block]) -> None:
@@ -229,8 +246,9 @@ def main_text(html: str | None) -> str:
             blocks.append(block)
     settle(blocks)
     has_article = any(b.kind == "article" for b in blocks)
+    covered = not has_article and stop_words(" ".join(b.text for b in blocks if b.kind == "page")) >= COVERED
     for block in blocks:
-        block.good = decide(block, has_article)
+        block.good = decide(block, has_article, covered)
     inherit(blocks)
     return "\n\n".join(b.text for b in blocks if b.good)
 

@@ -38,6 +38,12 @@ def test_archives_hold_each_payload_once(spark, pages, tmp_path, least):
 PROSE = "This is the text of the page and it is long enough for the rules to see that it is the one that was meant. "
 
 
+ITALIAN = "Ogni mattina Giulia apriva le finestre della vecchia casa e guardava il mare, mentre suo fratello preparava caffè e pane. " * 2
+RUSSIAN = "Каждое утро старый мельник спускался к реке и смотрел, насколько поднялась вода после ночного дождя. " * 3
+LEGAL = "Initial Developer hereby grants You worldwide, royalty-free, non-exclusive license, subject to third party intellectual property claims. " * 2
+TAGS = "garden tools spade rake hose bucket gloves seeds " * 6
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", ""),
     (f"<nav><a href=/>Home</a></nav><article><h1>A&nbsp;title</h1><p>{PROSE}<br>x<p>Short.</article><footer>(c)</footer>", f"A title\n\n{PROSE}x\n\nShort."),
@@ -46,6 +52,8 @@ PROSE = "This is the text of the page and it is long enough for the rules to see
     (f"<script>var a='<p>{PROSE}</p>'</script><style>p{{}}</style><main>Only <i>this</i>\n &lt;text&gt;</main>", "Only this <text>"),
     (f"<ul><li><a href=/1>{PROSE}</a></li></ul><p>{PROSE}", PROSE.strip()),
     ("<article><div><p>Cut", "Cut"),
+    *((f"<div><p>{long}<p>Short.</div>", f"{long.strip()}\n\nShort.") for long in (ITALIAN, RUSSIAN, LEGAL)),
+    (f"<div><p>{PROSE * 3}<p>{RUSSIAN}<p>{TAGS}</div>", f"{(PROSE * 3).strip()}\n\n{RUSSIAN.strip()}"),
     (f"<div class='content has-sidebar'><article><p>{PROSE}</article></div>", PROSE.strip()),
     (f"<div class='layout no-sidebar'><p>{PROSE}</div>", PROSE.strip()),
     (f"<div class='page widget'><article><h1>Title</h1><p>{PROSE}</article></div><p>(c)", f"Title\n\n{PROSE.strip()}"),
