@@ -2,9 +2,13 @@
 
 Each text is measured in five ways.  Texts that pass two fixed base rules feed
 quantile sketches, one for each measure, language and source.  Sketches merge,
-so small groups fall back on those of their language or of everything without
-another look at the texts.  A text is kept if none of its measures lies beyond
-its group's usual range: the quartiles, widened by a few times their distance.
+so those of a language and of everything need no further look at the texts.  A
+text is kept if none of its measures lies beyond its group's usual range: the
+quartiles, widened by a few times their distance.
+
+The quartiles of a group are mixed with those of its language, and these with
+those of everything.  The share of the group's own grows smoothly with its
+texts, so the stranger a source is, the more texts it takes to bear it out.
 
 Odd input: a null or empty text has no words and fails the base rules; null
 languages and sources are groups of their own; an empty table gives an empty
@@ -34,7 +38,7 @@ MEASURES: dict[str, tuple[str, float, bool]] = {
     "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.1, False),
 }
 REACH = 4.0  # quartile distances beyond the quartiles
-LEAST_GROUP = 200  # texts from which a group's own sketches serve
+TRUST = 10.0  # each further so many texts leave the wider group 1/e of its share in the quartiles
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -93,8 +97,11 @@ def thresholds(measured: DataFrame) -> DataFrame:
     joined = joined.join(merged("all"), F.least("n", nothing) == F.least("all_n", nothing))  # the one row, by equal zeros
 
     def quantile(name: str, share: float) -> Column:
-        best = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).when(F.col("lang_n") >= LEAST_GROUP, F.col(f"lang_{name}"))
-        return F.kll_sketch_get_quantile_double(best.otherwise(F.col(f"all_{name}")), F.lit(share))
+        mixed = F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(share))
+        for level in ("lang_", ""):
+            own = F.kll_sketch_get_quantile_double(f"{level}{name}", F.lit(share))
+            mixed = own + (mixed - own) * F.exp(-F.col(f"{level}n") / TRUST)
+        return mixed
 
     ranges = []
     for name, (_, least, both) in MEASURES.items():

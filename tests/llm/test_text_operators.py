@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from dayroll.llm import decontamination, mixing, quality_rules, quality_scorer, sharding, similar_texts, token_records
+from dayroll.llm.storage import stored
 
 BLANK_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -55,6 +56,19 @@ def test_quality_limits_follow_each_group(spark):
     assert not kept[1000] and not kept[1001]
 
 
+def test_quality_limits_of_small_groups(spark):
+    """Small sources have limits of their own, too, but a few texts alone do not make theirs."""
+    sizes = {"news": 500, "forum": 100, "board": 40, "odd": 2}
+    rows = [
+        (f"{source}{i}", "en", source, " ".join(f"w{i:03}n{k:02}" + ("" if source == "news" else "#") for k in range(60)))
+        for source, size in sizes.items() for i in range(size)
+    ]
+    rows.append(("junk", "en", "forum", " ".join(f"x{k}###" for k in range(60))))
+    measured = stored(quality_rules.measure(spark.createDataFrame(rows, "doc_id string, lang string, source string, text string")), "measures")
+    judged = quality_rules.judge(measured, quality_rules.thresholds(measured)).where("kept")
+    assert collections.Counter(r.source for r in judged.collect()) == {"news": 500, "forum": 100, "board": 40}
+
+
 @pytest.mark.parametrize("window, block_words", [(10, 10**6), (4, 10**6), (4, 50)])
 def test_contamination_matches_a_search_for_every_window(spark, window, block_words):
     rng, vocabulary = np.random.default_rng(5), ["a", "B", "c", "\u00e9", "9"]
