@@ -204,7 +204,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     """Components of linked texts: doc_id, n_shingles and component_id (the smallest doc_id reached), a row for each row of ``docs``."""
     signed = stored(signatures(docs), "signatures")
     classes = signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "n_shingles", "bands"))).alias("first")
     )
     banded = classes.where("first.doc_id is not null").select(
         F.col("first.doc_id").alias("rep"), F.col("first.n_shingles").alias("n"), F.explode("first.bands").alias("key")

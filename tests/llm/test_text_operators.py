@@ -121,6 +121,12 @@ def test_components_match_all_pairs(spark, docs, texts):
     assert similar_texts.similar_components(docs.limit(0)).count() == 0
 
 
+def test_a_copy_without_an_id_hides_no_near_copies(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " end")], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in similar_texts.similar_components(docs).collect()} == {None: 1, 1: 1, 2: 1}
+
+
 def test_components_of_a_family_of_near_copies(spark):
     rng = np.random.default_rng(2)
     base = [f"w{k}" for k in range(150)]
