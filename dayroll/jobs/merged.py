@@ -34,51 +34,46 @@ def summarize_by_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _summary_job(spark: SparkSession, sf_dir: str, dimension: str) -> DataFrame:
     layout = fresh_layout(spark, f"summary-{dimension}")
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    append_partitioned(summaries.summarize_by(merged, dimension), layout.summary(dimension), ("load_dt",))
+    append_partitioned(summaries.summarize_merged(feed(spark, sf_dir), dimension), layout.summary(dimension), ("load_dt",))
     return read_summary(spark, layout, dimension)
 
 
 def label_summaries_one_pass(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Both label summaries from one scan, as (load_dt, dimension, label, sums)."""
-    return summaries.summarize_both(merge_ops.merge_feeds(feed(spark, sf_dir)))
+    """Both label summaries from one aggregation, as (load_dt, dimension, label, sums)."""
+    return summaries.summaries_of_pairs(summaries.merged_pair_parts(feed(spark, sf_dir)))
 
 
 def summarize_by_area_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 14 measure sums per day, area and nation label."""
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    return summaries.sum_measures(merged, ["load_dt", "areaCd", "repNationCd"], MEASURES)
+    return summaries.summarize_merged(feed(spark, sf_dir), LABELS[1], by=["areaCd"])
 
 
 def label_pair_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merged row count, sales and audience per day and pair of both labels."""
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    counted = merged.withColumn("n_rows", F.lit(1))
-    sums = summaries.sum_measures(counted, ["load_dt", *LABELS], ["n_rows", "salesAmt", "audiCnt"])
+    counted, measures = feed(spark, sf_dir).withColumn("n_rows", F.lit(1)), ["n_rows", "salesAmt", "audiCnt"]
+    parts = summaries.merged_pair_parts(counted, measures=measures)
+    sums = summaries.add_parts(parts, ["load_dt", *LABELS], measures)
     return sums.select("load_dt", *LABELS, F.col("sum_n_rows").cast("bigint").alias("n_rows"), "sum_salesAmt", "sum_audiCnt")
 
 
 def summary_totals_agree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day and measure, whether the two label summaries have equal totals."""
-    return summaries.totals_agree(merge_ops.merge_feeds(feed(spark, sf_dir)))
+    return summaries.totals_of_pairs(summaries.merged_pair_parts(feed(spark, sf_dir)))
 
 
 def leading_multi_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, the film category label(s) with the highest summed sales."""
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    return summaries.leading_segment(summaries.summarize_by(merged, LABELS[0]), LABELS[0])
+    return summaries.leading_segment(summaries.summarize_merged(feed(spark, sf_dir), LABELS[0]), LABELS[0])
 
 
 def leading_nation_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, the nation label(s) with the highest summed sales."""
-    merged = merge_ops.merge_feeds(feed(spark, sf_dir))
-    return summaries.leading_segment(summaries.summarize_by(merged, LABELS[1]), LABELS[1])
+    return summaries.leading_segment(summaries.summarize_merged(feed(spark, sf_dir), LABELS[1]), LABELS[1])
 
 
 def leading_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day and label dimension, the label(s) with the highest summed sales."""
-    both = summaries.summarize_both(merge_ops.merge_feeds(feed(spark, sf_dir)))
-    return summaries.leading_segment(both, "label", by=("dimension",))
+    return summaries.leading_segment(label_summaries_one_pass(spark, sf_dir), "label", by=("dimension",))
 
 
 def merge_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.sql import MERGED_ROWS_SQL, latest_value, movie_day_sql, parsed
 from dayroll.operators import analytics, master
-from dayroll.operators.latest import FACT_MEASURES, movie_day_facts
+from dayroll.operators.latest import FACT_MEASURES, latest_list_snapshot, movie_day_facts
 from dayroll.operators.merge import merge_feeds
 from dayroll.plans.daily import computed
 from dayroll.plans.lasting import publish_facts

@@ -20,7 +20,7 @@ from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
 from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql
 from dayroll.operators import changes
 from dayroll.operators.merge import merge_counts, merge_feeds
-from dayroll.operators.summaries import add_parts, label_pair_parts
+from dayroll.operators.summaries import add_parts, merged_pair_parts
 from dayroll.plans import daily, lasting
 from dayroll.plans.layout import LABELS, Layout
 from dayroll.sources.sinks import overwrite_days
@@ -114,7 +114,7 @@ def publish_complete_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_summaries_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append one day's label summaries to the stored ones twice, as repeated append runs do."""
     layout = fresh_layout(spark, "append_summaries")
-    pairs = daily.computed(spark, label_pair_parts(merge_feeds(feed(spark, sf_dir))))
+    pairs = daily.computed(spark, merged_pair_parts(feed(spark, sf_dir)))
     both = {dim: add_parts(pairs, ["load_dt", dim], MEASURES) for dim in LABELS}
     for dim, summary in both.items():
         overwrite_days(summary, layout.summary(dim))
