@@ -46,7 +46,7 @@ def scan_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
     layout = fresh_layout(spark, "scan_partitioned")
     merged = merge_ops.merge_feeds(_day_rows(spark, sf_dir))
     write_day(merged.drop("load_dt"), layout.merged, DAY, partition_by=LABELS)
-    stored = scan_partitioned_op(spark, layout.merged, MERGED_SCHEMA, list(MERGED_COLUMNS))
+    stored = scan_partitioned_op(spark, layout.merged, MERGED_SCHEMA, list(MERGED_COLUMNS), labels=LABELS)
     return stored.groupBy("load_dt", *LABELS).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -143,9 +143,8 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
-    root, target = _published_copy(spark, sf_dir, "upsert")
-    source = merge_feeds(_latest(spark, sf_dir))
-    return daily.upsert_by_key(spark, source, target, f"{root}/upsert_staging")
+    target = _published_copy(spark, sf_dir, "upsert")[1]
+    return daily.upsert_by_key(spark, merge_feeds(_latest(spark, sf_dir)), target)
 
 
 def _published(spark: SparkSession, sf_dir: str) -> DataFrame:

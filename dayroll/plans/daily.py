@@ -9,19 +9,15 @@ Safety rules, in the order the jobs apply them:
 
 1. validate the day(s) and check that every day has feed rows *before*
    touching storage; absent input must never clear a stored day;
-2. compute new merged rows into a staging table before anything published
-   changes, so a merge that fails leaves the published days as they were; then
-   empty the days' summaries, replace the merged rows and write the summaries
-   last, so that summaries never describe merged rows that are not there;
-3. replace whole day directories (static overwrite), so label
-   sub-directories the new data no longer has do not survive;
-4. never read from a directory while replacing it: inputs that come from the
-   target itself are first written to a staging table.
+2. write merged rows and summaries as new versions, which may be computed from
+   the very rows that they are to replace;
+3. publish them together: readers see all tables and days as they were before,
+   or all as they are now.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +32,10 @@ from dayroll.plans.layout import (
     read_merged_table,
     read_staged,
     read_summary,
-    summary_schema,
-    without,
 )
 from dayroll.session import run_root
-from dayroll.sources.sinks import append_partitioned, clear_days, overwrite_days, write_day
+from dayroll.sources.sinks import append_partitioned, overwrite_days, write_day
+from dayroll.sources.versions import publish, read_version, write_version
 from dayroll.spec import DEFAULT_SPEC, MERGED_COLUMNS, MERGED_SCHEMA, BoxOfficeSpec
 
 
@@ -73,12 +68,6 @@ def computed(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def clear_summaries(spark: SparkSession, layout: Layout, days: Iterable[int]) -> None:
-    """Empty both label summaries of ``days``."""
-    for dim in LABELS:
-        clear_days(spark, layout.summary(dim), days, without(summary_schema(dim), "load_dt"))
-
-
 # ---------------------------------------------------------------- one day
 
 
@@ -93,14 +82,16 @@ def stage_day(
 
     Fails, leaving the stored copy as it was, when the day has no feed rows.
     With ``partition_by=LABELS`` the day is laid out by both labels, so that
-    each of the merge's two feed filters skips the other feed's files by their
-    statistics; keep one layout per staged table.
+    each of the merge's two feed filters reads its own feed's directories only; keep one layout per staged table.
     """
     day = validate_day(day)
-    rows = feed.where(F.col("load_dt") == day)
     require_input(feed, [day])
-    write_day(rows.drop("load_dt"), layout.staged, day, partition_by=partition_by)
-    return read_staged(spark, layout).where(F.col("load_dt") == day)
+    return _stage(spark, feed, layout, day, partition_by)
+
+
+def _stage(spark: SparkSession, feed: DataFrame, layout: Layout, day: int, partition_by: Sequence[str]) -> DataFrame:
+    write_day(feed.where(F.col("load_dt") == day).drop("load_dt"), layout.staged, day, partition_by=partition_by)
+    return read_staged(spark, layout, partition_by).where(F.col("load_dt") == day)
 
 
 def run_day(
@@ -117,78 +108,40 @@ def run_day(
     """
     day = validate_day(day)
     require_input(feed, [day])
-    staged = stage_day(spark, feed, layout, day, partition_by=stage_by)
-    merged = computed(spark, merge_feeds(staged, spec))
-    clear_summaries(spark, layout, [day])
-    write_day(merged.drop("load_dt"), layout.merged, day, partition_by=LABELS)
-    stored = read_merged(spark, layout).where(F.col("load_dt") == day)
-    pairs = computed(spark, label_pair_parts(stored, spec))
-    for dim in LABELS:
-        write_day(add_parts(pairs, ["load_dt", dim], spec.measures).drop("load_dt"), layout.summary(dim), day)
-    return stored
+    staged = _stage(spark, feed, layout, day, stage_by)
+    publish_with_summaries(spark, merge_feeds(staged, spec), layout, [day], spec)
+    return read_merged(spark, layout).where(F.col("load_dt") == day)
 
 
 # ---------------------------------------------------------------- many days
 
 
 def replace_days_of(
-    spark: SparkSession,
-    rows: DataFrame,
-    root: str,
-    days: Iterable[int],
-    partition_by: Sequence[str] = (),
-    schema=None,
-    before: Callable[[], None] | None = None,
+    spark: SparkSession, rows: DataFrame, table: str, days: Iterable[int], partition_by: Sequence[str] = ()
 ) -> None:
-    """Make each named day of a table hold exactly ``rows`` of that day.
+    """Make each named day of a table hold exactly ``rows`` of that day, all at once.
 
-    ``rows`` carries ``load_dt`` and may be read from ``root`` itself: it is
-    computed into a staging table first, so a failure up to then changes
-    nothing.  Then ``before`` is called, each day directory is emptied with a
-    static overwrite, and all days are appended in one job.
+    ``rows`` carries ``load_dt`` and may be read from the table itself.
     """
     days = sorted({int(d) for d in days})
-    rows = computed(spark, rows.where(F.col("load_dt").isin(days)))
-    if before:
-        before()
-    data_schema = without(schema if schema is not None else rows.schema, "load_dt")
-    for name in partition_by:
-        data_schema = without(data_schema, name)
-    clear_days(spark, root, days, _with_partitions(data_schema, rows, partition_by), partition_by)
-    append_partitioned(rows, root, ("load_dt", *partition_by))
+    publish(spark, {table: write_version(rows.where(F.col("load_dt").isin(days)), table, partition_by)}, days)
 
 
-def _with_partitions(data_schema, rows: DataFrame, partition_by: Sequence[str]):
-    # The empty frame used to clear a day carries the label columns too, so that
-    # clearing writes no file directly under the day directory.
-    from pyspark.sql import types as T
+def append_to_days(spark: SparkSession, rows: DataFrame, table: str, days: Iterable[int], partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the named days of a table, all at once; reruns duplicate them."""
+    publish(spark, {table: write_version(rows, table, partition_by)}, days, replaces=False)
 
-    fields = list(data_schema.fields) + [rows.schema[name] for name in partition_by]
-    return T.StructType(fields)
 
-
-def replace_summaries(
-    spark: SparkSession,
-    layout: Layout,
-    days: Sequence[int],
-    spec: BoxOfficeSpec = DEFAULT_SPEC,
+def publish_with_summaries(
+    spark: SparkSession, merged: DataFrame, layout: Layout, days: Sequence[int], spec: BoxOfficeSpec = DEFAULT_SPEC
 ) -> None:
-    """Replace both label summaries of ``days`` from the stored merged rows of those days.
-
-    Day-level tables are replaced with one dynamic overwrite each; only days
-    left without merged rows (whose summary must become empty) are cleared
-    one by one.  Only day keys reach the driver.
-    """
-    days = sorted({int(d) for d in days})
-    stored = read_merged(spark, layout).where(F.col("load_dt").isin(days))
+    """Replace ``days`` of the merged table and of both label summaries together."""
+    versions = {layout.merged: write_version(merged, layout.merged, LABELS)}
+    stored = read_version(spark, layout.merged, [versions[layout.merged]], MERGED_SCHEMA, LABELS)
     pairs = computed(spark, label_pair_parts(stored, spec))
-    present = {int(r[0]) for r in pairs.select("load_dt").distinct().collect()}
     for dim in LABELS:
-        if present:
-            overwrite_days(add_parts(pairs, ["load_dt", dim], spec.measures), layout.summary(dim))
-        empty_days = [d for d in days if d not in present]
-        if empty_days:
-            clear_days(spark, layout.summary(dim), empty_days, without(summary_schema(dim), "load_dt"))
+        versions[layout.summary(dim)] = write_version(add_parts(pairs, ["load_dt", dim], spec.measures), layout.summary(dim))
+    publish(spark, versions, days)
 
 
 def backfill(
@@ -211,11 +164,7 @@ def backfill(
     # Every day has feed rows, so one dynamic overwrite replaces each staged day.
     overwrite_days(in_range, layout.staged)
     staged = read_staged(spark, layout).where(F.col("load_dt").between(days[0], days[-1]))
-    replace_days_of(
-        spark, merge_feeds(staged, spec), layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA,
-        before=lambda: clear_summaries(spark, layout, days),
-    )
-    replace_summaries(spark, layout, days, spec)
+    publish_with_summaries(spark, merge_feeds(staged, spec), layout, days, spec)
     return read_summary(spark, layout, LABELS[1]).where(F.col("load_dt").between(days[0], days[-1]))
 
 
@@ -234,7 +183,7 @@ def replace_merged_days(
     days = sorted({validate_day(d) for d in days})
     require_input(feed, days)
     merged = merge_feeds(feed.where(F.col("load_dt").isin(days)), spec)
-    replace_days_of(spark, merged, target, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+    replace_days_of(spark, merged, target, days, partition_by=LABELS)
     return read_merged_table(spark, target)
 
 
@@ -252,7 +201,7 @@ def append_day(
         raise ValueError("runs must be at least 1")
     merged = merge_feeds(feed.where(F.col("load_dt") == day), spec)
     for _ in range(runs):
-        append_partitioned(merged, target, ("load_dt", *LABELS))
+        append_to_days(spark, merged, target, [day], LABELS)
     return read_merged_table(spark, target)
 
 
@@ -314,37 +263,21 @@ def catch_up(
     statuses = spark.read.parquet(status_path)
     todo = statuses.where(F.col("status") == "processed").select("areaCd", "load_dt")
     rows = feed.where(F.col("load_dt").between(lo, hi)).join(todo, ["areaCd", "load_dt"], "left_semi")
-    publish_merged(merge_feeds(rows, spec), target)
+    append_to_days(spark, merge_feeds(rows, spec), target, days, LABELS)
     return statuses
 
 
-def upsert_by_key(
-    spark: SparkSession,
-    source: DataFrame,
-    target: str,
-    staging: str,
-) -> DataFrame:
+def upsert_by_key(spark: SparkSession, source: DataFrame, target: str) -> DataFrame:
     """Upsert merged rows into a merged table by (load_dt, areaCd, movieCd).
 
-    Only days the source touches change.  Their new content (source rows
-    plus target rows of keys the source does not have) is written to
-    ``staging`` first, because it is read from the target that is about to
-    be replaced; the days are then replaced from the staged copy.
+    Only days the source touches change: they then hold the source's rows and
+    those target rows whose keys the source doesn't have.
     """
     from dayroll.operators.changes import upsert_rows
 
     src = source.where(F.col("movieCd").isNotNull()).select(*MERGED_COLUMNS)
     days = sorted(int(r[0]) for r in src.select("load_dt").distinct().collect())
-    if not days:
-        return read_merged_table(spark, target)
-    current = read_merged_table(spark, target).where(F.col("load_dt").isin(days))
-    upsert_rows(current, src).write.mode("overwrite").partitionBy("load_dt").parquet(staging)
-    staged = scan_staging(spark, staging)
-    replace_days_of(spark, staged, target, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+    if days:
+        current = read_merged_table(spark, target).where(F.col("load_dt").isin(days))
+        replace_days_of(spark, upsert_rows(current, src), target, days, partition_by=LABELS)
     return read_merged_table(spark, target)
-
-
-def scan_staging(spark: SparkSession, path: str) -> DataFrame:
-    from dayroll.sources.tables import scan_partitioned
-
-    return scan_partitioned(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayroll.functions.dates import validate_day
 from dayroll.operators.latest import latest_list_snapshot, movie_day_facts
 from dayroll.operators.summaries import sum_measures
-from dayroll.plans.daily import computed, replace_days_of, require_input, run_day
+from dayroll.plans.daily import append_to_days, computed, replace_days_of, require_input, run_day
 from dayroll.plans.layout import (
     LABELS,
     Layout,
@@ -93,18 +93,16 @@ def publish_complete_areas(
     if days:
         kept = read_merged_table(spark, target).where(F.col("load_dt").isin(days)).join(ready, area_day, "left_anti")
         rows = fresh.join(ready, area_day, "left_semi").unionByName(kept).select(*MERGED_SCHEMA.names)
-        replace_days_of(spark, rows, target, days, partition_by=LABELS, schema=MERGED_SCHEMA)
+        replace_days_of(spark, rows, target, days, partition_by=LABELS)
     return read_merged_table(spark, target)
 
 
 def append_summaries(spark: SparkSession, summaries: dict[str, DataFrame], layout: Layout, day: int, runs: int = 1) -> None:
     """Append one day's rows of each label summary to its table ``runs`` times; reruns duplicate rows."""
-    from dayroll.sources.sinks import append_partitioned
-
     for dim, summary in summaries.items():
         rows = summary.where(F.col("load_dt") == validate_day(day))
         for _ in range(runs):
-            append_partitioned(rows, layout.summary(dim))
+            append_to_days(spark, rows, layout.summary(dim), [day])
 
 
 def read_both_summaries(spark: SparkSession, layout: Layout, dims: Sequence[str] = LABELS) -> DataFrame:

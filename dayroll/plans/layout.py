@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from dayroll.operators.latest import FACTS_SCHEMA
 from dayroll.sources.tables import scan_partitioned
+from dayroll.sources.versions import scan_versions
 from dayroll.spec import FEED_SCHEMA, MERGED_COLUMNS, MERGED_SCHEMA, MEASURES
 
 LABELS: tuple[str, str] = ("multiMovieYn", "repNationCd")
@@ -31,12 +33,13 @@ class Layout:
     """The tables of the daily job under one root.
 
     * ``staged``: feed rows as received, ``load_dt=<day>/``;
-    * ``merged``: merged rows, ``load_dt=<day>/by_multiMovieYn=<v>/by_repNationCd=<v>/``;
+    * ``merged``: merged rows, ``load_dt=<day>/multiMovieYn=<v>/repNationCd=<v>/``;
     * ``sum_multi`` and ``sum_nation``: label summaries, ``load_dt=<day>/``;
     * ``latest_lists`` and ``facts``: each list's latest delivery, and typed
       values per movie, area and day, ``load_dt=<day>/``.
 
-    The day lives in directory names only.
+    Days and the labels of merged rows live in directory names only.  The merged
+    rows and their summaries change together (:mod:`dayroll.sources.versions`).
     """
 
     root: str
@@ -69,13 +72,14 @@ class Layout:
         return self.sum_multi if dimension == LABELS[0] else self.sum_nation
 
 
-def read_staged(spark: SparkSession, layout: Layout) -> DataFrame:
-    return scan_partitioned(spark, layout.staged, FEED_SCHEMA, missing_ok=True)
+def read_staged(spark: SparkSession, layout: Layout, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The staged rows; ``partition_by`` names the labels that days were staged by, if any."""
+    return scan_partitioned(spark, layout.staged, FEED_SCHEMA, missing_ok=True, labels=partition_by)
 
 
 def read_merged_table(spark: SparkSession, path: str) -> DataFrame:
     """A merged table laid out by day and both labels, columns in published order (empty if never written)."""
-    return scan_partitioned(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS), missing_ok=True)
+    return scan_versions(spark, path, MERGED_SCHEMA, list(MERGED_COLUMNS), LABELS)
 
 
 def read_merged(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -83,7 +87,7 @@ def read_merged(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def read_summary(spark: SparkSession, layout: Layout, dimension: str) -> DataFrame:
-    return scan_partitioned(spark, layout.summary(dimension), summary_schema(dimension), missing_ok=True)
+    return scan_versions(spark, layout.summary(dimension), summary_schema(dimension))
 
 
 def read_latest_lists(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -2,35 +2,31 @@
 
 A table lives under ``<root>``, one ``load_dt=<day>`` directory per day and,
 optionally, one sub-directory level per label.  The day is kept in the path
-only.  A label is kept in the data, and its directory is named after a copy of
-it, ``by_<label>=<value>``, as a directory name cannot tell an empty text from
-NULL.  Replacing a day overwrites its directory with Spark's static overwrite,
+only, and so are labels: other readers find and filter them there.  Replacing a day overwrites its directory with Spark's static overwrite,
 so label sub-directories that the new data no longer has disappear too;
 days that are not named are never touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayroll.functions.dates import validate_day
+from dayroll.sources.tables import directory_value
 
 
 def day_path(root: str, day: int) -> str:
     return f"{root.rstrip('/')}/load_dt={validate_day(day)}"
 
 
-def laid_out(df: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """``df`` with a copy of each text column of ``partition_by``, and the columns to name directories after."""
+def laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the text columns of ``partition_by`` as their directories are to be named."""
     texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
-    df = df.withColumns({f"by_{c}": F.col(c) for c in texts}) if texts else df
-    return df, [f"by_{c}" if c in texts else c for c in partition_by]
+    return df.withColumns({c: directory_value(F.col(c)) for c in texts}) if texts else df
 
 
 def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[str] = ()) -> None:
@@ -40,9 +36,8 @@ def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[s
     ``rebalance`` hint spreads rows over tasks by those labels without
     capping the parallelism at the handful of label pairs.
     """
-    df, partition_by = laid_out(df, partition_by)
     (
-        df.hint("rebalance", *partition_by)
+        laid_out(df, partition_by).hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
@@ -52,68 +47,14 @@ def write_day(df: DataFrame, root: str, day: int | str, partition_by: Sequence[s
 
 def append_partitioned(df: DataFrame, root: str, partition_by: Sequence[str] = ("load_dt",)) -> None:
     """Append rows under the table root, laid out by ``partition_by``; reruns duplicate rows."""
-    df, partition_by = laid_out(df, partition_by)
     (
-        df.hint("rebalance", *partition_by)
+        laid_out(df, partition_by).hint("rebalance", *partition_by)
         .write.mode("append")
         .partitionBy(*partition_by)
         .parquet(root.rstrip("/"))
     )
 
 
-def day_exists(spark: SparkSession, root: str, day: int) -> bool:
-    """Whether the table has a directory for ``day`` (a file listing on the driver, no Spark job)."""
-    try:
-        # A declared schema keeps this to a listing: no footer is read.
-        spark.read.schema("_probe int").format("parquet").load(day_path(root, int(day)))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        # Any other error (for instance an empty directory, which cannot be
-        # read without a schema) means the directory is there.
-        return True
-    return True
-
-
-def clear_days(
-    spark: SparkSession,
-    root: str,
-    days: Iterable[int],
-    schema: T.StructType,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Empty each named day directory of a table (static overwrite with zero rows).
-
-    Used before one append of many days, so that each day ends with exactly
-    the appended rows.  Only the named day directories that exist are
-    touched; a day without a directory is already empty.  With
-    ``partition_by`` (columns of ``schema``) the emptied day holds no data
-    file at all, so its layout stays uniform for partition discovery.
-    """
-    days = [int(d) for d in days]
-    if not days:
-        return
-    empty, partition_by = laid_out(spark.createDataFrame([], schema), partition_by)
-
-    def clear(day: int) -> None:
-        if not day_exists(spark, root, day):
-            return
-        (
-            empty.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*partition_by)
-            .parquet(day_path(root, int(day)))
-        )
-
-    if len(days) <= 1:
-        for day in days:
-            clear(day)
-        return
-    # Each clear is a metadata-only job; run them side by side.
-    with ThreadPoolExecutor(max_workers=min(8, len(days))) as pool:
-        list(pool.map(clear, days))
-
-
 def overwrite_days(df: DataFrame, root: str, partition_by: Sequence[str] = ("load_dt",)) -> None:
     """Replace, in one job, every partition of ``partition_by`` that ``df`` has rows for.
 
@@ -121,9 +62,8 @@ def overwrite_days(df: DataFrame, root: str, partition_by: Sequence[str] = ("loa
     so use it only where every partition to replace has rows and nothing
     lies below the partition level.
     """
-    df, partition_by = laid_out(df, partition_by)
     (
-        df.hint("rebalance", *partition_by)
+        laid_out(df, partition_by).hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

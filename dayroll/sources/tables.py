@@ -7,8 +7,11 @@ columns and push filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayroll.functions.dates import validate_day
@@ -34,19 +37,35 @@ def scan_day(spark: SparkSession, root: str, day: int | str, schema: T.StructTyp
     return reader.parquet(f"{root.rstrip('/')}/load_dt={day}")
 
 
+EMPTY = "\x01"
+
+
+def directory_value(label: Column) -> Column:
+    """What a label's directory is named after.  A plain name cannot tell an empty text from NULL, so a mark goes before it."""
+    return F.when((label == "") | label.startswith(EMPTY), F.concat(F.lit(EMPTY), label)).otherwise(label)
+
+
+def restored_labels(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The labels that directories are named after.  A filter on them reads the directories that it needs only."""
+    marked = {name: F.col(name).startswith(EMPTY) for name in labels}
+    return rows.withColumns({n: F.when(m, F.substr(n, F.lit(2))).otherwise(F.col(n)) for n, m in marked.items()}) if labels else rows
+
+
 def scan_partitioned(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     columns: list[str] | None = None,
     missing_ok: bool = False,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Read a partitioned table, recovering partition columns from directory names.
 
     ``schema`` must include the partition columns, so that an all-NULL or
     empty-string partition comes back as a typed NULL.  Columns are returned
     in ``columns`` order (default: schema order), not Spark's
-    partition-columns-last order.  With ``missing_ok`` a table that was never
+    partition-columns-last order.  ``labels`` are the text columns that may
+    name directories; see :func:`directory_value`.  With ``missing_ok`` a table that was never
     written (no folder) reads as zero rows of ``schema``.
     """
     order = columns or [f.name for f in schema.fields]
@@ -61,7 +80,7 @@ def scan_partitioned(
         if missing_ok and "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schema).select(*order)
         raise
-    return df.select(*order)
+    return restored_labels(df, labels).select(*order)
 
 
 def register_views(spark: SparkSession, **tables: DataFrame) -> None:

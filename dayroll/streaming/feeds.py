@@ -6,11 +6,11 @@ folder, and is written so that stopping and restarting at any point gives
 the same final tables:
 
 * *recompute jobs* (:func:`incremental_refresh`, :func:`latest_lists`) land
-  each micro-batch in a table partitioned by day and batch id, then rebuild
-  the days it touches from all their landed rows — reading only those day
-  directories — and replace the days' outputs.  A replayed batch lands
-  over itself and rebuilds the same days, so nothing is lost or counted
-  twice, and late rows simply change their own day;
+  each micro-batch as a version of its own, then rebuild the days it touches
+  from all their landed rows — reading only those day directories — and
+  replace the days' outputs.  A replayed batch lands over itself and rebuilds
+  the same days, so nothing is lost or counted twice, and late rows simply
+  change their own day.  Days that many batches touched are compacted;
 * *append jobs* (:func:`distinct_rows`) use Spark's exactly-once file sink
   with bounded de-duplication state;
 * *tally jobs* (:func:`late_rows`, :func:`hourly_arrivals`) write each
@@ -22,9 +22,9 @@ the same final tables:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,11 @@ from dayroll.functions.dates import day_start
 from dayroll.functions.parsing import SUM_TYPE, parse_number
 from dayroll.operators.latest import latest_list_snapshot
 from dayroll.operators.merge import merge_feeds
-from dayroll.plans.daily import clear_summaries, replace_days_of, replace_summaries
+from dayroll.plans.daily import publish_with_summaries, replace_days_of
 from dayroll.plans.layout import LABELS, Layout, read_summary
 from dayroll.sources.tables import scan_partitioned
-from dayroll.spec import DEFAULT_SPEC, FEED_SCHEMA, MERGED_SCHEMA, BoxOfficeSpec
+from dayroll.sources.versions import PLAIN, day_versions, publish, read_version, scan_versions, write_version
+from dayroll.spec import DEFAULT_SPEC, FEED_SCHEMA, BoxOfficeSpec
 
 
 def read_landing(
@@ -82,36 +83,36 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
 
 
 _STAGED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+MOST_PARTS = 16
 
 
-def stage_batch(batch: DataFrame, staged: str, batch_id: int) -> list[int]:
-    """Land one micro-batch in a table partitioned by day and batch id; return the days it touched.
+def compact_landed(spark: SparkSession, landed: str, most: int = MOST_PARTS, but: str = "") -> None:
+    """Rewrite the days that more than ``most`` versions hold as one version, leaving out version ``but``.
 
-    A replayed batch overwrites its own partitions (dynamic overwrite), so
-    landing is idempotent.  The touched days are read back from the
-    partition directories of this batch; only day keys reach the driver.
+    A landing table has no plain day directories.
     """
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .hint("rebalance", "load_dt")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_dt", "batch_id")
-        .parquet(staged)
-    )
-    session = batch.sparkSession
-    try:
-        landed = session.read.schema(_STAGED_SCHEMA).parquet(staged)
-    except AnalysisException:
-        return []  # nothing landed yet: an empty first batch writes no partition
-    days = landed.where(F.col("batch_id") == batch_id).select("load_dt").distinct().collect()
-    return sorted(int(r[0]) for r in days)
+    crowded = {
+        day: [v for v in versions if v not in (but, PLAIN)] for day, versions in day_versions(spark, landed).items() if len(versions) > most
+    }
+    if not crowded:
+        return
+    rows = read_version(spark, landed, sorted({v for versions in crowded.values() for v in versions}), FEED_SCHEMA)
+    live = reduce(Column.__or__, ((F.col("load_dt") == day) & F.col("version").isin(versions) for day, versions in crowded.items()))
+    publish(spark, {landed: write_version(rows.where(live).drop("version"), landed)}, crowded)
 
 
-def staged_days(spark: SparkSession, staged: str, days: list[int]) -> DataFrame:
-    """All landed feed rows of ``days``; partition pruning reads only those day directories."""
-    rows = spark.read.schema(_STAGED_SCHEMA).parquet(staged).where(F.col("load_dt").isin(days))
-    return rows.select(*[f.name for f in FEED_SCHEMA.fields])
+def land_batch(batch: DataFrame, landed: str, batch_id: int) -> tuple[list[int], DataFrame]:
+    """Land one micro-batch; return the days it touches, and all landed rows of these days.
+
+    A replayed batch replaces what it landed before.  Only day keys reach the driver.
+    """
+    session, version = batch.sparkSession, f"batch-{batch_id}"
+    compact_landed(session, landed, but=version)
+    write_version(batch, landed, version=version)
+    days = sorted(int(r[0]) for r in read_version(session, landed, [version], FEED_SCHEMA).select("load_dt").distinct().collect())
+    if days:
+        publish(session, {landed: version}, days, replaces=False)
+    return days, scan_versions(session, landed, FEED_SCHEMA).where(F.col("load_dt").isin(days))
 
 
 def incremental_refresh(
@@ -125,7 +126,7 @@ def incremental_refresh(
 ) -> DataFrame:
     """Keep merged rows and both label summaries current as feed files arrive.
 
-    Each micro-batch is landed in ``<layout root>/landed`` by day and batch; the days it
+    Each micro-batch is landed in ``<layout root>/landed``; the days it
     touches are merged again from all their landed rows (only those day
     directories are read) and their merged rows and summaries are
     replaced.  Returns the stored per-nation summaries.
@@ -134,17 +135,9 @@ def incremental_refresh(
     landed = f"{layout.root.rstrip('/')}/landed"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(batch, landed, batch_id)
-        if not days:
-            return
-        session = batch.sparkSession
-        rows = staged_days(session, landed, days)
-        merged = merge_feeds(rows, spec)
-        replace_days_of(
-            session, merged, layout.merged, days, partition_by=LABELS, schema=MERGED_SCHEMA,
-            before=lambda: clear_summaries(session, layout, days),
-        )
-        replace_summaries(session, layout, days, spec)
+        days, rows = land_batch(batch, landed, batch_id)
+        if days:
+            publish_with_summaries(batch.sparkSession, merge_feeds(rows, spec), layout, days, spec)
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)
@@ -161,23 +154,20 @@ def latest_lists(
 ) -> DataFrame:
     """Keep a table of each ranked list's latest delivery current as feed rows arrive.
 
-    Each micro-batch is landed by day and batch in ``<table>_landed``; each day it
+    Each micro-batch is landed in ``<table>_landed``; each day it
     touches has its snapshot rebuilt from all landed rows of that day, so a
     newer delivery replaces the older one whatever the batching.
     """
     landed = f"{table.rstrip('/')}_landed"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        days = stage_batch(batch, landed, batch_id)
-        if not days:
-            return
-        session = batch.sparkSession
-        rows = staged_days(session, landed, days)
-        replace_days_of(session, latest_list_snapshot(rows), table, days, schema=FEED_SCHEMA)
+        days, rows = land_batch(batch, landed, batch_id)
+        if days:
+            replace_days_of(batch.sparkSession, latest_list_snapshot(rows), table, days)
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)
-    return scan_partitioned(spark, table, FEED_SCHEMA, missing_ok=True)
+    return scan_versions(spark, table, FEED_SCHEMA)
 
 
 def distinct_rows(

@@ -77,5 +77,6 @@ def test_day_reads_prune_partitions(spark, sf001):
     df = read_merged(spark, layout).where(F.col("load_dt") == 20240318)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(load_dt" in plan
-    assert set(os.listdir(layout.merged)) >= {"load_dt=20240318", "load_dt=20240319"}
+    stored = {day for version in os.listdir(layout.merged) for day in os.listdir(os.path.join(layout.merged, version))}
+    assert stored >= {"load_dt=20240318", "load_dt=20240319"}
     assert {r.load_dt for r in df.select("load_dt").distinct().collect()} == {20240318}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dayroll.operators.merge import merge_feeds
 from dayroll.plans import daily
 from dayroll.plans.layout import Layout, read_merged, read_staged, read_summary
+from dayroll.sources.versions import day_versions, publication_numbers, take_back, write_version
 from tests.feedmaker import feed_df, row, two_feeds
 
 D1, D2, D3, D4, D5 = 20240311, 20240312, 20240313, 20240314, 20240315
@@ -52,7 +53,8 @@ def test_neighbouring_day_untouched_and_stale_label_removed(spark):
     d1 = read_merged(spark, layout).where(F.col("load_dt") == D1).collect()
     assert {(r.multiMovieYn, r.repNationCd) for r in d1} == {("N", "K")}
     assert rows_of(read_merged(spark, layout).where(F.col("load_dt") == D2)) == d2_before
-    assert not os.path.exists(os.path.join(layout.merged, f"load_dt={D1}", "by_multiMovieYn=Y"))
+    (version,) = day_versions(spark, layout.merged)[D1]
+    assert os.listdir(os.path.join(layout.merged, f"version={version}", f"load_dt={D1}")) == ["multiMovieYn=N"]
 
 
 def test_missing_or_invalid_day_writes_nothing(spark):
@@ -143,8 +145,8 @@ def test_upsert_rerun_changes_nothing(spark):
     old = feed_df(spark, two_feeds(D1, movies=("m1", "m2")) + [row(9, D1, "A", None, multi="N", rnum="3")])
     daily.publish_merged(merge_feeds(old), target)
     source = merge_feeds(feed_df(spark, two_feeds(D1, movies=("m2", "m3"), first_id=20, salesAmt="5")))
-    first = rows_of(daily.upsert_by_key(spark, source, target, os.path.join(root, "st1")))
-    second = rows_of(daily.upsert_by_key(spark, source, target, os.path.join(root, "st2")))
+    first = rows_of(daily.upsert_by_key(spark, source, target))
+    second = rows_of(daily.upsert_by_key(spark, source, target))
     assert first == second
     by_movie = {r[2]: r[9] for r in first}
     assert by_movie == {"m1": "100", "m2": "5", "m3": "5", None: "100"}
@@ -158,10 +160,10 @@ def test_staging_by_labels_lets_each_feed_skip_files(spark):
     by_labels, flat = fresh(), fresh()
     merged_by_labels = rows_of(daily.run_day(spark, feed, by_labels, D1, stage_by=LABELS))
     assert merged_by_labels == rows_of(daily.run_day(spark, feed, flat, D1))
-    assert os.path.exists(os.path.join(by_labels.staged, f"load_dt={D1}", "by_multiMovieYn=N"))
+    assert os.path.exists(os.path.join(by_labels.staged, f"load_dt={D1}", "multiMovieYn=N"))
     left = left_feed(read_staged(spark, by_labels).where(F.col("load_dt") == D1))
     plan = left._jdf.queryExecution().executedPlan().toString()
-    assert "IsNull(repNationCd)" in plan.split("PushedFilters")[1]
+    assert "isnull(" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
     assert left.count() == 3  # two N rows and the row without labels
 
 
@@ -195,3 +197,70 @@ def test_labels_are_stored_exactly(spark, tmp_path):
     assert by_label == {"": 1.0, None: 10.0, "n": 100.0, " N": 1000.0}
     assert rows_of(daily.replace_merged_days(spark, feed, layout.merged, [D1])) == once
     assert len(daily.append_day(spark, feed, layout.merged, D1).where("multiMovieYn = ''").collect()) == 2
+
+
+def test_all_days_and_tables_change_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    """Readers keep the old rows while new ones are written, and when a run fails at any step."""
+    layout = Layout(str(tmp_path / "out"))
+    days = [D1, D2, D3]
+    old = feed_df(spark, [r for i, d in enumerate(days) for r in two_feeds(d, first_id=10 * i)])
+    new = feed_df(spark, [r for i, d in enumerate(days) for r in two_feeds(d, first_id=10 * i, salesAmt="7", nation="F")])
+    daily.backfill(spark, old, layout, D1, D3)
+    before, written, publish = snapshot(spark, layout)[1:], [], daily.publish
+    for failing in (1, 2, 3, 4):
+        def write(rows, table, *args, **kwargs):
+            written.append(table)
+            if len(written) == failing:
+                raise RuntimeError("disk is gone")
+            return write_version(rows, table, *args, **kwargs)
+
+        def last_step(*args, **kwargs):
+            assert snapshot(spark, layout)[1:] == before  # all is written, nothing shows
+            if failing == 4:
+                raise RuntimeError("disk is gone")
+            publish(*args, **kwargs)
+
+        written.clear()
+        monkeypatch.setattr(daily, "write_version", write)
+        monkeypatch.setattr(daily, "publish", last_step)
+        with pytest.raises(RuntimeError, match="disk is gone"):
+            daily.backfill(spark, new, layout, D1, D3)
+        assert snapshot(spark, layout)[1:] == before
+    monkeypatch.undo()
+    daily.backfill(spark, new, layout, D1, D3)
+    after = snapshot(spark, layout)[1:]
+    assert {r[9] for r in after[0]} == {"7"} and len(after[0]) == len(before[0])
+
+    last = publication_numbers(spark, layout.merged)[-1]
+    for _ in range(2):
+        take_back(spark, layout.merged, last, [D2])
+        mixed = snapshot(spark, layout)[1:]
+        for now, was, table in zip(after, before, mixed):
+            assert table == sorted([r for r in now if r[0] != D2] + [r for r in was if r[0] == D2], key=repr)
+
+
+def test_plain_days_stay_until_they_are_replaced_and_come_back(spark, tmp_path):
+    target = str(tmp_path / "published")
+    feed = feed_df(spark, two_feeds(D1) + two_feeds(D2, first_id=10))
+    daily.publish_merged(merge_feeds(feed), target)
+    plain = rows_of(daily.read_merged_table(spark, target))
+    daily.append_day(spark, feed, target, D1)
+    assert len(rows_of(daily.read_merged_table(spark, target))) == len(plain) + 2
+    daily.replace_merged_days(spark, feed_df(spark, two_feeds(D1, salesAmt="7")), target, [D1])
+    assert sorted(r[9] for r in rows_of(daily.read_merged_table(spark, target))) == ["100", "100", "7", "7"]
+    first = publication_numbers(spark, target)[0]
+    take_back(spark, target, first, [D1])
+    assert rows_of(daily.read_merged_table(spark, target)) == plain
+
+
+def test_a_filter_on_a_label_reads_its_directories_only(spark, tmp_path):
+    layout = Layout(str(tmp_path / "out"))
+    labels = ("Y", "", None, "\x01")
+    feed = feed_df(spark, [row(i, D1, "A", f"m{i}", multi=label) for i, label in enumerate(labels)])
+    daily.run_day(spark, feed, layout, D1)
+    for label in ("Y", "", "\x01"):
+        found = read_merged(spark, layout).where(F.col("multiMovieYn") == label)
+        assert [r.multiMovieYn for r in found.collect()] == [label]
+    plan = read_merged(spark, layout).where("multiMovieYn = 'Y'")._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "multiMovieYn" in filters

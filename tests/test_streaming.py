@@ -131,3 +131,16 @@ def test_distinct_rows_keeps_older_rows_of_later_files(spark):
         land(spark, landing, batch, i)
         out = feeds.distinct_rows(spark, landing, os.path.join(root, "staged"), os.path.join(root, "ckpt"))
     assert sorted(r["request_id"] for r in out.collect()) == [3, 9]
+
+
+def test_landed_batches_are_compacted(spark, tmp_path, monkeypatch):
+    """Many small batches leave few files to read, lose nothing, and may be replayed."""
+    landed = str(tmp_path / "landed")
+    monkeypatch.setattr(feeds.compact_landed, "__defaults__", (3, ""))
+    batches = [feed_df(spark, [row(i, D1 if i % 3 else D2, "A", f"m{i}", multi="Y")]) for i in range(9)]
+    for i, batch in enumerate(batches):
+        for _ in range(1 + (i in (4, 8))):  # some are replayed
+            days, rows = feeds.land_batch(batch, landed, i)
+            assert days == [D1 if i % 3 else D2]
+            assert sorted(r.request_id for r in rows.collect()) == [k for k in range(i + 1) if bool(k % 3) == bool(i % 3)]
+    assert max(map(len, feeds.day_versions(spark, landed).values())) <= 4
