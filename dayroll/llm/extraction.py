@@ -49,23 +49,26 @@ BLOCKS = frozenset("""
 address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content is no text of the page.
 HIDDEN = frozenset("script style noscript template title iframe object svg math select textarea button".split())
 #: Elements that end where the next of their kind begins.
 UNCLOSED = frozenset("p li dt dd tr td th".split())
 ASIDE = frozenset("nav aside footer menu dialog".split())
 #: Words in the class, id or role of an element that holds no main text.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|"
-    r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|disqus|share|sharing|social|related|widget|pagination|"
-    r"complementary|contentinfo)(?:$|[\s_-])", re.I)
-#: Parts of names that tell what a page has or lacks, such as has-sidebar.
-MODIFIERS = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|nav\w*|"
+    r"menu|breadcrumbs?|sidebar|footer|comments?|disqus|share|sharing|social|related|widget|pagination|complementary|contentinfo", re.I)
+#: Words that may stand beside these in a name, as in related-posts, without making it another thing, as share-price is.
+PLAIN_WORD = re.compile(
+    r"\d*|area|articles?|bar|block|bottom|box|buttons?|container|content|global|icons?|inner|left|links?|list|main|media|outer|"
+    r"page|panel|posts?|primary|right|secondary|section|site|slot|stories|thread|top|unit|wrap|wrapper", re.I)
 #: Kinds of regions that are asides unless they outweigh the rest of the page, and what they are then.
 DOUBTFUL = {"form": "page", "form in article": "article", "boxed article": "article"}
 
 LONG, SHORT = 200, 70  # characters
-LINKED = 0.5  # share of characters in links from which a block is a list of links
+LINKED = 0.5  # share of characters in links from which a block counts as links
+LINK_LIST = 3  # in an article, so many blocks of links in a row are no text
 DENSE = 0.3  # share of stop words from which a block reads as prose
 COVERED = 0.2  # share of stop words from which a page is in a language with known ones
 SPARSE = 0.05  # share of stop words below which a block without sentences may be a list of words
@@ -82,9 +85,19 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    link_list: bool = False
     good: bool | None = None
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of the names says that an element holds no main text."""
+    for name in names.split():
+        words = re.split("[_-]+", name)
+        if any(map(ASIDE_WORD.fullmatch, words)) and all(ASIDE_WORD.fullmatch(w) or PLAIN_WORD.fullmatch(w) for w in words):
+            return True
+    return False
+
+
 def region_kind(tag: str, names: str, around: str) -> str:
     """The kind of region inside an element, given its class, id and role and the kind around it."""
     if around == "aside" or tag in ("html", "body", "hr"):
@@ -93,7 +106,7 @@ def region_kind(tag: str, names: str, around: str) -> str:
         return "aside"
     if tag == "main":
         return "article"
-    if names and ASIDE_NAMES.search(MODIFIERS.sub("", names)):
+    if tag not in HEADINGS and names_aside(names):
         return "boxed article" if tag == "article" and around in ("page", "form") else "named"
     if tag == "article":
         return "boxed article" if around in ("named", "boxed article") else "article"
@@ -115,7 +128,7 @@ class BlockParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
-            if self.hidden not in ("select", "button") or tag not in BLOCKS:
+            if self.hidden not in ("select", "button", "svg", "math") or tag not in BLOCKS:  # these hold no blocks
                 return
             self.hidden = ""
         if tag in HIDDEN:
@@ -186,6 +199,19 @@ def settle(blocks: list[Block]) -> None:
             block.kind = DOUBTFUL[block.kind] if block.kind == weighty else "aside"
 
 
+def find_link_lists(blocks: list[Block]) -> None:
+    """Mark blocks of links.  An article's title or a short paragraph may be a link, so there it takes a row of them."""
+    run: list[Block] = []
+    for block in [*blocks, Block(-1, "page")]:
+        linked = bool(block.text) and block.linked >= LINKED * len(block.text)
+        if run and not (linked and block.region == run[0].region):
+            for member in run:
+                member.link_list = member.kind != "article" or len(run) >= LINK_LIST
+            run = []
+        if linked:
+            run.append(block)
+
+
 def decide(block: Block, has_article: bool, covered: bool) -> bool | None:
     """First pass: whether a block is main text; None if it stays open.
 
@@ -193,7 +219,7 @@ def decide(block: Block, has_article: bool, covered: bool) -> bool | None:
     """
     if block.kind in ("aside", "named") or has_article and block.kind != "article":
         return False
-    if block.linked >= LINKED * len(block.text):
+    if block.link_list:
         return False
     if len(block.text) < SHORT:
         return None
@@ -245,6 +271,7 @@ def main_text(html: str | None) -> str:
         if block.text:
             blocks.append(block)
     settle(blocks)
+    find_link_lists(blocks)
     has_article = any(b.kind == "article" for b in blocks)
     covered = not has_article and stop_words(" ".join(b.text for b in blocks if b.kind == "page")) >= COVERED
     for block in blocks:

@@ -45,7 +45,8 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words in windows of three that the text has twice or more.
 
     The hash of each window and its place are packed into one number; sorted,
-    equal windows are neighbours.
+    equal windows are neighbours.  A long text leaves few bits for the hash, so
+    neighbours with equal ones are compared by their words' full hashes.
     """
     docs = docs.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     docs = docs.withColumn("_bits", F.length(F.bin(F.size("_hashes"))))
@@ -53,9 +54,12 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
         if(size(_hashes) < 3, cast(array() as array<bigint>), transform(sequence(0, size(_hashes) - 3), i ->
             shiftleft(xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2]), _bits) | cast(i as bigint)))"""
     docs = docs.withColumn("_windows", F.sort_array(F.expr(windows)))
-    again = """
-        filter(_windows, (w, i) -> shiftright(w, _bits) = shiftright(get(_windows, i - 1), _bits)
-            or shiftright(w, _bits) = shiftright(get(_windows, i + 1), _bits))"""
+    def equal(other: str) -> str:
+        places = (f"cast({w} & (shiftleft(1L, _bits) - 1) as int)" for w in ("w", other))
+        mine, its = (", ".join(f"_hashes[{place} + {k}]" for k in range(3)) for place in places)
+        return f"if(shiftright(w, _bits) = shiftright({other}, _bits), array({mine}) = array({its}), false)"
+
+    again = f"filter(_windows, (w, i) -> {equal('get(_windows, i - 1)')} or {equal('get(_windows, i + 1)')})"
     docs = docs.withColumn("_again", F.expr(f"transform({again}, w -> w & (shiftleft(1L, _bits) - 1))"))
     covered = "size(array_union(_again, array_union(transform(_again, p -> p + 1), transform(_again, p -> p + 2))))"
     return docs.withColumn("n_repeat_words", F.expr(covered).cast("bigint"))
@@ -93,8 +97,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
         )
 
     joined = groups.join(merged("lang", "lang"), F.col("lang").eqNullSafe(F.col("lang_lang")))
-    nothing = F.lit(0)
-    joined = joined.join(merged("all"), F.least("n", nothing) == F.least("all_n", nothing))  # the one row, by equal zeros
+    everything = merged("all").first()  # one row of small sketches
+    joined = joined.withColumns({f"all_{m}": F.lit(everything[f"all_{m}"]).cast("binary") for m in names})
 
     def quantile(name: str, share: float) -> Column:
         mixed = F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(share))

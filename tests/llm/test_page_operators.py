@@ -63,6 +63,13 @@ TAGS = "garden tools spade rake hose bucket gloves seeds " * 6
     (f"<form><p>{PROSE}{PROSE}<div class=related><article><p>{PROSE}</article></div></form>", (PROSE * 2).strip()),
     (f"<div><p>{PROSE}{PROSE}</div><div class=related><article><p>{PROSE}</article></div><form><p>{PROSE}</form>", (PROSE * 2).strip()),
     (f"<article><p>{PROSE}{PROSE}</article><div id=comments><article><p>{PROSE}</article></div>", (PROSE * 2).strip()),
+    (f"<article><h1><a href=/x>Linked title</a></h1><p>{PROSE}</article>", f"Linked title\n\n{PROSE.strip()}"),
+    (f"<article><p>{PROSE}<p>See <a href=/y>the full report on rivers</a></p></article>", f"{PROSE.strip()}\n\nSee the full report on rivers"),
+    (f"<article><p>{PROSE}<ul><li><a href=/1>One</a><li><a href=/2>Two</a><li><a href=/3>Three</a></ul></article>", PROSE.strip()),
+    (f"<article><h2 id='social-history'>Social history</h2><p>{PROSE}</article>", f"Social history\n\n{PROSE.strip()}"),
+    (f"<article><p>{PROSE}<div class='share-price'>It rose to 7.</div></article>", f"{PROSE.strip()}\n\nIt rose to 7."),
+    (f"<article><svg><path d='M0'><p>{PROSE}</article>", PROSE.strip()),
+    (f"<article><p>{PROSE}<div class='related-posts box'>More</div><div id='comment-list-2'>Nice</div></article>", PROSE.strip()),
 ])
 def test_main_text(html, text):
     assert extraction.main_text(html) == text
