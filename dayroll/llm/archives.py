@@ -138,8 +138,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ])
     files = spark.read.parquet(f"{folder}/files").select("file")
+    apart = files.repartition(max(files.count(), 1), "file")  # with a number given, Spark keeps the files apart
     return map_batches(
-        files.repartition(F.col("file")), read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
+        apart, read, "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
         "payload_bytes bigint, payload binary",
     )
 

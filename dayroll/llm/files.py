@@ -25,3 +25,9 @@ def open_file(folder: str, name: str) -> IO[bytes]:
     """Open a file of ``folder`` for reading from its start."""
     system, path = fs.FileSystem.from_uri(folder)
     return system.open_input_stream(f"{path}/{name}", buffer_size=1 << 20)
+
+
+def open_at(folder: str, name: str) -> IO[bytes]:
+    """Open a file of ``folder`` for reading from any place."""
+    system, path = fs.FileSystem.from_uri(folder)
+    return system.open_input_file(f"{path}/{name}")

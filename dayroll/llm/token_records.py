@@ -21,7 +21,9 @@ Odd input: a null or empty text is a record with the end id alone; a null
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import io
 import os
 import struct
 import zlib
@@ -32,13 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayroll.llm.files import create, open_file
+from dayroll.llm.files import create, open_at, open_file
 from dayroll.llm.storage import map_batches, table
 from dayroll.llm.words import sliced
 from dayroll.session import run_root
 
 _HEAD = "<BBq"
 _CACHED_PIECES = 600_000
+_OPEN_FILES = 50
 
 
 def masked_crc(data: bytes) -> int:
@@ -73,14 +76,17 @@ class PieceEncoder(dict):
     Such a tokenizer joins a single space to the word after it and never
     merges across that border, so pieces can be encoded one by one.  A text
     with white space next to a space has no such border there and is encoded
-    whole.
+    whole, and so is one that names a special token.  With ``plain_names`` such
+    names are ordinary text, not the token.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain_names: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain_names
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = () if plain_names else tuple(token.content for token in added)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.marks = {mark: self.ids(mark) for mark in ".,"}
 
@@ -102,7 +108,7 @@ class PieceEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if not rest or first[-1:].isspace():
+        if not rest or first[-1:].isspace() or any(name in text for name in self.names):
             return self.ids(text)
         try:
             return self.ids(first) + b"".join(map(self.__getitem__, rest))
@@ -111,18 +117,18 @@ class PieceEncoder(dict):
 
 
 @functools.cache
-def piece_encoder(tokenizer_file: str) -> PieceEncoder:
+def piece_encoder(tokenizer_file: str, plain_names: bool) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, so that later ones find most pieces known."""
-    return PieceEncoder(tokenizer_file)
+    return PieceEncoder(tokenizer_file, plain_names)
 
 
-def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> None:
+def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, plain_names: bool = False) -> None:
     """Encode ``text`` of every row, append ``end_id`` and write the record files and their index to ``folder``."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, encoder, name, file, at = TaskContext.get().partitionId(), piece_encoder(tokenizer_file), None, None, 0
+        part, encoder, name, file, at = TaskContext.get().partitionId(), piece_encoder(tokenizer_file, plain_names), None, None, 0
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         for batch in sliced(batches):
             if file is None:
@@ -163,16 +169,50 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                 with open_file(folder, row["file"]) as file:
                     start, rows, size = row["start"], [], 0
                     for data in frames(file, row["file"]):
-                        width, has_id, doc_id = struct.unpack_from(_HEAD, data)
-                        ids = np.frombuffer(data, f"<u{width}", offset=struct.calcsize(_HEAD)).astype("<u4").tobytes()
-                        rows.append((doc_id if has_id else None, start, ids))
+                        doc_id, ids = _parsed(data)
+                        rows.append((doc_id, start, ids))
                         start, size = start + len(ids) // 4, size + len(ids)
                         if size > 4 << 20:
                             yield _records(rows)
                             rows, size = [], 0
                     yield _records(rows)
 
-    return map_batches(parts.repartition(F.col("file")), read, "doc_id bigint, start bigint, ids binary")
+    # With a number given, Spark keeps the files apart: each is read by a task of its own, but for chance.
+    files = index.select("file").distinct().count()
+    return map_batches(parts.repartition(max(files, 1), "file"), read, "doc_id bigint, start bigint, ids binary")
+
+
+def read_chosen_records(chosen: DataFrame, folder: str) -> DataFrame:
+    """Read single records by their place, in the order of ``chosen``: rows of the index (file, offset, length).
+
+    For shuffled or repeated reads: a task reads its own rows' records only.
+    Returns doc_id and ids, as :func:`read_token_records`.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with contextlib.ExitStack() as stack:
+            files = {}
+            for batch in batches:
+                rows = []
+                for row in batch.to_pylist():
+                    name = row["file"]
+                    if name not in files:
+                        if len(files) == _OPEN_FILES:
+                            files.pop(next(iter(files))).close()
+                        files[name] = stack.enter_context(open_at(folder, name))
+                    files[name].seek(row["offset"])
+                    (data,) = frames(io.BytesIO(files[name].read(row["length"])), name)
+                    doc_id, ids = _parsed(data)
+                    rows.append((doc_id, ids))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary()))], names=["doc_id", "ids"])
+
+    return map_batches(chosen.select("file", "offset", "length"), read, "doc_id bigint, ids binary")
+
+
+def _parsed(data: bytes) -> tuple[int | None, bytes]:
+    """A record's doc_id, and its token ids as little-endian unsigned 32-bit integers."""
+    width, has_id, doc_id = struct.unpack_from(_HEAD, data)
+    return doc_id if has_id else None, np.frombuffer(data, f"<u{width}", offset=struct.calcsize(_HEAD)).astype("<u4").tobytes()
 
 
 def _records(rows: list[tuple]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dayroll.llm import decontamination, mixing, quality_rules, quality_scorer, sharding, similar_texts, token_records
 from dayroll.llm.storage import stored
@@ -151,7 +152,7 @@ def test_token_records_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
-    extra = spark.createDataFrame([(10**6, "a  b \n c"), (10**6 + 1, " lead"), (10**6 + 2, "x\u00a0 y ")], "doc_id bigint, text string")
+    extra = spark.createDataFrame([(10**6, "a  b \n c"), (10**6 + 1, " lead"), (10**6 + 2, "x\u00a0 y "), (10**6 + 3, "a <|endoftext|> b<|endoftext|>")], "doc_id bigint, text string")
     docs = docs.select("doc_id", "text").union(extra)
     token_records.write_token_records(docs, str(tmp_path / "out"), file)
     rows = token_records.read_token_records(spark, str(tmp_path / "out")).orderBy("start").collect()
@@ -161,6 +162,24 @@ def test_token_records_hold_what_the_tokenizer_gives(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_token_records_are_read_in_parallel_and_in_any_order(spark, tmp_path):
+    file, folder = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "out")
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('made-up text number ', id) as text")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the few rows fill several files
+    try:
+        token_records.write_token_records(docs, folder, file)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    index = spark.read.parquet(f"{folder}/index")
+    records = token_records.read_token_records(spark, folder)
+    tasks = records.select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert index.select("file").distinct().count() > 4 and len({r.task for r in tasks}) > 2
+    whole = {r.doc_id: r.ids for r in records.collect()}
+    shuffled = token_records.read_chosen_records(index.where("doc_id % 3 = 0").orderBy(F.hash("doc_id")), folder).collect()
+    assert len(shuffled) == 134 and all(whole[r.doc_id] == r.ids for r in shuffled)
+    assert [r.doc_id for r in shuffled] != sorted(r.doc_id for r in shuffled)
+
+
 def test_damaged_token_records_are_noticed():
     import io
 
