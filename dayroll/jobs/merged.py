@@ -105,12 +105,16 @@ SUMMARY_BY_AREA_NATION_SQL = (
     f"SELECT load_dt, areaCd, repNationCd, {SUM_LIST_SQL} FROM ({MERGED_ROWS_SQL}) "
     "GROUP BY load_dt, areaCd, repNationCd"
 )
-LABEL_SUMMARIES_SQL = (
-    f"SELECT load_dt, 'multiMovieYn' AS dimension, multiMovieYn AS label, {SUM_LIST_SQL} "
-    f"FROM ({MERGED_ROWS_SQL}) GROUP BY load_dt, multiMovieYn "
-    f"UNION ALL SELECT load_dt, 'repNationCd' AS dimension, repNationCd AS label, {SUM_LIST_SQL} "
-    f"FROM ({MERGED_ROWS_SQL}) GROUP BY load_dt, repNationCd"
-)
+
+
+def label_summaries_sql(merged: str) -> str:
+    """Both label summaries of a table of merged rows."""
+    return " UNION ALL ".join(
+        f"SELECT load_dt, '{dim}' AS dimension, {dim} AS label, {SUM_LIST_SQL} FROM {merged} GROUP BY load_dt, {dim}" for dim in LABELS
+    )
+
+
+LABEL_SUMMARIES_SQL = label_summaries_sql(f"({MERGED_ROWS_SQL})")
 LABEL_PAIR_TOTALS_SQL = (
     f"SELECT load_dt, multiMovieYn, repNationCd, COUNT(*) AS n_rows, "
     f"CAST(SUM({parsed('salesAmt')}) AS DOUBLE) AS sum_salesAmt, "

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.feed_checks import refetch_plan
-from dayroll.jobs.merged import LABEL_SUMMARIES_SQL
+from dayroll.jobs.merged import LABEL_SUMMARIES_SQL, label_summaries_sql
 from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
-from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql
+from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql, parsed
 from dayroll.operators import changes
 from dayroll.operators.merge import merge_counts, merge_feeds
 from dayroll.operators.summaries import add_parts, merged_pair_parts
 from dayroll.plans import daily, lasting
-from dayroll.plans.layout import LABELS, Layout
+from dayroll.plans.layout import LABELS, Layout, read_merged
 from dayroll.sources.sinks import overwrite_days
 from dayroll.spec import MEASURES, MERGED_COLUMNS
 
@@ -31,6 +31,7 @@ RUN_DAY = 20240318
 RANGE_START, RANGE_END = 20240304, 20240414
 RELOAD_DAYS = (20240311, 20240312, 20240313, 20240314, 20240315, 20240316, 20240317, 20240401)
 APPEND_DAY, APPEND_RUNS = 20240401, 2
+UNDO_DAYS = (20240313, 20240401)
 
 
 def stage_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -147,6 +148,27 @@ def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily.upsert_by_key(spark, merge_feeds(_latest(spark, sf_dir)), target)
 
 
+def summarize_published(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both label summaries of the published merged table as it is stored, without merging the feed again."""
+    return lasting.summarize_stored(spark, _published(spark, sf_dir), fresh_layout(spark, "published_summaries"))
+
+
+def undo_publication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reload chosen days of the published table, then take some of them back to what they held before."""
+    layout = fresh_layout(spark, "undo")
+    daily.seed_published(spark, _published(spark, sf_dir), layout.merged)
+    lasting.summarize_stored(spark, read_merged(spark, layout), layout)
+    reloaded = feed(spark, sf_dir).where(F.col("load_dt").isin(*RELOAD_DAYS))
+    daily.publish_with_summaries(spark, merge_feeds(reloaded), layout, RELOAD_DAYS)
+    return lasting.undo_last_publication(spark, layout, UNDO_DAYS)
+
+
+def publish_label_directories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All merged rows in directories named after day and labels, for other readers; rows and sales of each directory."""
+    root = fresh_layout(spark, "label_directories").merged
+    return lasting.write_label_directories(spark, merge_feeds(feed(spark, sf_dir)), root)
+
+
 def _published(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table(spark, sf_dir, "published_merged").select(*MERGED_COLUMNS)
 
@@ -235,3 +257,14 @@ REFETCH_FANOUT_SHARE_SQL = (
 APPEND_SUMMARIES_RERUN_SQL = f"WITH s AS ({LABEL_SUMMARIES_SQL}) SELECT * FROM s " + "".join(
     f"UNION ALL SELECT * FROM s WHERE load_dt = {APPEND_DAY} " for _ in range(APPEND_RUNS)
 )
+SUMMARIZE_PUBLISHED_SQL = label_summaries_sql("published_merged")
+_KEPT = ", ".join(str(d) for d in RELOAD_DAYS if d not in UNDO_DAYS)
+UNDO_PUBLICATION_SQL = (
+    f"SELECT {_COLS} FROM published_merged WHERE load_dt NOT IN ({_KEPT}) "
+    f"UNION ALL SELECT {_COLS} FROM ({MERGED_ROWS_SQL}) WHERE load_dt IN ({_KEPT})"
+)
+PUBLISH_LABEL_DIRECTORIES_SQL = (
+    "SELECT 'load_dt=' || load_dt || '/' || "
+    + " || '/' || ".join(f"'{c}=' || COALESCE(NULLIF({c}, ''), '__HIVE_DEFAULT_PARTITION__')" for c in LABELS)
+    + f" AS directory, COUNT(*) AS n_rows, CAST(SUM({parsed('salesAmt')}) AS DOUBLE) AS sales FROM ({MERGED_ROWS_SQL}) GROUP BY 1"
+)

@@ -136,12 +136,19 @@ def publish_with_summaries(
     spark: SparkSession, merged: DataFrame, layout: Layout, days: Sequence[int], spec: BoxOfficeSpec = DEFAULT_SPEC
 ) -> None:
     """Replace ``days`` of the merged table and of both label summaries together."""
-    versions = {layout.merged: write_version(merged, layout.merged, LABELS)}
-    stored = read_version(spark, layout.merged, [versions[layout.merged]], MERGED_SCHEMA, LABELS)
-    pairs = computed(spark, label_pair_parts(stored, spec))
-    for dim in LABELS:
-        versions[layout.summary(dim)] = write_version(add_parts(pairs, ["load_dt", dim], spec.measures), layout.summary(dim))
-    publish(spark, versions, days)
+    version = write_version(merged, layout.merged, LABELS)
+    stored = read_version(spark, layout.merged, [version], MERGED_SCHEMA, LABELS)
+    publish(spark, {layout.merged: version, **summary_versions(spark, stored, layout, spec)}, days)
+
+
+def summary_versions(
+    spark: SparkSession, merged: DataFrame, layout: Layout, spec: BoxOfficeSpec = DEFAULT_SPEC
+) -> dict[str, str]:
+    """Write both label summaries of stored merged rows, to be published; return the version of each table."""
+    pairs = computed(spark, label_pair_parts(merged, spec))
+    return {
+        layout.summary(dim): write_version(add_parts(pairs, ["load_dt", dim], spec.measures), layout.summary(dim)) for dim in LABELS
+    }
 
 
 def backfill(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayroll.functions.dates import validate_day
 from dayroll.operators.latest import latest_list_snapshot, movie_day_facts
 from dayroll.operators.summaries import sum_measures
-from dayroll.plans.daily import append_to_days, computed, replace_days_of, require_input, run_day
+from dayroll.plans.daily import append_to_days, computed, replace_days_of, require_input, run_day, summary_versions
 from dayroll.plans.layout import (
     LABELS,
     Layout,
@@ -22,6 +22,7 @@ from dayroll.plans.layout import (
     read_summary,
 )
 from dayroll.sources.sinks import overwrite_days, write_day
+from dayroll.sources.versions import publication_numbers, publish, take_back
 from dayroll.spec import MERGED_SCHEMA
 
 
@@ -97,6 +98,38 @@ def publish_complete_areas(
     return read_merged_table(spark, target)
 
 
+def summarize_stored(spark: SparkSession, merged: DataFrame, layout: Layout) -> DataFrame:
+    """Replace both label summaries of every day that stored merged rows have; return all stored summaries."""
+    days = [int(r[0]) for r in merged.select("load_dt").distinct().collect()]
+    if days:
+        publish(spark, summary_versions(spark, merged, layout), days)
+    return read_both_summaries(spark, layout)
+
+
+def undo_last_publication(spark: SparkSession, layout: Layout, days: Iterable[int | str]) -> DataFrame:
+    """Give ``days`` the merged rows and summaries back that they had before the last publication; return all merged rows."""
+    last = publication_numbers(spark, layout.merged)[-1]
+    take_back(spark, layout.merged, last, [validate_day(d) for d in days])
+    return read_merged(spark, layout)
+
+
+def write_label_directories(spark: SparkSession, merged: DataFrame, root: str) -> DataFrame:
+    """Lay merged rows out for other readers; return each directory with its rows and sales.
+
+    Directories are named load_dt=…/multiMovieYn=…/repNationCd=… in the usual
+    way, which cannot tell an empty label from NULL.  A new run replaces the
+    whole table, so directories of labels that are gone disappear.
+    """
+    by = ("load_dt", *LABELS)
+    merged.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(root)
+    stored = spark.read.schema(merged.schema).parquet(root)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    placed = stored.select("salesAmt", F.lit(1).alias("n"), F.regexp_extract(path, r"(load_dt=[^/]*/[^/]*/[^/]*)/[^/]*$", 1).alias("directory"))
+    return sum_measures(placed, ["directory"], ["n", "salesAmt"]).select(
+        "directory", F.col("sum_n").cast("bigint").alias("n_rows"), F.col("sum_salesAmt").alias("sales")
+    )
+
+
 def append_summaries(spark: SparkSession, summaries: dict[str, DataFrame], layout: Layout, day: int, runs: int = 1) -> None:
     """Append one day's rows of each label summary to its table ``runs`` times; reruns duplicate rows."""
     for dim, summary in summaries.items():

@@ -20,6 +20,9 @@ CASES = [
     (pl.append_summaries_rerun, pl.APPEND_SUMMARIES_RERUN_SQL),
     (pl.refetch_plan, fc.REFETCH_PLAN_SQL),
     (pl.refetch_fanout_share, pl.REFETCH_FANOUT_SHARE_SQL),
+    (pl.summarize_published, pl.SUMMARIZE_PUBLISHED_SQL),
+    (pl.undo_publication, pl.UNDO_PUBLICATION_SQL),
+    (pl.publish_label_directories, pl.PUBLISH_LABEL_DIRECTORIES_SQL),
 ]
 
 
