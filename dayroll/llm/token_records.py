@@ -84,7 +84,7 @@ class PieceEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = plain_names
+        self.tokenizer.encode_special_tokens = True  # looking for their names takes time, and few texts hold one
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.names = () if plain_names else tuple(token.content for token in added)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
@@ -107,8 +107,13 @@ class PieceEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.names):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.ids(text)
+            self.tokenizer.encode_special_tokens = True
+            return ids
         first, *rest = text.split(" ")
-        if not rest or first[-1:].isspace() or any(name in text for name in self.names):
+        if not rest or first[-1:].isspace():
             return self.ids(text)
         try:
             return self.ids(first) + b"".join(map(self.__getitem__, rest))
