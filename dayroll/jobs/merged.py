@@ -82,8 +82,17 @@ def merge_match_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def preview_merged(spark: SparkSession, sf_dir: str, n: int = 50) -> DataFrame:
-    """The first ``n`` merged rows in a fixed order (every column ascending, NULLs first)."""
-    return merge_ops.preview(merge_ops.merge_feeds(feed(spark, sf_dir)), n, MERGED_COLUMNS)
+    """The first ``n`` merged rows in a fixed order (every column ascending, NULLs first).
+
+    Counting tells which days these rows are from; no others are merged.
+    """
+    rows, last, found = feed(spark, sf_dir), None, 0
+    for day in merge_ops.merge_counts(rows).orderBy(F.col("load_dt").asc_nulls_first()).collect():  # a row for each day
+        last, found = day.load_dt, found + day.n_merged
+        if found >= n:
+            break
+    first_days = rows.where(F.col("load_dt").isNull() | (F.col("load_dt") <= F.lit(last)))
+    return merge_ops.preview(merge_ops.merge_feeds(first_days), n, MERGED_COLUMNS)
 
 
 def preview_summaries(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
