@@ -5,6 +5,7 @@ import pytest
 
 from dayroll.__main__ import main, resolve
 from dayroll.jobs import merged
+from dayroll.plans.layout import Layout, read_summary
 
 
 def test_resolve_names_jobs_only():
@@ -27,6 +28,7 @@ def test_runs_chosen_days_into_a_given_root(spark, odd, tmp_path):
     root = str(tmp_path / "root")
     for day in ("20240318", "20240319", "20240318"):
         main(["publishing.run_day", odd, "--root", root, "--days", day, "--show", "1"])
-    assert sorted(os.listdir(os.path.join(root, "sum_nation")))[-2:] == ["load_dt=20240318", "load_dt=20240319"]
+    stored = read_summary(spark, Layout(root), "repNationCd")
+    assert sorted({r.load_dt for r in stored.collect()}) == [20240318, 20240319]
     with pytest.raises(SystemExit):
         main(["merged.summarize_by_nation", odd, "--root", root])
