@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.sql import MERGED_ROWS_SQL, latest_value, movie_day_sql, parsed
-from dayroll.operators import analytics, master
+from dayroll.operators import analytics, master, totals
 from dayroll.operators.latest import FACT_MEASURES, latest_list_snapshot, movie_day_facts
 from dayroll.operators.merge import merge_feeds
 from dayroll.plans.daily import computed
@@ -143,6 +143,16 @@ def area_share_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.weekly_share_shift(feed(spark, sf_dir), "salesAmt")
 
 
+def recover_unlisted_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales and audience of the days on which a film was in no list of an area, from its running totals around them."""
+    return totals.unlisted_days(feed(spark, sf_dir))
+
+
+def sales_known_by_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each day's known sales grew with every arrival day, to decide how long to wait before a day is final."""
+    return totals.known_by_arrival(feed(spark, sf_dir))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 _DAY = "CAST(strptime(CAST(load_dt AS VARCHAR), '%Y%m%d') AS DATE)"
@@ -344,3 +354,37 @@ RELEASE_COHORT_CURVES_SQL = (
     "SELECT opening_week, days_since_opening, COUNT(*) AS films, CAST(SUM(v) AS DOUBLE) / COUNT(*) AS avg_audience, "
     "ANY_VALUE(cohort_films) AS cohort_films FROM w JOIN c USING (opening_week) GROUP BY 1, 2"
 )
+
+def _unlisted_days_sql(measure: str, value: str, total: str) -> str:
+    v, t = parsed(value), parsed(total)
+    both = f"({v}) IS NOT NULL AND ({t}) IS NOT NULL"
+    return (
+        f"SELECT '{measure}' AS measure, areaCd, movieCd, CAST(strftime(d1 + INTERVAL 1 DAY, '%Y%m%d') AS INTEGER) AS first_day, "
+        "CAST(strftime(d2 - INTERVAL 1 DAY, '%Y%m%d') AS INTEGER) AS last_day, CAST(d2 - d1 - 1 AS INTEGER) AS days, "
+        "CAST(t2 - v2 - t1 AS DOUBLE) AS amount FROM (SELECT areaCd, movieCd, d AS d2, v AS v2, t AS t2, "
+        "lag(d) OVER w AS d1, lag(t) OVER w AS t1 FROM ("
+        f"SELECT areaCd, trim(movieCd) AS movieCd, {_DAY} AS d, {latest_value(v, both)} AS v, {latest_value(t, both)} AS t "
+        "FROM boxoffice_feed WHERE trim(movieCd) <> '' GROUP BY ALL) WHERE t IS NOT NULL "
+        "WINDOW w AS (PARTITION BY areaCd, movieCd ORDER BY d)) WHERE d2 - d1 > 1"
+    )
+
+
+RECOVER_UNLISTED_DAYS_SQL = " UNION ALL ".join(_unlisted_days_sql(m, *columns) for m, columns in totals.RUNNING_TOTALS.items())
+
+# Every arrival day looks at all rows up to it anew.
+_KNOWN_FILMS = (
+    "SELECT a.load_dt, a.arrival_day, f.areaCd, trim(f.movieCd) AS code, "
+    f"arg_max({_AMT}, (f.fetched_at, f.request_id)) FILTER (WHERE ({_AMT}) IS NOT NULL) AS v, "
+    f"arg_max({_AMT}, (f.fetched_at, f.request_id)) FILTER (WHERE ({_AMT}) IS NOT NULL AND CAST(f.fetched_at AS DATE) < a.arrival_day) AS old "
+    "FROM a JOIN boxoffice_feed f ON f.load_dt = a.load_dt AND CAST(f.fetched_at AS DATE) <= a.arrival_day "
+    "WHERE trim(f.movieCd) <> '' GROUP BY ALL"
+)
+SALES_KNOWN_BY_DELAY_SQL = (
+    "WITH a AS (SELECT DISTINCT load_dt, CAST(fetched_at AS DATE) AS arrival_day FROM boxoffice_feed), "
+    f"k AS ({_KNOWN_FILMS}), s AS (SELECT load_dt, arrival_day, COALESCE(SUM(v), 0) AS known, "
+    "COALESCE(SUM(v) FILTER (WHERE old IS NULL), 0) AS added, COALESCE(SUM(v - old), 0) AS corrected "
+    "FROM a LEFT JOIN k USING (load_dt, arrival_day) GROUP BY ALL) "
+    f"SELECT load_dt, arrival_day, CAST(arrival_day - {_DAY} AS INTEGER) AS delay_days, CAST(known AS DOUBLE) AS known_sales, "
+    "CAST(added AS DOUBLE) AS added_sales, CAST(corrected AS DOUBLE) AS corrected_sales, CAST(known AS DOUBLE) / "
+    "NULLIF(CAST(arg_max(known, arrival_day) OVER (PARTITION BY load_dt) AS DOUBLE), 0) AS final_share FROM s"
+)

@@ -20,8 +20,9 @@ from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
 from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql, parsed
 from dayroll.operators import changes
 from dayroll.operators.merge import merge_counts, merge_feeds
+from dayroll.operators.repair import LABEL_VALUES
 from dayroll.operators.summaries import add_parts, merged_pair_parts
-from dayroll.plans import daily, lasting
+from dayroll.plans import daily, lasting, repaired
 from dayroll.plans.layout import LABELS, Layout, read_merged
 from dayroll.sources.sinks import overwrite_days
 from dayroll.spec import MEASURES, MERGED_COLUMNS
@@ -169,6 +170,19 @@ def publish_label_directories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lasting.write_label_directories(spark, merge_feeds(feed(spark, sf_dir)), root)
 
 
+def merge_repaired_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One merged row per day, area and film after codes and labels are repaired; rows without a code are set aside."""
+    return repaired.publish_repaired(spark, feed(spark, sf_dir), fresh_layout(spark, "repaired"))
+
+
+def relabel_published(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published table with the master's film labels, and both label summaries of the days that this changed."""
+    layout = fresh_layout(spark, "relabelled")
+    daily.seed_published(spark, _published(spark, sf_dir), layout.merged)
+    lasting.summarize_stored(spark, read_merged(spark, layout), layout)
+    return repaired.relabel_published(spark, table(spark, sf_dir, "movie_info"), layout)
+
+
 def _published(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table(spark, sf_dir, "published_merged").select(*MERGED_COLUMNS)
 
@@ -268,3 +282,26 @@ PUBLISH_LABEL_DIRECTORIES_SQL = (
     + " || '/' || ".join(f"'{c}=' || COALESCE(NULLIF({c}, ''), '__HIVE_DEFAULT_PARTITION__')" for c in LABELS)
     + f" AS directory, COUNT(*) AS n_rows, CAST(SUM({parsed('salesAmt')}) AS DOUBLE) AS sales FROM ({MERGED_ROWS_SQL}) GROUP BY 1"
 )
+
+_ONE_LABEL = {
+    c: f"CASE WHEN upper(trim({c})) IN ({', '.join(repr(v) for v in values)}) THEN upper(trim({c})) END" for c, values in LABEL_VALUES.items()
+}
+_FIRST_VALUES = ", ".join(
+    f"first({c} ORDER BY kind, fetched_at DESC, request_id DESC, rnum) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in MERGED_COLUMNS[3:]
+)
+MERGE_REPAIRED_FEED_SQL = (
+    "WITH t AS (SELECT trim(movieNm) AS title, min(trim(movieCd)) AS code FROM boxoffice_feed "
+    "WHERE trim(movieNm) <> '' AND trim(movieCd) <> '' GROUP BY 1 HAVING COUNT(DISTINCT trim(movieCd)) = 1), "
+    "c AS (SELECT f.* REPLACE (COALESCE(NULLIF(trim(movieCd), ''), t.code) AS movieCd, "
+    + ", ".join(f"{label} AS {c}" for c, label in _ONE_LABEL.items())
+    + ") FROM boxoffice_feed f LEFT JOIN t ON trim(f.movieNm) = t.title), "
+    "k AS (SELECT *, CASE WHEN multiMovieYn IS NOT NULL AND repNationCd IS NULL THEN 0 "
+    "WHEN multiMovieYn IS NULL AND repNationCd IS NOT NULL THEN 1 ELSE 2 END AS kind FROM c WHERE movieCd IS NOT NULL) "
+    f"SELECT load_dt, areaCd, movieCd, {_FIRST_VALUES} FROM k GROUP BY load_dt, areaCd, movieCd"
+)
+RELABEL_PUBLISHED_SQL = (
+    "WITH m AS (SELECT * FROM movie_info QUALIFY row_number() OVER (PARTITION BY trim(movieCd) ORDER BY updated_at DESC, movieCd) = 1) "
+    "SELECT p.* EXCLUDE (published_at) REPLACE ("
+    + ", ".join(f"COALESCE(m.{c}, p.{c}) AS {c}" for c in LABELS)
+    + ") FROM published_merged p LEFT JOIN m ON trim(p.movieCd) = trim(m.movieCd)"
+)

@@ -28,6 +28,8 @@ CASES = [
     (mv.label_sales_drivers, mv.LABEL_SALES_DRIVERS_SQL),
     (mv.release_cohort_curves, mv.RELEASE_COHORT_CURVES_SQL),
     (mv.area_share_shift, mv.AREA_SHARE_SHIFT_SQL),
+    (mv.recover_unlisted_days, mv.RECOVER_UNLISTED_DAYS_SQL),
+    (mv.sales_known_by_delay, mv.SALES_KNOWN_BY_DELAY_SQL),
 ]
 
 

@@ -23,6 +23,8 @@ CASES = [
     (pl.summarize_published, pl.SUMMARIZE_PUBLISHED_SQL),
     (pl.undo_publication, pl.UNDO_PUBLICATION_SQL),
     (pl.publish_label_directories, pl.PUBLISH_LABEL_DIRECTORIES_SQL),
+    (pl.merge_repaired_feed, pl.MERGE_REPAIRED_FEED_SQL),
+    (pl.relabel_published, pl.RELABEL_PUBLISHED_SQL),
 ]
 
 
