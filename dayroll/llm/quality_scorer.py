@@ -13,7 +13,8 @@ in the order of a hash of their ids; 4,096 weights need no more.
 
 Odd input: a null or empty text, or one of fewer than three bytes, has a null
 score and is not kept; in a table where all votes are alike, the likelier
-class of their combination decides.
+class of their combination decides.  Rows equal in doc_id and text count once in
+the sample.  Languages written without spaces get no opinion on their word lengths.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,29 +37,37 @@ HEURISTICS: dict[str, tuple[str, float, float]] = {
     "marks per word": ("marks / words", 0.3, 0.6),
     "capitals per character": ("capitals / chars", 0.1, 0.3),
     "different words": ("different / least(words, 100)", 0.7, 0.35),
-    "characters per word": ("abs(chars / words - 5.5)", 2.0, 4.5),
+    "characters per word": ("if(unspaced, 3.0, abs(chars / words - 5.5))", 2.0, 4.5),
     "words per line": ("words / lines", 400.0, 4000.0),
 }
+#: A run of letters of scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = "[\\u0E00-\\u0FFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF]{10}"
 SAMPLE = 4_000
 BINS = 1 << 12
 N_FEATURES = BINS + 2
 
 
+def mark() -> Column:
+    """Tells rows apart, even those that share a doc_id."""
+    return F.xxhash64("doc_id", "text")
+
+
 def vote(docs: DataFrame) -> DataFrame:
-    """doc_id and ``votes`` of each text with words: a character for each heuristic, + (good), - (poor) or 0."""
+    """doc_id, ``mark`` and ``votes`` of each text with words: a character for each heuristic, + (good), - (poor) or 0."""
     text = F.col("text")
     parts = docs.withColumn("_words", word_array(text)).where(F.size("_words") > 0).select(
-        "doc_id", F.size("_words").cast("double").alias("words"), F.size(F.array_distinct("_words")).alias("different"),
+        "doc_id", mark().alias("mark"), F.size("_words").cast("double").alias("words"), F.size(F.array_distinct("_words")).alias("different"),
         F.char_length(text).alias("chars"), count_chars(text, "#*$%&|<>_=~^{}[]\\").alias("symbols"),
         count_chars(text, "!?.,;:").alias("marks"), count_chars(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("capitals"),
         (count_chars(text, "\n") + 1).alias("lines"),
+        F.when(F.char_length(text) >= 10 * F.size("_words"), text.rlike(UNSPACED)).otherwise(False).alias("unspaced"),
     )
     votes = []
     for value, good, poor in HEURISTICS.values():
         x = F.expr(value)
         is_good, is_poor = (x <= good, x >= poor) if good < poor else (x >= good, x <= poor)
         votes.append(F.when(is_good, "+").when(is_poor, "-").otherwise("0"))
-    return parts.select("doc_id", F.concat(*votes).alias("votes"))
+    return parts.select("doc_id", "mark", F.concat(*votes).alias("votes"))
 
 
 def chances_of_good(counts: dict[str, int], rounds: int = 100) -> dict[str, float]:
@@ -139,23 +148,24 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     labelled = votes.join(F.broadcast(known), "votes")  # a row for each combination, 729 at most
     order = F.xxhash64("doc_id")
     chosen = [labelled.where(half).orderBy(order, "doc_id").limit(sample // 2) for half in ("good >= 0.5", "good < 0.5")]
-    chosen = stored(chosen[0].union(chosen[1]).select("doc_id", "good"), "sample").dropDuplicates(["doc_id"])
+    chosen = stored(chosen[0].union(chosen[1]).select("mark", "good"), "sample").dropDuplicates(["mark"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             rows = [row.astype(np.float16).tobytes() for part in features(batch.column("text")) for row in part]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], names=["bins", "good"])
+            columns = [batch.column("mark"), pa.array(rows, pa.binary()), batch.column("good")]
+            yield pa.RecordBatch.from_arrays(columns, names=["mark", "bins", "good"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``sample`` rows at most
-    rows = map_batches(texts.select("text", "good"), count, "bins binary, good double").collect()
+    texts = docs.select(mark().alias("mark"), "text").join(F.broadcast(chosen), "mark").select("mark", "text", "good")
+    rows = map_batches(texts, count, "mark bigint, bins binary, good double").dropDuplicates(["mark"]).collect()  # ``sample`` at most
     rows.sort(key=lambda r: bytes(r["bins"]))
     return fit([np.frombuffer(r["bins"], np.float16) for r in rows], np.array([r["good"] for r in rows]))
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray, offset: float) -> DataFrame:
-    """Add ``score`` to each text: above 0 if it is rather good."""
+def score_texts(docs: DataFrame, weights: np.ndarray, offset: float, name: str = "score") -> DataFrame:
+    """Add a score to each text, as the column ``name``: above 0 if it is rather good."""
     shared = docs.sparkSession.sparkContext.broadcast((weights, offset))
-    docs = docs.withColumn("score", F.lit(None).cast("double"))
+    docs = docs.withColumn(name, F.lit(None).cast("double"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, offset = shared.value
@@ -163,14 +173,15 @@ def score_texts(docs: DataFrame, weights: np.ndarray, offset: float) -> DataFram
             scores = []
             for rows in features(batch.column("text")):
                 scores += np.where(rows.any(axis=1), rows @ weights + offset, np.nan).tolist()
-            yield replaced(batch, score=[None if x != x else x for x in scores])
+            yield replaced(batch, **{name: [None if x != x else x for x in scores]})
 
     return map_batches(docs, score, T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema]))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """Train on the documents and drop those that the scorer rejects."""
-    return score_texts(docs, *train(docs.select("doc_id", "text"))).where("score >= 0").select(docs.columns)
+    """Train on the documents and drop those that the scorer rejects; all columns stay as they are."""
+    name = "_".join(["score", *docs.columns])  # longer than any of them
+    return score_texts(docs, *train(docs.select("doc_id", "text")), name).where(F.col(f"`{name}`") >= 0).select(docs.columns)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

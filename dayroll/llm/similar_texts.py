@@ -233,9 +233,17 @@ def similar_components(docs: DataFrame) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame) -> DataFrame:
-    """Keep one document of each component, that with the smallest doc_id; rows without one stay."""
-    dropped = similar_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each component, that with the smallest doc_id.
+
+    If ids are null or repeated, the rows are numbered first, and the first row
+    of each component stays.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        dropped = similar_components(docs).where("doc_id <> component_id").select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    given = "_".join(["given", *docs.columns])  # longer than any of them
+    numbered = stored(docs.withColumns({given: F.col("doc_id"), "doc_id": F.monotonically_increasing_id()}), "numbered")
+    return drop_similar(numbered).withColumn("doc_id", F.col(f"`{given}`")).select(docs.columns)
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

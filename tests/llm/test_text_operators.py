@@ -234,3 +234,28 @@ def test_scorer_learns_from_votes_alone(spark):
 def test_scorer_on_odd_documents(docs):
     assert quality_scorer.keep_good(docs).columns == docs.columns
     assert quality_scorer.keep_good(docs.limit(0)).count() == 0
+
+
+def test_scorer_leaves_other_columns_alone(spark):
+    from tests.llm.conftest import PROSE
+
+    rng = np.random.default_rng(5)
+    rows = [(i // 2, " ".join(rng.choice(PROSE, 60)) + ("." if i % 9 else " ***" * 60), i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, score int")
+    assert {r.score for r in quality_scorer.keep_good(docs).collect()} == {i for i in range(300) if i % 9}
+
+
+def test_no_opinion_on_word_lengths_without_spaces(spark):
+    texts = ["\u6c34\u8c46\u8150\u6599\u7406" * 30 + "\u3002", "x" * 150]
+    votes = quality_scorer.vote(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    at = list(quality_scorer.HEURISTICS).index("characters per word")
+    assert [r.votes[at] for r in sorted(votes)] == ["0", "-"]
+
+
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    same, other = "one text that five rows hold in full", "another text that shares an id with it"
+    rows = [(1, same, "a"), (1, same, "a"), (2, same, "b"), (None, same, None), (None, same, "c"), (2, other, "d"), (None, None, "e"), (3, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, given string")
+    kept = similar_texts.drop_similar(docs)
+    assert kept.schema == docs.schema
+    assert sorted(str(r.text) for r in kept.collect()) == sorted([same, other, "None", ""])
