@@ -2,11 +2,15 @@
 
 Each document gets a rate, the expected number of its copies in the mix.
 Among all rates that meet the sources' word targets, the ones wanted are the
-closest to 1 in relative entropy, weighted by words.  They are exponentials of
-the multipliers of the targets, which are found by Newton's method on the
-convex dual problem.  As a document counts towards the target of its own
-source only, the dual falls apart into one equation for each source, and all
-of them are solved at once as columns of a table.
+closest to 1 in relative entropy, weighted by words, that also keep each
+language near the words it had: changing the sources alone would shift the
+languages with them.  The source targets bind; a language may miss its words, at a
+cost that grows with the square of the gap.
+
+Such rates are exponentials of a source's multiplier plus a language's.  Newton
+steps on the convex dual problem find them, in turn for all languages and for all
+sources.  A step needs only the words of each source in each language, so the
+documents are read once, and sums of whole numbers make it repeatable.
 
 Rates become whole copies by counting along the documents of a source from
 long to short: the number of copies up to each place is the sum of the rates,
@@ -26,7 +30,9 @@ from dayroll.llm.words import word_array
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
 BUCKETS = 64  # strata of a source for each class of sizes
-NEWTON_STEPS = 60
+NEWTON_STEPS = 8
+PARTS = 1 << 20  # rates are added up in whole parts
+SLACK = 0.1  # how freely languages may miss their words: 0 binds them
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -51,10 +57,36 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def _rate() -> Column:
-    """Newton's method for the multiplier m with source_size * exp(m) = target."""
-    step = f"aggregate(sequence(1, {NEWTON_STEPS}), 0D, (m, i) -> m - 1 + target / (source_size * exp(m)))"
-    return F.expr(f"if(source_size > 0 and target > 0, least(exp({step}), {MOST_COPIES}D), 0D)")
+def document_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rate of each source and language of ``sizes``: source, lang, source_size, target, rate (0 to 3)."""
+    cells = sizes.groupBy("source", "lang").agg(F.sum("size").alias("words"))
+    targets = targets.withColumnRenamed("source", "_source")
+    cells = cells.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    cells = cells.withColumns({
+        "by_source": F.when((F.col("source_size") > 0) & (F.col("target") > 0), F.ln(F.col("target") / F.col("source_size"))),
+        "by_lang": F.lit(0.0),
+    })
+    free = F.exp(F.col("by_source") + F.col("by_lang"))
+    rate = F.coalesce(F.least(free, F.lit(float(MOST_COPIES))), F.lit(0.0))
+
+    def total(value: Column, group: str) -> Column:
+        return F.sum(F.round(1000 * value).cast("decimal(38,0)")).over(Window.partitionBy(group)).cast("double") / 1000
+
+    def step(group: str, wanted: Column, slack: Column) -> Column:
+        """One Newton step, of 1 at most, towards ``wanted`` words; only rates below the limit can give way."""
+        taken = F.col("words") * rate
+        gap = wanted - total(taken, group) - slack * F.col(f"by_{group}")
+        slope = total(F.when(free < MOST_COPIES, taken).otherwise(0), group) + slack
+        return F.col(f"by_{group}") + F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(F.try_divide(gap, slope), F.lit(0.0))))
+
+    for _ in range(NEWTON_STEPS):
+        words = total(F.col("words"), "lang")
+        cells = cells.withColumn("by_lang", step("lang", words, SLACK * words))
+        cells = stored(cells.withColumn("by_source", step("source", F.col("target"), F.lit(0.0))), "rates")
+    # A source that is wanted as often as can be has no choice left.
+    full = F.col("target") >= MOST_COPIES * F.col("source_size")
+    rate = F.when(full & (F.col("words") > 0), float(MOST_COPIES)).otherwise(rate)
+    return cells.select("source", "lang", "source_size", "target", rate.alias("rate"))
 
 
 def _running(rows: DataFrame, value: Column, longest_first: bool) -> DataFrame:
@@ -72,21 +104,24 @@ def _running(rows: DataFrame, value: Column, longest_first: bool) -> DataFrame:
 
 
 def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Copies of each row of ``sizes`` (doc_id, source, size) that bring the sources to their ``targets``.
+    """Copies of each row of ``sizes`` (doc_id, source, size, perhaps lang) that bring the sources to their ``targets``.
 
     Adds source_size, target and ``copies`` (0 to 3).  The words taken from a
     source differ from its target by less than a document, if it has short
     ones to fill the gap.  Nulls are a source of their own; a document without
     words counts for nothing.  The same rows always give the same copies.
     """
-    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", _rate().alias("_rate"))
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    given = sizes.columns
+    sizes = sizes if "lang" in given else sizes.withColumn("lang", F.lit(None).cast("string"))
+    rates = document_rates(sizes, targets).withColumnsRenamed({"source": "_source", "lang": "_lang"})
+    rows = sizes.join(rates, F.col("source").eqNullSafe(F.col("_source")) & F.col("lang").eqNullSafe(F.col("_lang")))
+    rows = rows.select(*given, "source_size", "target", F.round(F.col("rate") * PARTS).cast("bigint").alias("_rate"))
     rows = rows.withColumns({
         "_class": F.floor(2 * F.log2(F.greatest("size", F.lit(1)))).cast("int"),
         "_bucket": F.pmod(F.xxhash64("doc_id", "size"), F.lit(BUCKETS)).cast("int"),
     })
-    rows = _running(rows, F.lit(1).cast("bigint"), longest_first=True)
-    copies = F.floor(F.col("_sum") * F.col("_rate") + 0.5) - F.floor((F.col("_sum") - 1) * F.col("_rate") + 0.5)
+    rows = _running(rows, F.col("_rate"), longest_first=True)
+    copies = F.floor(F.col("_sum") / PARTS + 0.5) - F.floor((F.col("_sum") - F.col("_rate")) / PARTS + 0.5)
     rows = stored(rows.withColumn("copies", F.least(copies, F.lit(MOST_COPIES)).cast("int")).drop("_sum"), "copies")
 
     left = rows.groupBy(F.col("source").alias("_source")).agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("_left"))
@@ -99,8 +134,8 @@ def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (words) of each document."""
-    return docs.select("doc_id", "source", F.size(word_array(F.col("text"))).cast("bigint").alias("size"))
+    """doc_id, source, lang and size (words) of each document."""
+    return docs.select("doc_id", "source", "lang", F.size(word_array(F.col("text"))).cast("bigint").alias("size"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

@@ -206,6 +206,27 @@ def test_mix_comes_to_its_targets(spark):
         assert abs(sum(r.copies * r.size for r in mixed if r.source == source) - row.target) <= 20
 
 
+def test_languages_keep_their_words_while_sources_change(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, "ab"[i % 2], ("en", "de")[(i % 2) ^ int(rng.random() < 0.2)], int(rng.integers(20, 200))) for i in range(6000)]
+    rows += [(6000, None, None, 50), (6001, "a", None, 0)]
+    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, size bigint")
+    targets = mixing.source_targets(sizes)
+    rates = {(r.source, r.lang): r.rate for r in mixing.document_rates(sizes, targets).collect()}
+    tilts = [rates[source, "en"] / rates[source, "de"] for source in "ab"]
+    assert tilts[0] == pytest.approx(tilts[1]) and abs(tilts[0] - 1) > 0.05
+    mixed, plain = (mixing.mix_sources(s, targets).collect() for s in (sizes, sizes.drop("lang")))
+    assert sorted(mixed) == sorted(mixing.mix_sources(sizes.repartition(5), targets).collect())
+    lang = {r[0]: r[2] for r in rows}
+
+    def gap(mix):
+        return abs(sum((r.copies - 1) * r.size for r in mix if lang[r.doc_id] == "en"))
+
+    assert gap(mixed) < 0.5 * gap(plain)
+    for r in targets.collect():
+        assert abs(sum(m.copies * m.size for m in mixed if m.source == r.source) - r.target) <= 200
+
+
 def test_mixed_documents_keep_their_columns(docs):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
