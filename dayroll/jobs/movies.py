@@ -334,7 +334,7 @@ AREA_SHARE_SHIFT_SQL = (
 
 LABEL_SALES_DRIVERS_SQL = (
     f"WITH f AS (SELECT f.*, m.multiMovieYn, m.repNationCd FROM ({CLEAN_MOVIE_DAY_FACTS_SQL}) f "
-    "LEFT JOIN movie_info m ON m.movieCd = f.movieCd), "
+    "LEFT JOIN movie_info m ON trim(m.movieCd) = f.movieCd), "
     "d AS (SELECT *, 'multiMovieYn' AS dimension, multiMovieYn AS label FROM f "
     "UNION ALL SELECT *, 'repNationCd', repNationCd FROM f), "
     "g AS (SELECT load_dt, dimension, label, COUNT(DISTINCT movieCd) AS films, CAST(SUM(salesAmt) AS DOUBLE) AS sales, "

@@ -225,7 +225,8 @@ def sales_drivers(facts: DataFrame, movie_info: DataFrame) -> DataFrame:
     """Per day and label of the master: sales and the four factors that make them up."""
     parts = {"sales": "salesAmt", "shows": "showCnt", "audience": "audiCnt"}
     per_film = facts.groupBy("load_dt", "movieCd").agg(*[F.sum(m).alias(name) for name, m in parts.items()])
-    labelled = per_film.join(movie_info.select("movieCd", "multiMovieYn", "repNationCd"), "movieCd", "left")
+    labels = master_by_code(movie_info, "multiMovieYn", "repNationCd")
+    labelled = per_film.join(labels, F.col("movieCd") == F.col("code"), "left")
     dims = F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label")) for d in ("multiMovieYn", "repNationCd")
     ])
