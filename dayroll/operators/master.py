@@ -78,7 +78,9 @@ def opening_week(feed: DataFrame, movie_info: DataFrame, first: _dt.date, last:
     movies = master_by_code(movie_info, F.col("movieCd").alias("master_code"), "openDt").where(
         F.col("openDt").between(F.lit(first), F.lit(last))
     )
-    nat = national(feed, "audiCnt").withColumn("_d", key_to_date(F.col("load_dt")))
+    until = last + _dt.timedelta(days=days - 1)
+    weeks = feed.where(F.col("load_dt").between(int(f"{first:%Y%m%d}"), int(f"{until:%Y%m%d}")))
+    nat = national(weeks, "audiCnt").withColumn("_d", key_to_date(F.col("load_dt")))
     cond = (
         (movies["code"] == nat["movieCd"])
         & (nat["_d"] >= movies["openDt"])
@@ -225,8 +227,7 @@ def sales_drivers(facts: DataFrame, movie_info: DataFrame) -> DataFrame:
     """Per day and label of the master: sales and the four factors that make them up."""
     parts = {"sales": "salesAmt", "shows": "showCnt", "audience": "audiCnt"}
     per_film = facts.groupBy("load_dt", "movieCd").agg(*[F.sum(m).alias(name) for name, m in parts.items()])
-    labels = master_by_code(movie_info, "multiMovieYn", "repNationCd")
-    labelled = per_film.join(labels, F.col("movieCd") == F.col("code"), "left")
+    labelled = per_film.join(movie_info.select("movieCd", "multiMovieYn", "repNationCd"), "movieCd", "left")
     dims = F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("label")) for d in ("multiMovieYn", "repNationCd")
     ])
