@@ -29,7 +29,7 @@ from dayroll.spec import MERGED_SCHEMA
 def publish_latest_lists(spark: SparkSession, feed: DataFrame, layout: Layout) -> DataFrame:
     """Replace the whole table of latest deliveries by that of ``feed``."""
     (
-        latest_list_snapshot(feed).hint("rebalance", "load_dt").write.mode("overwrite")
+        latest_list_snapshot(feed.repartitionByRange("load_dt", "areaCd")).write.mode("overwrite")
         .option("partitionOverwriteMode", "static").partitionBy("load_dt").parquet(layout.latest_lists)
     )
     return read_latest_lists(spark, layout)

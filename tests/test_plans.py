@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from dayroll.operators import analytics
-from dayroll.operators.latest import movie_day_values
+from dayroll.operators.latest import latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
 from dayroll.operators.summaries import summarize_by
 from dayroll.plans import daily
@@ -56,6 +56,14 @@ def test_merge_shuffles_each_full_row_once(spark, sf001):
         assert plan.count("FileScan parquet") == 4
 
 
+def test_latest_deliveries_move_each_row_once(spark, sf001):
+    feed = read_table(spark, sf001, "boxoffice_feed")
+    for rows in (feed, feed.repartitionByRange("load_dt", "areaCd")):
+        with no_broadcast(spark):
+            plan = final_plan(latest_list_snapshot(rows))
+        assert plan.count("Exchange ") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
