@@ -13,12 +13,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayroll.functions.dates import day_key, day_start, key_to_date
 from dayroll.functions.parsing import VALUE_TYPE, classify_text, parse_number
-from dayroll.operators.latest import LIST_KEYS
+from dayroll.operators.latest import LIST_KEYS, spread
 from dayroll.spec import DEFAULT_SPEC, MEASURES, BoxOfficeSpec
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -176,14 +176,18 @@ def clean_rows(feed: DataFrame) -> DataFrame:
 def rank_list_integrity(feed: DataFrame) -> DataFrame:
     """Per delivery: distinct positions, and whether they are exactly 1..n with ranks in 1..n.
 
-    Copies do not change any of the aggregates used (distinct counts,
-    minima, maxima, all-true flags), so they need no separate removal.
+    Each delivery's rows are sorted by position, so that distinct ones are
+    counted by comparing neighbours and only one state per delivery is kept.
     """
-    pos = parse_number("rnum", VALUE_TYPE)
-    rank = parse_number("rank", VALUE_TYPE)
-    agg = feed.groupBy("request_id").agg(
-        F.countDistinct("rnum").alias("n_rows"),
-        F.countDistinct(pos).alias("_n_pos"),
+    rows = spread(feed.select("request_id", "rnum", "rank"), "request_id").select(
+        "request_id", "rnum", parse_number("rnum", VALUE_TYPE).alias("_pos"), parse_number("rank", VALUE_TYPE).alias("_rank")
+    )
+    by_position = Window.partitionBy("request_id").orderBy("_pos", "rnum")
+    pos, rank = F.col("_pos"), F.col("_rank")
+    new = {c: ~F.lag(c).over(by_position).eqNullSafe(F.col(c)) for c in ("rnum", "_pos")}
+    agg = rows.withColumns({"_new_rnum": new["rnum"], "_new_pos": new["_pos"]}).groupBy("request_id").agg(
+        F.count(F.when(F.col("_new_rnum"), F.col("rnum"))).alias("n_rows"),
+        F.count(F.when(F.col("_new_pos"), pos)).alias("_n_pos"),
         F.min(pos).alias("_min_pos"),
         F.max(pos).alias("_max_pos"),
         F.bool_and(pos.isNotNull() & (pos == F.floor(pos))).alias("_pos_whole"),

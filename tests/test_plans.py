@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dayroll.operators import analytics
+from dayroll.operators import analytics, quality
 from dayroll.operators.latest import latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
 from dayroll.operators.summaries import summarize_by
@@ -64,6 +64,11 @@ def test_latest_deliveries_move_each_row_once(spark, sf001):
         assert plan.count("Exchange ") == 1 and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_delivered_lists_are_checked_in_one_narrow_shuffle(spark, sf001):
+    plan = final_plan(quality.rank_list_integrity(read_table(spark, sf001, "boxoffice_feed")))
+    assert plan.count("Exchange ") == 1 and "Expand" not in plan
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
