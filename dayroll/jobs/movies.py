@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayroll.jobs.common import feed, fresh_layout, table
 from dayroll.jobs.sql import MERGED_ROWS_SQL, latest_value, movie_day_sql, parsed
 from dayroll.operators import analytics, master, totals
-from dayroll.operators.latest import FACT_MEASURES, latest_list_snapshot, movie_day_facts
+from dayroll.operators.latest import FACT_MEASURES, latest_list_snapshot, movie_day_facts, spread
 from dayroll.operators.merge import merge_feeds
 from dayroll.plans.daily import computed
 from dayroll.plans.lasting import publish_facts
@@ -95,7 +95,7 @@ def new_entries_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each movie's rank moves within each area's list over the days it is listed."""
-    return analytics.rank_volatility(latest_list_snapshot(feed(spark, sf_dir)))
+    return analytics.rank_volatility(latest_list_snapshot(spread(feed(spark, sf_dir), "load_dt", "areaCd")))
 
 
 def opening_week_audience(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from dayroll.jobs import movies
 from dayroll.operators import analytics, quality
 from dayroll.operators.latest import latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
@@ -69,6 +70,12 @@ def test_delivered_lists_are_checked_in_one_narrow_shuffle(spark, sf001):
     assert plan.count("Exchange ") == 1 and "Expand" not in plan
 
 
+def test_rank_volatility_reads_narrow_rows_only(spark, sf001):
+    with no_broadcast(spark):
+        plan = final_plan(movies.rank_volatility(spark, sf001))
+    assert "movieNm" not in plan and "Join" not in plan
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
