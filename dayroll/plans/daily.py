@@ -117,14 +117,15 @@ def run_day(
 
 
 def replace_days_of(
-    spark: SparkSession, rows: DataFrame, table: str, days: Iterable[int], partition_by: Sequence[str] = ()
+    spark: SparkSession, rows: DataFrame, table: str, days: Iterable[int], partition_by: Sequence[str] = (), by_day: bool = False
 ) -> None:
     """Make each named day of a table hold exactly ``rows`` of that day, all at once.
 
     ``rows`` carries ``load_dt`` and may be read from the table itself.
+    ``by_day`` says that they are partitioned by day already.
     """
     days = sorted({int(d) for d in days})
-    publish(spark, {table: write_version(rows.where(F.col("load_dt").isin(days)), table, partition_by)}, days)
+    publish(spark, {table: write_version(rows.where(F.col("load_dt").isin(days)), table, partition_by, by_day=by_day)}, days)
 
 
 def append_to_days(spark: SparkSession, rows: DataFrame, table: str, days: Iterable[int], partition_by: Sequence[str] = ()) -> None:

@@ -63,14 +63,18 @@ def day_versions(spark: SparkSession, table: str, publication: int | None = None
     return versions
 
 
-def write_version(rows: DataFrame, table: str, partition_by: Sequence[str] = (), version: str | None = None) -> str:
+def write_version(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), version: str | None = None, by_day: bool = False
+) -> str:
     """Write ``rows`` (with ``load_dt``) where no reader looks yet; return the version's name.
 
-    A given name replaces what an earlier attempt wrote under it.
+    A given name replaces what an earlier attempt wrote under it.  Rows that
+    are already partitioned ``by_day`` are written as they lie.
     """
     version = version or uuid.uuid4().hex[:16]
     partition_by = ("load_dt", *partition_by)
-    laid_out(rows, partition_by).hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    rows = laid_out(rows, partition_by)
+    (rows if by_day else rows.hint("rebalance", *partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *partition_by
     ).parquet(f"{table.rstrip('/')}/version={version}")
     return version

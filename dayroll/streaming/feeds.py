@@ -163,7 +163,8 @@ def latest_lists(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         days, rows = land_batch(batch, landed, batch_id)
         if days:
-            replace_days_of(batch.sparkSession, latest_list_snapshot(rows), table, days)
+            lists = latest_list_snapshot(rows.repartitionByRange("load_dt", "areaCd"))
+            replace_days_of(batch.sparkSession, lists, table, days, by_day=True)
 
     stream = read_landing(spark, folder, FEED_SCHEMA, file_glob, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint, refresh)

@@ -264,3 +264,11 @@ def test_a_filter_on_a_label_reads_its_directories_only(spark, tmp_path):
     plan = read_merged(spark, layout).where("multiMovieYn = 'Y'")._jdf.queryExecution().executedPlan().toString()
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "multiMovieYn" in filters
+
+
+def test_rows_partitioned_by_day_are_written_as_they_lie(spark):
+    table = f"{fresh().root}/rows"
+    version = write_version(feed_df(spark, two_feeds(D1)).repartition(4, "movieCd", "multiMovieYn"), table, by_day=True)
+    as_they_lie = len(spark.read.parquet(f"{table}/version={version}").inputFiles())
+    version = write_version(feed_df(spark, two_feeds(D1)).repartition(4, "movieCd", "multiMovieYn"), table)
+    assert as_they_lie > len(spark.read.parquet(f"{table}/version={version}").inputFiles()) == 1
