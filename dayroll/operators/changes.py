@@ -64,6 +64,5 @@ def stale_label_rows(old: DataFrame, new: DataFrame, key: Sequence[str] = KEY) -
 
 def upsert_rows(target: DataFrame, source: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Every source row, plus target rows whose key has no source row (NULL keys never match)."""
-    source_keys = source.select(*key).distinct()
-    kept = target.join(source_keys, list(key), "left_anti")
+    kept = target.join(source.select(*key), list(key), "left_anti")
     return source.unionByName(kept.select(*source.columns))

@@ -283,7 +283,7 @@ def upsert_by_key(spark: SparkSession, source: DataFrame, target: str) -> DataFr
     """
     from dayroll.operators.changes import upsert_rows
 
-    src = source.where(F.col("movieCd").isNotNull()).select(*MERGED_COLUMNS)
+    src = computed(spark, source.where(F.col("movieCd").isNotNull()).select(*MERGED_COLUMNS))
     days = sorted(int(r[0]) for r in src.select("load_dt").distinct().collect())
     if days:
         current = read_merged_table(spark, target).where(F.col("load_dt").isin(days))

@@ -272,3 +272,17 @@ def test_rows_partitioned_by_day_are_written_as_they_lie(spark):
     as_they_lie = len(spark.read.parquet(f"{table}/version={version}").inputFiles())
     version = write_version(feed_df(spark, two_feeds(D1)).repartition(4, "movieCd", "multiMovieYn"), table)
     assert as_they_lie > len(spark.read.parquet(f"{table}/version={version}").inputFiles()) == 1
+
+
+def test_upsert_computes_its_source_once(spark):
+    target, computed = fresh().merged, spark.sparkContext.accumulator(0)
+    daily.publish_merged(merge_feeds(feed_df(spark, two_feeds(D1))), target)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    source = merge_feeds(feed_df(spark, two_feeds(D1, first_id=20)))
+    daily.upsert_by_key(spark, source.mapInArrow(counted, source.schema), target)
+    assert computed.value == 2
