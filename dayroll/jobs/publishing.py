@@ -93,9 +93,9 @@ def latest_list_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lasting.publish_latest_lists(spark, feed(spark, sf_dir), fresh_layout(spark, "snapshot"))
 
 
-def _latest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each list's latest delivery, stored once, as the merge reads it several times."""
-    return lasting.publish_latest_lists(spark, feed(spark, sf_dir), fresh_layout(spark, "latest"))
+def _latest(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The latest delivery of each list of feed ``rows``, stored once, as the merge reads it several times."""
+    return lasting.publish_latest_lists(spark, rows, fresh_layout(spark, "latest"))
 
 
 def publish_days_to_root(
@@ -108,7 +108,7 @@ def publish_days_to_root(
 def publish_complete_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish fresh merged rows of those area-days whose four lists are all in; the others stay as they were."""
     root, target = _published_copy(spark, sf_dir, "complete_areas")
-    fresh = daily.computed(spark, merge_feeds(_latest(spark, sf_dir)))
+    fresh = daily.computed(spark, merge_feeds(_latest(spark, feed(spark, sf_dir))))
     lacking = daily.computed(spark, refetch_plan(spark, sf_dir))
     return lasting.publish_complete_areas(spark, fresh, lacking, target, f"{root}/held")
 
@@ -126,7 +126,7 @@ def append_summaries_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_latest_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The merge over each list's latest delivery only."""
-    return merge_feeds(_latest(spark, sf_dir))
+    return merge_feeds(_latest(spark, feed(spark, sf_dir)))
 
 
 def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -136,8 +136,8 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     again or delivered twice; ``extra_share`` is their share of all merged rows.
     """
     every = merge_counts(feed(spark, sf_dir)).where("n_merged > 0").select("load_dt", "n_merged")
-    latest = merge_counts(_latest(spark, sf_dir)).select("load_dt", F.col("n_merged").alias("n_latest"))
-    out = every.join(latest, "load_dt", "left").withColumn("n_latest", F.coalesce("n_latest", F.lit(0)).cast("bigint"))
+    of_latest = merge_counts(_latest(spark, feed(spark, sf_dir))).select("load_dt", F.col("n_merged").alias("n_latest"))
+    out = every.join(of_latest, "load_dt", "left").withColumn("n_latest", F.coalesce("n_latest", F.lit(0)).cast("bigint"))
     extra = F.col("n_merged") - F.col("n_latest")
     return out.select("load_dt", "n_merged", "n_latest", extra.alias("extra_rows"),
                       (extra / F.col("n_merged")).alias("extra_share"))
@@ -146,7 +146,7 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
     target = _published_copy(spark, sf_dir, "upsert")[1]
-    return daily.upsert_by_key(spark, merge_feeds(_latest(spark, sf_dir)), target)
+    return daily.upsert_by_key(spark, merge_feeds(_latest(spark, feed(spark, sf_dir))), target)
 
 
 def summarize_published(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,13 +190,14 @@ def _published(spark: SparkSession, sf_dir: str) -> DataFrame:
 def changed_rows_since_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per movie key of the published days: inserted, deleted, updated or same."""
     old = _published(spark, sf_dir)
-    latest = _latest(spark, sf_dir).join(old.select("load_dt").distinct(), "load_dt", "left_semi")
-    return changes.classify_changes(old, merge_feeds(latest), MERGED_COLUMNS)
+    days = [r[0] for r in old.select("load_dt").distinct().collect()]
+    new = merge_feeds(_latest(spark, feed(spark, sf_dir).where(F.col("load_dt").isin(days))))
+    return changes.classify_changes(old, new, MERGED_COLUMNS)
 
 
 def stale_label_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published rows filed under a label pair that fresh data no longer gives their key."""
-    new = merge_feeds(_latest(spark, sf_dir))
+    new = merge_feeds(_latest(spark, feed(spark, sf_dir)))
     return changes.stale_label_rows(table(spark, sf_dir, "published_merged"), new)
 
 

@@ -1,6 +1,6 @@
 """Comparing a published merged table with freshly merged rows.
 
-Both comparisons are expressed as aggregations and joins on the movie key
+Both comparisons bring the two sides together by the movie key
 (load_dt, areaCd, movieCd); no key's rows are collected or paired up.
 """
 
@@ -8,26 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dayroll.operators.latest import spread
+
 KEY: tuple[str, ...] = ("load_dt", "areaCd", "movieCd")
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """A digest of a whole row; lengths keep neighbouring values apart, and NULL from an empty text."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256))
+
+
 def classify_changes(old: DataFrame, new: DataFrame, columns: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
     """Per key with a non-NULL code: 'inserted', 'deleted', 'updated' or 'same'.
 
-    Distinct rows of each side are tagged and grouped by every column (NULL
-    equal to NULL, as grouping treats it); a key is 'same' only when each of
-    its distinct rows is on both sides.  Only keys of days present in ``old`` count.
+    A row is compared by the SHA-256 digest of all its columns (NULL equal to
+    NULL), so keys and digests move instead of whole rows; a key is 'same' only
+    when each of its distinct rows is on both sides.  Only keys of days present
+    in ``old`` count.
     """
-    cols = list(columns)
-    tagged = (
-        old.select(*cols).distinct().withColumn("_side", F.lit(1))
-        .unionByName(new.select(*cols).distinct().withColumn("_side", F.lit(2)))
-        .where(F.col("movieCd").isNotNull())
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_side").alias("_sides"))
+    sides = [
+        rows.where(F.col("movieCd").isNotNull()).select(*key, _digest(columns).alias("_row"), F.lit(side).alias("_side"))
+        for side, rows in ((1, old), (2, new))
+    ]
+    per_row = spread(sides[0].unionByName(sides[1]), *key).groupBy(*key, "_row").agg(F.bit_or("_side").alias("_sides"))
     per_key = per_row.groupBy(*key).agg(
         F.max(F.when(F.col("_sides") != 2, 1).otherwise(0)).alias("_in_old"),
         F.max(F.when(F.col("_sides") != 1, 1).otherwise(0)).alias("_in_new"),

@@ -2,18 +2,20 @@
 
 import contextlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from dayroll.jobs import movies
-from dayroll.operators import analytics, quality
+from dayroll.operators import analytics, changes, quality
 from dayroll.operators.latest import latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
 from dayroll.operators.summaries import summarize_by
 from dayroll.plans import daily
 from dayroll.plans.layout import Layout, read_merged
 from dayroll.sources.tables import read_table
+from dayroll.spec import MERGED_COLUMNS
 
 
 @contextlib.contextmanager
@@ -76,6 +78,12 @@ def test_rank_volatility_reads_narrow_rows_only(spark, sf001):
     assert "movieNm" not in plan and "Join" not in plan
 
 
+def test_changes_are_found_without_moving_whole_rows(spark, sf001):
+    rows = read_table(spark, sf001, "published_merged").select(*MERGED_COLUMNS)
+    plan = final_plan(changes.classify_changes(rows, rows, MERGED_COLUMNS))
+    assert not re.search(r"keys=\[[^\]]*movieNm", plan)
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
