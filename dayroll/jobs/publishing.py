@@ -18,7 +18,7 @@ from dayroll.jobs.feed_checks import refetch_plan
 from dayroll.jobs.merged import LABEL_SUMMARIES_SQL, label_summaries_sql
 from dayroll.jobs.movies import LATEST_LIST_SNAPSHOT_SQL
 from dayroll.jobs.sql import MERGED_ROWS_SQL, SUM_LIST_SQL, merged_rows_sql, parsed
-from dayroll.operators import changes
+from dayroll.operators import changes, latest
 from dayroll.operators.merge import merge_counts, merge_feeds
 from dayroll.operators.repair import LABEL_VALUES
 from dayroll.operators.summaries import add_parts, merged_pair_parts
@@ -197,7 +197,9 @@ def changed_rows_since_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stale_label_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published rows filed under a label pair that fresh data no longer gives their key."""
-    new = merge_feeds(_latest(spark, feed(spark, sf_dir)))
+    columns = [*changes.KEY, *LABELS]
+    lists = latest.latest_list_snapshot(latest.spread(feed(spark, sf_dir), "load_dt", "areaCd")).select(*columns)
+    new = merge_feeds(latest.spread(daily.computed(spark, lists), *changes.KEY), columns=columns)
     return changes.stale_label_rows(table(spark, sf_dir, "published_merged"), new)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayroll.operators.latest import spread
@@ -51,17 +51,16 @@ def classify_changes(old: DataFrame, new: DataFrame, columns: Sequence[str], key
 
 
 def stale_label_rows(old: DataFrame, new: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Old rows whose key has new rows, none of which carries the old row's label pair."""
+    """Old rows whose key has new rows, none of which carries the old row's label pair.
+
+    Both sides' keys and labels meet in one sort, by key and label pair.
+    """
     labels = ["multiMovieYn", "repNationCd"]
-    new_counts = new.where(F.col("movieCd").isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("n_new"))
-    new_pairs = new.where(F.col("movieCd").isNotNull()).select(*key, *labels).distinct()
-    o = old.where(F.col("movieCd").isNotNull()).select(*key, *labels)
-    cond = None
-    for c in [*key, *labels]:
-        term = o[c].eqNullSafe(new_pairs[c])
-        cond = term if cond is None else cond & term
-    unmatched = o.join(new_pairs, cond, "left_anti")
-    return unmatched.join(new_counts, list(key), "inner").select(
+    sides = [rows.where(F.col("movieCd").isNotNull()).select(*key, *labels, F.lit(n).alias("_new")) for n, rows in enumerate((old, new))]
+    rows = spread(sides[0].unionByName(sides[1]), *key)
+    rows = rows.withColumn("_kept", F.max("_new").over(Window.partitionBy(*key, *labels)))
+    rows = rows.withColumn("n_new", F.sum("_new").over(Window.partitionBy(*key)))
+    return rows.where((F.col("_new") == 0) & (F.col("_kept") == 0) & (F.col("n_new") > 0)).select(
         *key,
         F.col("multiMovieYn").alias("old_multi"),
         F.col("repNationCd").alias("old_nation"),

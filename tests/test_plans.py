@@ -84,6 +84,13 @@ def test_changes_are_found_without_moving_whole_rows(spark, sf001):
     assert not re.search(r"keys=\[[^\]]*movieNm", plan)
 
 
+def test_stale_labels_are_found_in_one_shuffle(spark, sf001):
+    rows = read_table(spark, sf001, "published_merged")
+    with no_broadcast(spark):
+        plan = final_plan(changes.stale_label_rows(rows, rows))
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
