@@ -136,7 +136,8 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     again or delivered twice; ``extra_share`` is their share of all merged rows.
     """
     every = merge_counts(feed(spark, sf_dir)).where("n_merged > 0").select("load_dt", "n_merged")
-    of_latest = merge_counts(_latest(spark, feed(spark, sf_dir))).select("load_dt", F.col("n_merged").alias("n_latest"))
+    lists = latest.latest_list_snapshot(latest.spread(feed(spark, sf_dir), "load_dt", "areaCd"))
+    of_latest = merge_counts(lists).select("load_dt", F.col("n_merged").alias("n_latest"))
     out = every.join(of_latest, "load_dt", "left").withColumn("n_latest", F.coalesce("n_latest", F.lit(0)).cast("bigint"))
     extra = F.col("n_merged") - F.col("n_latest")
     return out.select("load_dt", "n_merged", "n_latest", extra.alias("extra_rows"),

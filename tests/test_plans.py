@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from dayroll.jobs import movies
+from dayroll.jobs import movies, publishing
 from dayroll.operators import analytics, changes, quality
 from dayroll.operators.latest import latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
@@ -91,6 +91,10 @@ def test_stale_labels_are_found_in_one_shuffle(spark, sf001):
     assert plan.count("Exchange ") == 1 and "Join" not in plan
 
 
+def test_fanout_share_counts_latest_deliveries_without_storing_them(spark, sf001):
+    assert "latest_lists" not in final_plan(publishing.refetch_fanout_share(spark, sf001))
+
+
 def test_latest_values_use_hash_aggregation(spark, sf001):
     feed = read_table(spark, sf001, "boxoffice_feed")
     plan = final_plan(movie_day_values(feed, ["audiCnt", "salesAmt"]))
