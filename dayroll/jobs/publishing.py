@@ -98,6 +98,11 @@ def _latest(spark: SparkSession, rows: DataFrame) -> DataFrame:
     return lasting.publish_latest_lists(spark, rows, fresh_layout(spark, "latest"))
 
 
+def _latest_merged(rows: DataFrame) -> DataFrame:
+    """The merge over the latest delivery of each list of feed ``rows``, which move once, by day and area."""
+    return merge_feeds(latest.latest_list_snapshot(latest.by_area_day(rows)), in_place=True)
+
+
 def publish_days_to_root(
     spark: SparkSession, sf_dir: str, root: str | None = None, days: Sequence[int] = (RUN_DAY, RUN_DAY + 1, RUN_DAY)
 ) -> DataFrame:
@@ -108,7 +113,7 @@ def publish_days_to_root(
 def publish_complete_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish fresh merged rows of those area-days whose four lists are all in; the others stay as they were."""
     root, target = _published_copy(spark, sf_dir, "complete_areas")
-    fresh = daily.computed(spark, merge_feeds(_latest(spark, feed(spark, sf_dir))))
+    fresh = daily.computed(spark, _latest_merged(feed(spark, sf_dir)))
     lacking = daily.computed(spark, refetch_plan(spark, sf_dir))
     return lasting.publish_complete_areas(spark, fresh, lacking, target, f"{root}/held")
 

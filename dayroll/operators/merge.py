@@ -19,13 +19,16 @@ join for the right rows without a partner.  The anti join reads the right
 side's exchange again (Spark reuses it), so the shuffle volume is that of one
 full outer join plus the key columns of the left side.  Right rows with a NULL
 key can never match and bypass both joins.
+
+Rows whose area-days already lie in one partition each can be merged in place,
+by windows over the movie key instead of joins, which would move them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayroll.spec import DEFAULT_SPEC, BoxOfficeSpec
@@ -111,12 +114,36 @@ def merge_parts(
 
 
 def merge_feeds(
-    df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC, columns: Sequence[str] | None = None
+    df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC, columns: Sequence[str] | None = None, in_place: bool = False
 ) -> DataFrame:
-    """Merged rows: one per matched pair or partnerless row, in ``columns`` order."""
+    """Merged rows: one per matched pair or partnerless row, in ``columns`` order.
+
+    ``in_place`` is for rows that are already partitioned by a part of the
+    join keys: none of them moves again.  A key's right rows must then fit in
+    a task's memory, as those of single deliveries do.
+    """
+    if in_place:
+        return _merge_in_place(df, spec, list(columns or spec.columns))
     return merge_parts(df, spec, columns).drop("how")
 
 
+def _merge_in_place(df: DataFrame, spec: BoxOfficeSpec, cols: Sequence[str]) -> DataFrame:
+    """The merge without joins: each left row gets the right rows of its key beside it."""
+    on_left, on_right = quoted(spec.right_dim).isNull(), quoted(spec.left_dim).isNull()
+    keyed, key = _not_null(spec.join_keys), Window.partitionBy(*[quoted(k) for k in spec.join_keys])
+    row = F.struct(*[quoted(c) for c in cols])
+    nobody, no_row = F.array(F.lit(None).cast(df.select(row).schema[0].dataType)), F.array()
+    rows = df.select(
+        row.alias("_row"), on_left.alias("_left"), on_right.alias("_right"),
+        F.collect_list(F.when(keyed & on_right, row)).over(key).alias("_rights"),
+        F.count(F.when(keyed & on_left, 1)).over(key).alias("_lefts"),
+    )
+    partners = F.when(F.col("_left"), F.when(F.size("_rights") > 0, F.col("_rights")).otherwise(nobody)).otherwise(no_row)
+    alone = F.when(F.col("_right") & (F.col("_lefts") == 0), nobody).otherwise(no_row)
+    pairs = rows.select("_row", F.explode(F.concat(partners, alone)).alias("_partner"))
+    return pairs.select(*[F.coalesce(F.col("_row")[c], F.col("_partner")[c]).alias(c) for c in cols])
+
+
 def merge_feeds_full_outer(
     df: DataFrame, spec: BoxOfficeSpec = DEFAULT_SPEC, columns: Sequence[str] | None = None
 ) -> DataFrame:

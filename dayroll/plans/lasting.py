@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayroll.functions.dates import validate_day
-from dayroll.operators.latest import latest_list_snapshot, movie_day_facts
+from dayroll.operators.latest import by_area_day, latest_list_snapshot, movie_day_facts
 from dayroll.operators.summaries import sum_measures
 from dayroll.plans.daily import append_to_days, computed, replace_days_of, require_input, run_day, summary_versions
 from dayroll.plans.layout import (
@@ -29,7 +29,7 @@ from dayroll.spec import MERGED_SCHEMA
 def publish_latest_lists(spark: SparkSession, feed: DataFrame, layout: Layout) -> DataFrame:
     """Replace the whole table of latest deliveries by that of ``feed``."""
     (
-        latest_list_snapshot(feed.repartitionByRange("load_dt", "areaCd")).write.mode("overwrite")
+        latest_list_snapshot(by_area_day(feed)).write.mode("overwrite")
         .option("partitionOverwriteMode", "static").partitionBy("load_dt").parquet(layout.latest_lists)
     )
     return read_latest_lists(spark, layout)
@@ -85,16 +85,23 @@ def publish_complete_areas(
 
     All other area-days stay as they were.  ``lacking`` has a row for each
     missing list; those that hold fresh rows back are written to ``held_path``.
+    Fresh rows, published rows and lacking lists meet by area-day, where the
+    kinds present decide which rows stay; they are then written as they lie.
     """
     area_day = ["load_dt", "areaCd"]
     arrived = fresh.select(*area_day).distinct()
     lacking.join(arrived, area_day, "left_semi").write.mode("overwrite").parquet(held_path)
-    ready = computed(spark, arrived.join(lacking, area_day, "left_anti"))
+    ready = arrived.join(lacking, area_day, "left_anti")
     days = [int(r[0]) for r in ready.select("load_dt").distinct().collect()]
     if days:
-        kept = read_merged_table(spark, target).where(F.col("load_dt").isin(days)).join(ready, area_day, "left_anti")
-        rows = fresh.join(ready, area_day, "left_semi").unionByName(kept).select(*MERGED_SCHEMA.names)
-        replace_days_of(spark, rows, target, days, partition_by=LABELS)
+        kinds = (lacking.select(*area_day), fresh, read_merged_table(spark, target))
+        lists, new, old = (rows.where(F.col("load_dt").isin(days)).withColumn("_kind", F.lit(n)) for n, rows in enumerate(kinds))
+        rows = by_area_day(new.unionByName(old).unionByName(lists, allowMissingColumns=True))
+        so_far = Window.partitionBy(*area_day).orderBy("_kind")
+        # Fresh rows, and no lacking list before them; rows without an area belong to no area-day.
+        is_ready = F.col("areaCd").isNotNull() & (F.min("_kind").over(so_far) == 1)
+        rows = rows.withColumn("_chosen", F.when(is_ready, 1).otherwise(2)).where(F.col("_kind") == F.col("_chosen"))
+        replace_days_of(spark, rows.select(*MERGED_SCHEMA.names), target, days, partition_by=LABELS, by_day=True)
     return read_merged_table(spark, target)
 
 

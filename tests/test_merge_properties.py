@@ -1,6 +1,7 @@
 """The merge against a brute-force statement of its rules on generated feeds."""
 
 from collections import Counter
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,7 +51,7 @@ def brute_force(feed):
 def test_merge_matches_brute_force(spark, feed):
     df = spark.createDataFrame(feed, SCHEMA)
     expected = brute_force(feed)
-    for merge in (merge_feeds, merge_feeds_full_outer):
+    for merge in (merge_feeds, merge_feeds_full_outer, partial(merge_feeds, in_place=True)):
         got = Counter(tuple(r) for r in merge(df, SPEC).collect())
         assert got == expected
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from dayroll.jobs import movies, publishing
 from dayroll.operators import analytics, changes, quality
-from dayroll.operators.latest import latest_list_snapshot, movie_day_values
+from dayroll.operators.latest import by_area_day, latest_list_snapshot, movie_day_values
 from dayroll.operators.merge import merge_feeds
 from dayroll.operators.summaries import summarize_by
-from dayroll.plans import daily
+from dayroll.plans import daily, lasting
 from dayroll.plans.layout import Layout, read_merged
 from dayroll.sources.tables import read_table
 from dayroll.spec import MERGED_COLUMNS
+from tests.feedmaker import feed_df, two_feeds
 
 
 @contextlib.contextmanager
@@ -67,6 +68,22 @@ def test_latest_deliveries_move_each_row_once(spark, sf001):
         assert plan.count("Exchange ") == 1 and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_complete_areas_are_chosen_in_one_shuffle(spark, tmp_path, monkeypatch):
+    target, plans = str(tmp_path / "published"), []
+    fresh = merge_feeds(feed_df(spark, two_feeds(20240311, "A") + two_feeds(20240311, "B")))
+    daily.publish_merged(fresh, target)
+    lacking = spark.createDataFrame([(20240311, "B")], "load_dt int, areaCd string")
+    monkeypatch.setattr(lasting, "replace_days_of", lambda _, rows, *args, **kwargs: plans.append(final_plan(rows)))
+    with no_broadcast(spark):
+        lasting.publish_complete_areas(spark, daily.computed(spark, fresh), lacking, target, str(tmp_path / "held"))
+    assert plans[0].count("Exchange ") == 1 and "Join" not in plans[0]
+
+
+def test_more_rows_get_more_partitions(spark):
+    rows = spark.range(2_000_000).select((F.col("id") % 40).cast("int").alias("load_dt"), (F.col("id") % 997).cast("string").alias("areaCd"))
+    assert by_area_day(rows).rdd.getNumPartitions() > 2 * by_area_day(rows.limit(1000)).rdd.getNumPartitions()
+
+
 def test_delivered_lists_are_checked_in_one_narrow_shuffle(spark, sf001):
     plan = final_plan(quality.rank_list_integrity(read_table(spark, sf001, "boxoffice_feed")))
     assert plan.count("Exchange ") == 1 and "Expand" not in plan
