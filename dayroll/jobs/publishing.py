@@ -93,11 +93,6 @@ def latest_list_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lasting.publish_latest_lists(spark, feed(spark, sf_dir), fresh_layout(spark, "snapshot"))
 
 
-def _latest(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The latest delivery of each list of feed ``rows``, stored once, as the merge reads it several times."""
-    return lasting.publish_latest_lists(spark, rows, fresh_layout(spark, "latest"))
-
-
 def _latest_merged(rows: DataFrame) -> DataFrame:
     """The merge over the latest delivery of each list of feed ``rows``, which move once, by day and area."""
     return merge_feeds(latest.latest_list_snapshot(latest.by_area_day(rows)), in_place=True)
@@ -131,7 +126,7 @@ def append_summaries_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_latest_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The merge over each list's latest delivery only."""
-    return merge_feeds(_latest(spark, feed(spark, sf_dir)))
+    return _latest_merged(feed(spark, sf_dir))
 
 
 def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -152,7 +147,7 @@ def refetch_fanout_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_merged_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the latest-delivery merge into the published merged table by day, area and movie."""
     target = _published_copy(spark, sf_dir, "upsert")[1]
-    return daily.upsert_by_key(spark, merge_feeds(_latest(spark, feed(spark, sf_dir))), target)
+    return daily.upsert_by_key(spark, _latest_merged(feed(spark, sf_dir)), target)
 
 
 def summarize_published(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -197,7 +192,7 @@ def changed_rows_since_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per movie key of the published days: inserted, deleted, updated or same."""
     old = _published(spark, sf_dir)
     days = [r[0] for r in old.select("load_dt").distinct().collect()]
-    new = merge_feeds(_latest(spark, feed(spark, sf_dir).where(F.col("load_dt").isin(days))))
+    new = _latest_merged(feed(spark, sf_dir).where(F.col("load_dt").isin(days)))
     return changes.classify_changes(old, new, MERGED_COLUMNS)
 
 

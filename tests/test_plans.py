@@ -68,6 +68,12 @@ def test_latest_deliveries_move_each_row_once(spark, sf001):
         assert plan.count("Exchange ") == 1 and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_merging_latest_deliveries_moves_each_row_once(spark, sf001):
+    with no_broadcast(spark):
+        plan = final_plan(publishing.merge_latest_feeds(spark, sf001))
+    assert plan.count("Exchange ") == 1 and "Join" not in plan and "latest_lists" not in plan
+
+
 def test_complete_areas_are_chosen_in_one_shuffle(spark, tmp_path, monkeypatch):
     target, plans = str(tmp_path / "published"), []
     fresh = merge_feeds(feed_df(spark, two_feeds(20240311, "A") + two_feeds(20240311, "B")))
